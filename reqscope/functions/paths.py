@@ -29,3 +29,13 @@ def normalize_path(path: Column | str) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     folded = F.regexp_replace(p, NESTED_FILE_PATTERN, FOLDED_FORM)
     return F.when(is_nested_file(p), folded).otherwise(p)
+
+
+# Reference SQL (DuckDB): each distinct stored path with its folded form.
+PATH_FOLDING_SQL = """
+SELECT script_name,
+       CASE WHEN script_name LIKE '/%/%.%'
+            THEN regexp_replace(script_name, '(?s)^/([^/]*)/.*\\.([^.]+)$', '/\\1/*')
+            ELSE script_name END AS folded
+FROM (SELECT DISTINCT script_name FROM request_rows)
+"""

@@ -348,3 +348,183 @@ def label_set_cardinality(requests: DataFrame) -> DataFrame:
     """Hourly number of distinct log label strings, i.e. log streams."""
     r = requests.select(hour_bucket("timestamp").alias("hour"), labels_column().alias("labels"))
     return r.groupBy("hour").agg(F.countDistinct("labels").alias("label_sets"), F.count("*").alias("rows"))
+
+
+# Reference SQL (DuckDB, over the stored request rows as ``request_rows``).
+# Time buckets are computed on epoch milliseconds, like the Spark side.
+
+_DAY = "to_timestamp((epoch_ms(\"timestamp\") // 86400000) * 86400)"
+_HOUR = "to_timestamp((epoch_ms(\"timestamp\") // 3600000) * 3600)"
+_MINUTE = "to_timestamp((epoch_ms(\"timestamp\") // 60000) * 60)"
+
+DAILY_SERVER_SUMMARY_SQL = f"""
+SELECT server_name, {_DAY} AS day, sum(req_count)::BIGINT AS req_count, count(*) AS row_count,
+       sum(req_time::DOUBLE) AS req_time_sum, max(req_time) AS req_time_max,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS error_rows,
+       count(DISTINCT hostname) AS host_count
+FROM request_rows GROUP BY ALL
+"""
+
+ERROR_RATE_BY_SCRIPT_SQL = f"""
+SELECT script_name, {_HOUR} AS hour, sum(req_count)::BIGINT AS req_count,
+       coalesce(sum(req_count) FILTER (WHERE status BETWEEN 500 AND 599), 0)::BIGINT AS error_count,
+       coalesce(sum(req_count) FILTER (WHERE status BETWEEN 500 AND 599), 0)::DOUBLE / sum(req_count) AS error_share
+FROM request_rows GROUP BY ALL
+"""
+
+STATUS_MIX_HOURLY_SQL = f"""
+SELECT server_name, {_HOUR} AS hour,
+       CASE WHEN status BETWEEN 100 AND 599 THEN (status // 100)::VARCHAR || 'xx' ELSE 'other' END AS status_class,
+       sum(req_count)::BIGINT AS req_count
+FROM request_rows GROUP BY ALL
+"""
+
+SLOWEST_SCRIPTS_DAILY_TOPK_SQL = f"""
+SELECT day, rank::INTEGER AS rank, script_name, total, req_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY total DESC, script_name ASC) AS rank FROM (
+    SELECT {_DAY} AS day, script_name, sum(req_time::DOUBLE) AS total, sum(req_count)::BIGINT AS req_count
+    FROM request_rows GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+DISTINCT_SCRIPTS_PER_HOST_SQL = f"""
+SELECT hostname, {_DAY} AS day, count(DISTINCT script_name) AS scripts, count(*) AS rows
+FROM request_rows GROUP BY ALL
+"""
+
+_CONTRIBUTIONS = """
+  SELECT {bucket} AS {name}, t.hit_count AS hit_count, t.value AS value,
+         unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_name ELSE [''] END) AS tag_name,
+         unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_value ELSE [''] END) AS tag_value
+  FROM (SELECT "timestamp", unnest(timers) AS t FROM request_rows)
+"""
+
+TIMER_BREAKDOWN_HOURLY_SQL = f"""
+SELECT hour, tag_name, tag_value, count(*) AS timers, sum(hit_count)::BIGINT AS hits, sum(value::DOUBLE) AS value_sum
+FROM ({_CONTRIBUTIONS.format(bucket=_HOUR, name="hour")}) GROUP BY ALL
+"""
+
+TIMER_TAG_PAIRS_TOPK_SQL = f"""
+SELECT day, rank::INTEGER AS rank, tag_name, tag_value, hits, value_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY hits DESC, tag_name ASC, tag_value ASC) AS rank FROM (
+    SELECT day, tag_name, tag_value, sum(hit_count)::BIGINT AS hits, sum(value::DOUBLE) AS value_sum
+    FROM ({_CONTRIBUTIONS.format(bucket=_DAY, name="day")}) GROUP BY ALL))
+WHERE rank <= 20
+"""
+
+TIMER_SHARE_BY_SCRIPT_SQL = f"""
+SELECT script_name, day, req_time_sum, timer_value_sum,
+       CASE WHEN req_time_sum = 0 THEN NULL ELSE timer_value_sum / req_time_sum END AS share
+FROM (
+  SELECT script_name, {_DAY} AS day, sum(req_time::DOUBLE) AS req_time_sum,
+         sum(coalesce(list_sum(list_transform(timers, lambda t: t.value::DOUBLE)), 0)) AS timer_value_sum
+  FROM request_rows GROUP BY ALL)
+"""
+
+CPU_LOAD_BY_HOST_SQL = f"""
+SELECT hostname, {_MINUTE} AS minute, sum(ru_utime::DOUBLE + ru_stime::DOUBLE) AS cpu_seconds,
+       sum(ru_utime::DOUBLE + ru_stime::DOUBLE) / 60 AS load
+FROM request_rows GROUP BY ALL
+"""
+
+SIZE_BY_COUNTRY_SQL = f"""
+SELECT coalesce(list_filter(tags, lambda t: t.name = 'country')[1].value, '') AS country, {_DAY} AS day,
+       sum(req_count)::BIGINT AS req_count, sum(doc_size::DOUBLE) AS doc_size_sum, max(doc_size) AS doc_size_max
+FROM request_rows GROUP BY ALL
+"""
+
+TAG_VALUE_CARDINALITY_SQL = """
+WITH e AS (SELECT row_number() OVER () AS rid, unnest(tags) AS t FROM request_rows)
+SELECT t.name AS name, count(DISTINCT rid) AS rows, count(*) AS occurrences, count(DISTINCT t.value) AS values
+FROM e GROUP BY t.name
+"""
+
+TAG_OVERRIDE_AUDIT_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM request_rows),
+e AS (SELECT rid, hostname, server_name, script_name, status::VARCHAR AS status_text, schema,
+             unnest(tags) AS t, unnest(generate_series(1, len(tags))) AS pos FROM r),
+g AS (
+  SELECT rid, t.name AS name, count(*) AS occ, count(DISTINCT t.value) AS vals, arg_max(t.value, pos) AS last_value,
+         any_value(CASE t.name WHEN 'hostname' THEN hostname WHEN 'server_name' THEN server_name
+                                WHEN 'script_name' THEN script_name WHEN 'status' THEN status_text
+                                WHEN 'schema' THEN schema END) AS dim_value
+  FROM e GROUP BY rid, t.name)
+SELECT name,
+       count(*) FILTER (WHERE occ >= 2) AS repeated_rows,
+       count(*) FILTER (WHERE vals >= 2) AS conflicting_rows,
+       count(*) FILTER (WHERE name IN ('hostname', 'server_name', 'script_name', 'status', 'schema')
+                        AND last_value IS DISTINCT FROM dim_value) AS shadowing_rows
+FROM g GROUP BY name
+HAVING count(*) FILTER (WHERE occ >= 2) > 0 OR name IN ('hostname', 'server_name', 'script_name', 'status', 'schema')
+"""
+
+HOST_SILENCE_GAPS_SQL = """
+SELECT hostname, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds FROM (
+  SELECT hostname, lag("timestamp") OVER (PARTITION BY hostname ORDER BY "timestamp") AS gap_start, "timestamp" AS gap_end
+  FROM (SELECT DISTINCT hostname, "timestamp" FROM request_rows))
+WHERE epoch(gap_end) - epoch(gap_start) > 300
+"""
+
+TRAFFIC_VS_PREVIOUS_DAY_SQL = f"""
+WITH h AS (SELECT server_name, {_HOUR} AS hour, sum(req_count)::BIGINT AS req_count FROM request_rows GROUP BY ALL)
+SELECT a.server_name, a.hour, a.req_count, coalesce(b.req_count, 0)::BIGINT AS prev_req_count,
+       (a.req_count - coalesce(b.req_count, 0))::BIGINT AS change
+FROM h a LEFT JOIN h b ON a.server_name = b.server_name AND b.hour = a.hour - INTERVAL 1 DAY
+"""
+
+APDEX_BY_SCRIPT_SQL = f"""
+SELECT script_name, day, rows, satisfied, tolerating, (satisfied + tolerating / 2.0) / rows AS apdex FROM (
+  SELECT script_name, {_DAY} AS day, count(*) AS rows,
+         count(*) FILTER (WHERE req_time <= 0.5) AS satisfied,
+         count(*) FILTER (WHERE req_time > 0.5 AND req_time <= 2.0) AS tolerating
+  FROM request_rows GROUP BY ALL)
+"""
+
+SLIDING_RATE_5MIN_SQL = f"""
+WITH m AS (SELECT server_name, {_MINUTE} AS minute, sum(req_count) AS req_count FROM request_rows GROUP BY ALL)
+SELECT server_name, minute - k * INTERVAL 1 MINUTE AS window_start,
+       minute - k * INTERVAL 1 MINUTE + INTERVAL 5 MINUTE AS window_end, sum(req_count)::BIGINT AS req_count
+FROM m, range(0, 5) AS r(k)
+GROUP BY server_name, window_start, window_end
+"""
+
+RATE_SPIKES_SQL = f"""
+WITH m AS (SELECT server_name, {_MINUTE} AS minute, sum(req_count)::BIGINT AS req_count FROM request_rows GROUP BY ALL),
+b AS (
+  SELECT server_name, minute, req_count,
+         coalesce(sum(req_count) OVER (PARTITION BY server_name ORDER BY minute
+                                       RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING), 0)::DOUBLE / 60
+           AS baseline
+  FROM m)
+SELECT server_name, minute, req_count, baseline FROM b WHERE baseline > 0 AND req_count > 3 * baseline
+"""
+
+HOST_ACTIVITY_SESSIONS_SQL = """
+WITH s AS (SELECT hostname, "timestamp", count(*) AS rows, sum(req_count) AS req_count FROM request_rows GROUP BY ALL),
+f AS (
+  SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
+                   OR epoch("timestamp") - epoch(lag("timestamp") OVER w) > 300 THEN 1 ELSE 0 END AS new
+  FROM s WINDOW w AS (PARTITION BY hostname ORDER BY "timestamp")),
+n AS (SELECT *, sum(new) OVER (PARTITION BY hostname ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session FROM f)
+SELECT hostname, min("timestamp") AS session_start, max("timestamp") AS session_end,
+       sum(rows)::BIGINT AS rows, sum(req_count)::BIGINT AS req_count
+FROM n GROUP BY hostname, session
+"""
+
+REQ_TIME_HISTOGRAM_SQL = """
+SELECT script_name,
+       CASE WHEN ms <= 1 THEN '1' WHEN ms <= 2 THEN '2' WHEN ms <= 5 THEN '5' WHEN ms <= 10 THEN '10'
+            WHEN ms <= 20 THEN '20' WHEN ms <= 50 THEN '50' WHEN ms <= 100 THEN '100' WHEN ms <= 200 THEN '200'
+            WHEN ms <= 500 THEN '500' WHEN ms <= 1000 THEN '1000' WHEN ms <= 2000 THEN '2000'
+            WHEN ms <= 5000 THEN '5000' WHEN ms <= 10000 THEN '10000' ELSE '+Inf' END AS le,
+       count(*) AS rows
+FROM (SELECT script_name, req_time * 1000::FLOAT AS ms FROM request_rows)
+GROUP BY ALL
+"""
+
+HTTPS_SHARE_DAILY_SQL = f"""
+SELECT server_name, day, req_count, https_count, https_count::DOUBLE / req_count AS https_share FROM (
+  SELECT server_name, {_DAY} AS day, sum(req_count)::BIGINT AS req_count,
+         coalesce(sum(req_count) FILTER (WHERE schema = 'https'), 0)::BIGINT AS https_count
+  FROM request_rows GROUP BY ALL)
+"""

@@ -54,3 +54,27 @@ def log_streams(requests: DataFrame) -> DataFrame:
 def stream_json(streams: DataFrame) -> DataFrame:
     """Each stream rendered as the JSON object a push body lists."""
     return streams.select(F.to_json(F.struct("labels", "entries")).alias("item"))
+
+
+# Reference SQL (DuckDB): label strings of stored request rows.
+LABEL_SETS_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid, "timestamp",
+         list_concat([{'name': 'hostname', 'value': hostname},
+                      {'name': 'server_name', 'value': server_name},
+                      {'name': 'script_name', 'value': script_name},
+                      {'name': 'status', 'value': status::VARCHAR},
+                      {'name': 'schema', 'value': schema}],
+                     list_transform(tags, lambda t: {'name': t.name, 'value': t.value})) AS ps
+  FROM request_rows),
+pairs AS (
+  SELECT rid, "timestamp", unnest(ps) AS p, unnest(generate_series(1, len(ps))) AS pos FROM r),
+merged AS (
+  SELECT rid, any_value("timestamp") AS "timestamp", p.name AS name,
+         min(pos) AS first_pos, arg_max(p.value, pos) AS last_value
+  FROM pairs GROUP BY rid, p.name)
+SELECT any_value("timestamp") AS "timestamp",
+       '{' || string_agg(name || '="' || replace(replace(replace(last_value, '\\', '\\\\'), '"', '\\"'), chr(10), '\\n') || '"', ','
+                         ORDER BY first_pos) || '}' AS labels
+FROM merged GROUP BY rid
+"""

@@ -114,3 +114,13 @@ def heavy_hitter_paths_approx(requests: DataFrame, share: float = 0.01, error: f
     return merged.where(F.col("path").isNotNull() & (F.col("req_count") >= (share - error) * total)).select(
         "path", F.col("req_count").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB, over ``packets``).
+REPEATED_PACKETS_SQL = """
+SELECT feed, received_at, payload, count(*) AS copies FROM packets GROUP BY ALL HAVING count(*) > 1
+"""
+
+DEDUPE_PACKETS_SQL = """
+SELECT DISTINCT feed, received_at, payload FROM packets
+"""

@@ -55,3 +55,47 @@ def raw_vs_report_reconciliation(requests: DataFrame, partials: DataFrame, feed:
     raw_c = F.coalesce(F.col("raw_req_count"), F.lit(0)).cast("bigint")
     rep_c = F.coalesce(F.col("report_req_count"), F.lit(0)).cast("bigint")
     return joined.select("minute", raw_c.alias("raw_req_count"), rep_c.alias("report_req_count"), (raw_c == rep_c).alias("matches"))
+
+
+# Reference SQL (DuckDB, over ``report_partials``, ``tag_partials`` and ``request_rows``).
+
+_PARTIAL_MERGE_SQL = """
+    sum(req_count)::BIGINT AS req_count, sum(req_time_sum) AS req_time_sum, sum(ru_utime_sum) AS ru_utime_sum,
+    sum(ru_stime_sum) AS ru_stime_sum, sum(doc_size_sum) AS doc_size_sum, max(req_time_max) AS req_time_max,
+    max(ru_utime_max) AS ru_utime_max, max(ru_stime_max) AS ru_stime_max, max(doc_size_max) AS doc_size_max,
+    max(mem_peak_usage_max) AS mem_peak_usage_max, max(memory_footprint_max) AS memory_footprint_max"""
+
+COMPACT_MINUTE_REPORTS_SQL = f"""
+SELECT feed, hostname, server_name, script_name, status, schema, {_PARTIAL_MERGE_SQL}, "timestamp"
+FROM (SELECT DISTINCT * FROM report_partials)
+GROUP BY feed, hostname, server_name, script_name, status, schema, "timestamp"
+"""
+
+HOURLY_ROLLUP_SQL = f"""
+SELECT feed, hostname, server_name, script_name, status, schema, {_PARTIAL_MERGE_SQL},
+       to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS "timestamp"
+FROM (SELECT DISTINCT * FROM report_partials)
+GROUP BY feed, hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)
+"""
+
+COMPACT_TAG_REPORTS_SQL = """
+SELECT hostname, server_name, script_name, status, schema, os, country, http_host, sum(req_count)::BIGINT AS req_count,
+       "timestamp"
+FROM (SELECT DISTINCT * FROM tag_partials)
+GROUP BY hostname, server_name, script_name, status, schema, os, country, http_host, "timestamp"
+"""
+
+COUNTRY_OS_MATRIX_SQL = """
+SELECT "timestamp" AS day, country, os, sum(req_count)::BIGINT AS req_count
+FROM (SELECT DISTINCT * FROM tag_partials) GROUP BY ALL
+"""
+
+RAW_VS_REPORT_RECONCILIATION_SQL = """
+WITH raw AS (SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute, sum(req_count)::BIGINT AS n
+             FROM request_rows GROUP BY 1),
+rep AS (SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute, sum(req_count)::BIGINT AS n
+        FROM (SELECT DISTINCT * FROM report_partials WHERE feed = 'php') GROUP BY 1)
+SELECT coalesce(raw.minute, rep.minute) AS minute, coalesce(raw.n, 0) AS raw_req_count,
+       coalesce(rep.n, 0) AS report_req_count, coalesce(raw.n, 0) = coalesce(rep.n, 0) AS matches
+FROM raw FULL OUTER JOIN rep ON raw.minute = rep.minute
+"""

@@ -92,3 +92,19 @@ def latency_percentiles_approx(requests: DataFrame, accuracy: int = 1000) -> Dat
     return agg.select(
         "script_name", "hour", "rows", *[F.get(F.col("q"), i).alias(name) for i, name in enumerate(PERCENTS)]
     )
+
+
+# Reference SQL (DuckDB): nearest-rank percentiles by sorting each group.
+LATENCY_PERCENTILES_EXACT_SQL = """
+WITH r AS (
+  SELECT script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS hour, req_time,
+         row_number() OVER (PARTITION BY script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)
+                            ORDER BY req_time) AS rn,
+         count(*) OVER (PARTITION BY script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)) AS n
+  FROM request_rows)
+SELECT script_name, hour, any_value(n) AS rows,
+       min(req_time) FILTER (WHERE rn * 100 >= n * 50) AS p50,
+       min(req_time) FILTER (WHERE rn * 100 >= n * 95) AS p95,
+       min(req_time) FILTER (WHERE rn * 100 >= n * 99) AS p99
+FROM r GROUP BY script_name, hour
+"""

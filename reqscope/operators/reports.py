@@ -95,3 +95,53 @@ def hourly_rollup(minute_rows: DataFrame, keys: list[str]) -> DataFrame:
 
     hourly = minute_rows.withColumn("timestamp", hour_bucket("timestamp"))
     return merge_minute_partials(hourly, [*keys, "timestamp"])
+
+
+# Reference SQL (DuckDB, over the stored request rows as ``request_rows``).
+
+_MEASURES_SQL = """
+    sum(req_count)::BIGINT AS req_count,
+    sum(req_time::DOUBLE) AS req_time_sum,
+    sum(ru_utime::DOUBLE) AS ru_utime_sum,
+    sum(ru_stime::DOUBLE) AS ru_stime_sum,
+    sum(doc_size::DOUBLE) AS doc_size_sum,
+    max(req_time) AS req_time_max,
+    max(ru_utime) AS ru_utime_max,
+    max(ru_stime) AS ru_stime_max,
+    max(doc_size) AS doc_size_max,
+    max(mem_peak_usage) AS mem_peak_usage_max,
+    max(memory_footprint) AS memory_footprint_max"""
+
+MINUTE_REPORT_SQL = f"""
+SELECT hostname, server_name, script_name, status, schema, {_MEASURES_SQL},
+       to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS "timestamp"
+FROM request_rows
+GROUP BY hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 60000) * 60)
+"""
+
+PATH_REPORT_SQL = f"""
+WITH folded AS (
+  SELECT * REPLACE (CASE WHEN script_name LIKE '/%/%.%'
+                         THEN regexp_replace(script_name, '(?s)^/([^/]*)/.*\\.([^.]+)$', '/\\1/*')
+                         ELSE script_name END AS script_name)
+  FROM request_rows)
+SELECT hostname, server_name, script_name, status, schema, {_MEASURES_SQL},
+       to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS "timestamp"
+FROM folded
+GROUP BY hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 60000) * 60)
+"""
+
+TAG_REPORT_SQL = """
+WITH promoted AS (
+  SELECT hostname, server_name, script_name, status, schema, req_count, "timestamp",
+         coalesce(list_filter(tags, lambda t: t.name = 'os')[1].value, '') AS os,
+         coalesce(list_filter(tags, lambda t: t.name = 'country')[1].value, '') AS country,
+         coalesce(list_filter(tags, lambda t: t.name = 'http_host')[1].value, '') AS http_host
+  FROM request_rows)
+SELECT hostname, server_name, script_name, status, schema, os, country, http_host,
+       sum(req_count)::BIGINT AS req_count,
+       to_timestamp((epoch_ms("timestamp") // 86400000) * 86400) AS "timestamp"
+FROM promoted
+WHERE http_host <> ''
+GROUP BY ALL
+"""

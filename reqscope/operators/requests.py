@@ -98,3 +98,13 @@ def promoted_tags(requests: DataFrame) -> DataFrame:
 def conform(requests: DataFrame) -> DataFrame:
     """Select the stored request columns in table order."""
     return requests.select(*REQUEST_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the stored request rows as ``request_rows``).
+PROMOTED_TAGS_SQL = """
+SELECT hostname, server_name, script_name, status, schema, "timestamp",
+       coalesce(list_filter(tags, lambda t: t.name = 'os')[1].value, '') AS os,
+       coalesce(list_filter(tags, lambda t: t.name = 'country')[1].value, '') AS country,
+       coalesce(list_filter(tags, lambda t: t.name = 'http_host')[1].value, '') AS http_host
+FROM request_rows
+"""

@@ -146,3 +146,10 @@ def route_feeds(packets: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFr
         "feed", "received_at", "payload", F.lit("unknown feed").alias("reason")
     )
     return routed, unknown
+
+
+# Reference SQL (DuckDB, over ``packets`` and ``feeds``): routed packets.
+FEED_ROUTING_SQL = """
+SELECT p.feed, p.received_at, p.payload, f.target_table, f.flush_seconds, f.stores_raw
+FROM packets p JOIN feeds f ON p.feed = f.feed
+"""
