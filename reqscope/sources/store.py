@@ -111,42 +111,49 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_or_none(spark, MANIFEST_SCHEMA, f"{root}/{MANIFEST}")
 
 
-def _live_generations(manifest: DataFrame) -> list[tuple[int, str]]:
-    """Newest generation per month: one small row per month."""
-    rows = manifest.groupBy("month").agg(F.max("gen").alias("gen")).collect()
-    return [(r["month"], r["gen"]) for r in rows]
+def _live(manifest: DataFrame | None, months: Column) -> tuple[list[tuple[int, str]], dict[int, list[str]]]:
+    """Newest generation per month and the batches it absorbed.
+
+    This is table metadata (one row per month and per absorbed batch), small
+    enough to turn into partition filters on the driver.
+    """
+    if manifest is None:
+        return [], {}
+    scoped = manifest.where(months)
+    newest = scoped.groupBy("month").agg(F.max("gen").alias("gen"))
+    rows = scoped.join(newest, ["month", "gen"], "left_semi").collect()
+    live = sorted({(r["month"], r["gen"]) for r in rows})
+    absorbed: dict[int, list[str]] = {}
+    for r in rows:
+        if r["batch"] is not None:
+            absorbed.setdefault(r["month"], []).append(r["batch"])
+    return live, absorbed
 
 
 def read_table(spark: SparkSession, root: str, schema: T.StructType, start: str | None = None,
                end: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """The live rows of a stored table, optionally within [start, end).
 
-    Month partitions outside the range are pruned before any file is opened;
-    the time filter is pushed to the Parquet scan.
+    Month partitions outside the range, and batch partitions absorbed into a
+    newer generation, are pruned before any file is opened; the time filter
+    is pushed to the Parquet scan.
     """
     columns = schema.fieldNames()
     months = _month_filter(start, end)
-    batches = _read_or_none(spark, _with(schema, _MONTH, _BATCH), root)
-    manifest = _manifest(spark, root)
+    live, absorbed = _live(_manifest(spark, root), months)
     parts: list[DataFrame] = []
+    batches = _read_or_none(spark, _with(schema, _MONTH, _BATCH), root)
     if batches is not None:
-        batches = batches.where(months)
-        if manifest is not None:
-            live = _live_generations(manifest.where(months))
-            if live:
-                absorbed = manifest.join(
-                    spark.createDataFrame(live, "month int, gen string"), ["month", "gen"], "left_semi"
-                ).where(F.col("batch").isNotNull()).select("month", "batch")
-                batches = batches.join(absorbed, ["month", "batch"], "left_anti")
-        parts.append(batches.select(*columns))
-    if manifest is not None:
-        live = _live_generations(manifest.where(months))
-        generations = _read_or_none(spark, _with(schema, _MONTH, _GEN), f"{root}/{GENERATIONS}")
-        if live and generations is not None:
-            chosen = F.lit(False)
-            for month, gen in live:
-                chosen = chosen | ((F.col("month") == month) & (F.col("gen") == gen))
-            parts.append(generations.where(chosen).select(*columns))
+        keep = months
+        for month, keys in absorbed.items():
+            keep = keep & ~((F.col("month") == month) & F.col("batch").isin(*keys))
+        parts.append(batches.where(keep).select(*columns))
+    generations = _read_or_none(spark, _with(schema, _MONTH, _GEN), f"{root}/{GENERATIONS}") if live else None
+    if generations is not None:
+        chosen = F.lit(False)
+        for month, gen in live:
+            chosen = chosen | ((F.col("month") == month) & (F.col("gen") == gen))
+        parts.append(generations.where(chosen).select(*columns))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -167,10 +174,10 @@ def batch_keys(spark: SparkSession, root: str, month: int) -> list[str]:
     if df is None:
         return []
     keys = set()
-    for path in df.where(F.col("month") == month).inputFiles():
-        for part in path.split("/"):
-            if part.startswith("batch="):
-                keys.add(part[len("batch="):])
+    marker = f"/month={month}/batch="
+    for path in df.inputFiles():
+        if marker in path:
+            keys.add(path.split(marker, 1)[1].split("/", 1)[0])
     return sorted(keys)
 
 

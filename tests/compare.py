@@ -84,3 +84,14 @@ def assert_same(actual: list[dict], expected: list[dict], columns: list[str] | N
                 assert math.isclose(float(x), float(y), rel_tol=rel), f"{c}: {x} != {y}"
             else:
                 assert x == y, f"{c}: {x!r} != {y!r} in {ra} vs {re_}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
