@@ -28,15 +28,14 @@ def spark_rows(df) -> list[dict]:
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-def plain(v):
-    """A comparable, hashable form: times as UTC epoch micros, nested values as JSON."""
+def _scalar(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, (np.floating,)):
-        return plain(float(v))
-    if isinstance(v, (np.integer,)):
+    if isinstance(v, np.floating):
+        return _scalar(float(v))
+    if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, Decimal):
         return float(v)
@@ -48,20 +47,24 @@ def plain(v):
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, dict):
-        return json.dumps({k: _nested(x) for k, x in v.items()}, sort_keys=True)
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return json.dumps([_nested(x) for x in v])
     return v
 
 
 def _nested(v):
-    p = plain(v)
-    if isinstance(p, float):
-        return float(f"{p:.6g}")
-    if isinstance(p, str) and p[:1] in "[{":
-        return json.loads(p)
-    return p
+    """Nested values with floats rounded, so they compare as JSON text."""
+    if isinstance(v, dict):
+        return {k: _nested(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_nested(x) for x in v]
+    p = _scalar(v)
+    return float(f"{p:.6g}") if isinstance(p, float) else p
+
+
+def plain(v):
+    """A comparable, hashable form: times as UTC epoch micros, nested values as JSON."""
+    if isinstance(v, (dict, list, tuple, np.ndarray)):
+        return json.dumps(_nested(v), sort_keys=True)
+    return _scalar(v)
 
 
 def _key(row: tuple):
