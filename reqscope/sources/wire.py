@@ -98,6 +98,9 @@ def arrow_schema(fields: list[tuple[str, str, bool]], keep_payload: bool = False
     return pa.schema(cols)
 
 
+_DEFAULTS = {"string": "", "uint32": 0, "float": 0.0}
+
+
 def decode_batches(
     batches: Iterator[pa.RecordBatch], fields: list[str] | None = None, keep_payload: bool = False
 ) -> Iterator[pa.RecordBatch]:
@@ -105,29 +108,34 @@ def decode_batches(
 
     Undecodable payloads (corrupt wire format, invalid UTF-8 in a string)
     give null fields and ``error = 'undecodable'``; absent fields give the
-    proto3 defaults.
+    proto3 defaults.  Only the fields present in a message are read, which
+    keeps sparse messages (web-server packets carry few fields) cheap.
     """
     chosen = output_fields(fields)
     schema = arrow_schema(chosen, keep_payload)
     cls = request_class()
+    wanted = {name: (kind, repeated) for name, kind, repeated in chosen}
     for batch in batches:
         payloads = batch.column("payload").to_pylist()
-        columns: dict[str, list] = {name: [] for name, _, _ in chosen}
-        errors: list[str | None] = []
+        n = len(payloads)
+        columns: dict[str, list] = {}
+        for name, (kind, repeated) in wanted.items():
+            columns[name] = [[] for _ in range(n)] if repeated else [_DEFAULTS[kind]] * n
+        errors: list[str | None] = [None] * n
         message = cls()
-        for payload in payloads:
+        for i, payload in enumerate(payloads):
             try:
                 message.Clear()
                 message.ParseFromString(payload or b"")
             except Exception:
-                for name, _, _ in chosen:
-                    columns[name].append(None)
-                errors.append("undecodable")
+                for name in wanted:
+                    columns[name][i] = None
+                errors[i] = "undecodable"
                 continue
-            for name, _, repeated in chosen:
-                value = getattr(message, name)
-                columns[name].append(list(value) if repeated else value)
-            errors.append(None)
+            for descriptor, value in message.ListFields():
+                spec = wanted.get(descriptor.name)
+                if spec is not None:
+                    columns[descriptor.name][i] = list(value) if spec[1] else value
         arrays = [batch.column("feed"), batch.column("received_at").cast(pa.timestamp("us", tz="UTC"))]
         if keep_payload:
             arrays.append(batch.column("payload"))
