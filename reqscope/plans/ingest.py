@@ -53,7 +53,7 @@ class FeedStore:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give the Python decode step at least one task per core.
+    """Give a CPU-heavy step (packet decoding, JSON parsing) at least one task per core.
 
     Large inputs already arrive in many splits and are left alone; only an
     input with fewer splits than the cluster's default parallelism (a single

@@ -86,22 +86,37 @@ def jsonl_lines(requests: DataFrame) -> DataFrame:
     return requests.select(F.to_json(row, JSON_KEEP_NULLS).alias("line"))
 
 
-def _per_timer(raw: Column, i: Column) -> Column:
-    """Tag list of timer ``i`` from a list of lists or a position-keyed object."""
-    as_list = F.get(F.from_json(raw, _LIST_OF_LISTS), i)
-    as_map = F.element_at(F.from_json(raw, _BY_POSITION), i.cast("string"))
-    looks_like_object = F.ltrim(raw).startswith("{")
-    picked = F.when(looks_like_object, as_map).otherwise(as_list)
+def _tag_lists(raw: Column) -> Column:
+    """Both readings of a per-timer tag-list field, parsed once per line."""
+    return F.struct(
+        F.ltrim(raw).startswith("{").alias("keyed"),
+        F.from_json(raw, _LIST_OF_LISTS).alias("list"),
+        F.from_json(raw, _BY_POSITION).alias("map"),
+    )
+
+
+def _per_timer(lists: Column, i: Column) -> Column:
+    """Tag list of timer ``i``; a missing position gives an empty list."""
+    picked = F.when(lists.getField("keyed"), F.element_at(lists.getField("map"), i.cast("string"))).otherwise(
+        F.get(lists.getField("list"), i)
+    )
     return F.coalesce(picked, F.array().cast("array<string>"))
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
+    """Each line parsed once: its key list and its typed fields.
+
+    The parse is produced through a one-element ``inline`` so that the
+    filters on its result (accepted or rejected) stay above it; pushed
+    below a plain projection, each reference would parse the line again.
+    """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    return lines.select(
-        "line",
+    once = F.struct(
+        F.col("line").alias("line"),
         F.json_object_keys("line").alias("keys"),
         F.from_json("line", LINE_SCHEMA, opts).alias("j"),
     )
+    return lines.select(F.inline(F.array(once)))
 
 
 def _reason() -> Column:
@@ -118,6 +133,9 @@ def _reason() -> Column:
 
 
 def _rows(parsed: DataFrame) -> DataFrame:
+    parsed = parsed.withColumn("tn", _tag_lists(_field("timers.tag_name"))).withColumn(
+        "tv", _tag_lists(_field("timers.tag_value"))
+    )
     names = F.coalesce(_field("tags.name"), F.array().cast("array<string>"))
     values = _field("tags.value")
     hits = F.coalesce(_field("timers.hit_count"), F.array().cast("array<bigint>"))
@@ -127,8 +145,8 @@ def _rows(parsed: DataFrame) -> DataFrame:
         lambda h, i: F.struct(
             h.alias("hit_count"),
             F.get(_field("timers.value"), i).alias("value"),
-            _per_timer(_field("timers.tag_name"), i).alias("tag_name"),
-            _per_timer(_field("timers.tag_value"), i).alias("tag_value"),
+            _per_timer(F.col("tn"), i).alias("tag_name"),
+            _per_timer(F.col("tv"), i).alias("tag_value"),
         ),
     )
     ts = F.try_to_timestamp(F.concat(_field("timestamp"), F.lit("Z")), F.lit(LINE_TIME + "X"))

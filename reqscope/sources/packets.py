@@ -94,6 +94,9 @@ def decode_packets(packets: DataFrame, keep_payload: bool = False) -> DataFrame:
     """
     decoded = decode_wire(packets, keep_payload=keep_payload)
     error = F.coalesce(F.col("error"), rejection_reason())
+    # Produced through a one-element inline so that filters on ``error``
+    # stay above it instead of re-running the validation.
+    decoded = decoded.select(F.inline(F.array(F.struct(*[F.col(c) for c in decoded.columns if c != "error"], error.alias("error")))))
     fields = [f.name for f in MESSAGE_FIELDS.fields]
     accepted = F.col("error").isNull()
     payload = (
@@ -101,7 +104,7 @@ def decode_packets(packets: DataFrame, keep_payload: bool = False) -> DataFrame:
         if keep_payload
         else []
     )
-    return decoded.withColumn("error", error).select(
+    return decoded.select(
         "feed",
         "received_at",
         *payload,
