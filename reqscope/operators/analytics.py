@@ -228,29 +228,60 @@ def _epoch_seconds(ts: str) -> Column:
     return F.unix_seconds(F.col(ts))
 
 
+def _per_second(requests: DataFrame) -> DataFrame:
+    """One row per host and second with its row and request counts, and its UTC day."""
+    return requests.groupBy("hostname", "timestamp").agg(
+        F.count("*").alias("rows"), F.sum("req_count").cast("bigint").alias("req_count")
+    ).withColumn("day", day_bucket("timestamp"))
+
+
+def _gaps(per_second: DataFrame, gap_seconds: int) -> DataFrame:
+    """Silences longer than ``gap_seconds`` between consecutive seconds of a host.
+
+    Each window orders one host-day (at most 86,400 rows); silences that
+    cross midnight come from a second window over each host's days (one
+    row per day), pairing a day's first second with the previous active
+    day's last one.
+    """
+    in_day = Window.partitionBy("hostname", "day").orderBy("timestamp")
+    within = per_second.select(
+        "hostname", F.lag("timestamp").over(in_day).alias("gap_start"), F.col("timestamp").alias("gap_end")
+    ).where(F.col("gap_start").isNotNull())
+    days = per_second.groupBy("hostname", "day").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    across = days.select(
+        "hostname",
+        F.lag("last").over(Window.partitionBy("hostname").orderBy("day")).alias("gap_start"),
+        F.col("first").alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
+    gap = F.unix_seconds(F.col("gap_end")) - F.unix_seconds(F.col("gap_start"))
+    return within.unionByName(across).where(gap > gap_seconds).withColumn("gap_seconds", gap.cast("bigint"))
+
+
 def host_silence_gaps(requests: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Stretches longer than ``gap_seconds`` with no stored request from a host."""
-    seconds = requests.select("hostname", "timestamp").distinct()
-    w = Window.partitionBy("hostname").orderBy("timestamp")
-    prev = seconds.withColumn("gap_start", F.lag("timestamp").over(w))
-    gap = _epoch_seconds("timestamp") - _epoch_seconds("gap_start")
-    return prev.where(gap > gap_seconds).select(
-        "hostname", "gap_start", F.col("timestamp").alias("gap_end"), gap.cast("bigint").alias("gap_seconds")
-    )
+    return _gaps(_per_second(requests), gap_seconds).select("hostname", "gap_start", "gap_end", "gap_seconds")
 
 
 def host_activity_sessions(requests: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Activity sessions per host, split by more than ``gap_seconds`` of silence."""
-    per_second = requests.groupBy("hostname", "timestamp").agg(
-        F.count("*").alias("rows"), F.sum("req_count").cast("bigint").alias("req_count")
-    )
-    w = Window.partitionBy("hostname").orderBy("timestamp")
-    prev = F.lag("timestamp").over(w)
-    starts = per_second.withColumn(
-        "new", F.when(prev.isNull() | (F.unix_seconds(F.col("timestamp")) - F.unix_seconds(prev) > gap_seconds), 1).otherwise(0)
-    )
-    numbered = starts.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("hostname", "session").agg(
+    """Activity sessions per host, split by more than ``gap_seconds`` of silence.
+
+    A second starts a session when it is a host's first or ends a silence.
+    Sessions are numbered without ordering a host's whole history: each
+    host-day counts its session starts in a window of at most 86,400 rows,
+    offset by the starts of the host's earlier days (a window over days).
+    """
+    seconds = _per_second(requests)
+    starts = _gaps(seconds, gap_seconds).select("hostname", F.col("gap_end").alias("timestamp"), F.lit(1).alias("start"))
+    firsts = seconds.groupBy("hostname").agg(F.min("timestamp").alias("timestamp")).withColumn("start", F.lit(1))
+    marks = starts.unionByName(firsts).distinct()
+    flagged = seconds.join(marks, ["hostname", "timestamp"], "left").withColumn("start", F.coalesce("start", F.lit(0)))
+    in_day = Window.partitionBy("hostname", "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumn("n_in_day", F.sum("start").over(in_day))
+    per_day = flagged.groupBy("hostname", "day").agg(F.sum("start").alias("starts"))
+    before = Window.partitionBy("hostname").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("offset", F.coalesce(F.sum("starts").over(before), F.lit(0))).select("hostname", "day", "offset")
+    sessions = numbered.join(offsets, ["hostname", "day"]).withColumn("session", F.col("offset") + F.col("n_in_day"))
+    return sessions.groupBy("hostname", "session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.sum("rows").cast("bigint").alias("rows"),
@@ -306,12 +337,24 @@ def sliding_rate_5min(requests: DataFrame, width_minutes: int = 5) -> DataFrame:
 
 
 def rate_spikes(requests: DataFrame, factor: float = 3.0, trailing_minutes: int = 60) -> DataFrame:
-    """Minutes whose traffic exceeds ``factor`` times the trailing mean (empty minutes count 0)."""
+    """Minutes whose traffic exceeds ``factor`` times the trailing mean (empty minutes count 0).
+
+    The trailing window runs over one server-day at a time; each minute is
+    also copied, as context only, into the next day's partition when it is
+    within ``trailing_minutes`` of midnight, so no window holds more than a
+    day and an hour of minutes.
+    """
     per_minute = minute_requests(requests).withColumn("m", F.unix_seconds(F.col("minute")))
-    w = Window.partitionBy("server_name").orderBy("m").rangeBetween(-trailing_minutes * MINUTE_SECONDS, -MINUTE_SECONDS)
-    with_base = per_minute.withColumn(
-        "baseline", F.coalesce(F.sum("req_count").over(w), F.lit(0)).cast("double") / trailing_minutes
+    day = F.col("m") - F.pmod(F.col("m"), F.lit(DAY_SECONDS))
+    tail = F.pmod(F.col("m"), F.lit(DAY_SECONDS)) >= DAY_SECONDS - trailing_minutes * MINUTE_SECONDS
+    copies = F.when(tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    placed = per_minute.withColumn("shift", F.explode(copies)).withColumn("part", day + F.col("shift") * DAY_SECONDS)
+    w = Window.partitionBy("server_name", "part").orderBy("m").rangeBetween(
+        -trailing_minutes * MINUTE_SECONDS, -MINUTE_SECONDS
     )
+    with_base = placed.withColumn(
+        "baseline", F.coalesce(F.sum("req_count").over(w), F.lit(0)).cast("double") / trailing_minutes
+    ).where(F.col("shift") == 0)
     return with_base.where((F.col("baseline") > 0) & (F.col("req_count") > factor * F.col("baseline"))).select(
         "server_name", "minute", "req_count", "baseline"
     )
