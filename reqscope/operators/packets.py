@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqscope.functions import hour_bucket, minute_bucket, normalize_path
+from reqscope.functions import day_bucket, hour_bucket, minute_bucket, normalize_path
 from reqscope.operators.analytics import top_k
 
 
@@ -124,3 +124,16 @@ SELECT feed, received_at, payload, count(*) AS copies FROM packets GROUP BY ALL
 DEDUPE_PACKETS_SQL = """
 SELECT DISTINCT feed, received_at, payload FROM packets
 """
+
+
+def quarantine_summary(messages: DataFrame) -> DataFrame:
+    """Per feed, rejection reason and arrival day: rejected packets and their bytes.
+
+    ``messages`` is ``decode_packets(..., keep_payload=True)``.
+    """
+    rejected = messages.where(F.col("error").isNotNull()).select(
+        "feed", F.col("error").alias("reason"), day_bucket("received_at").alias("day"), "payload_bytes"
+    )
+    return rejected.groupBy("feed", "reason", "day").agg(
+        F.count("*").alias("packets"), F.sum("payload_bytes").cast("bigint").alias("bytes")
+    )

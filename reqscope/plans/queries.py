@@ -384,6 +384,13 @@ def feed_volume_per_minute(spark: SparkSession, d: str) -> DataFrame:
     return packet_ops.feed_volume_per_minute(messages)
 
 
+def quarantine_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Daily count and size of rejected packets per feed and reason."""
+    configure(spark)
+    messages = decode_packets(ingest.spread(read(spark, d, "packets")), keep_payload=True)
+    return packet_ops.quarantine_summary(messages)
+
+
 def repeated_packets(spark: SparkSession, d: str) -> DataFrame:
     configure(spark)
     return packet_ops.repeated_packets(read(spark, d, "packets"))

@@ -134,3 +134,15 @@ def test_memory_heaviest(spark, folder):
     assert [(g["mem_peak_usage"], g["hostname"], g["script_name"]) for g in got] == [
         (r["mem_peak_usage"], r["hostname"], r["script_name"]) for r in rows
     ]
+
+
+def test_quarantine_summary(spark, folder, packets):
+    want = collections.defaultdict(lambda: [0, 0])
+    for p in packets:
+        if p["reason"]:
+            k = (p["feed"], p["reason"], int(floor(p["received_at"], 86400).timestamp()))
+            want[k][0] += 1
+            want[k][1] += len(p["payload"])
+    got = {(r["feed"], r["reason"], int(_utc(r["day"]).timestamp())): [r["packets"], r["bytes"]]
+           for r in q.quarantine_summary(spark, folder).collect()}
+    assert got == dict(want)
