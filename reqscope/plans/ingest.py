@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reqscope.operators.joins import broadcast_if_small
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, path_report, tag_report
 from reqscope.operators.requests import conform, to_requests
-from reqscope.schemas import MINUTE_REPORT, PACKETS, REJECTS, REQUESTS, TAG_REPORT
+from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUESTS, TAG_REPORT
 from reqscope.sources import store
 from reqscope.sources.packets import decode_packets, rejects
 
@@ -82,8 +82,8 @@ def ingest_php_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> N
     finally:
         messages.unpersist()
     written = store.read_batch(spark, target.raw, REQUESTS, batch_key)
-    store.append_batch(minute_report(written), target.minute, batch_key)
-    store.append_batch(tag_report(written), target.tags, batch_key)
+    store.append_batch(minute_report(written), target.minute, batch_key, sort_cols=DIMS)
+    store.append_batch(tag_report(written), target.tags, batch_key, sort_cols=DIMS + PROMOTED_TAGS)
 
 
 def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> None:
@@ -94,7 +94,7 @@ def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) ->
     messages = decode_packets(spread(_feed(packets, target.feed)), keep_payload=True)
     messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_batch(path_report(to_requests(messages)), target.minute, batch_key)
+        store.append_batch(path_report(to_requests(messages)), target.minute, batch_key, sort_cols=DIMS)
         store.append_batch(rejects(messages), target.quarantine, batch_key, time_col="received_at")
     finally:
         messages.unpersist()

@@ -90,12 +90,18 @@ def _time_filter(col: str, start: str | None, end: str | None) -> Column:
     return cond
 
 
+def _timestamp_stats(spark: SparkSession) -> None:
+    """Write timestamps as INT64 micros, which carry Parquet min/max statistics."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "timestamp", sort_cols: list[str] | None = None) -> None:
     """Write ``df`` as batch ``batch_key``, replacing any earlier copy of it.
 
     Rows are partitioned by the UTC month of ``time_col`` and ordered by it
     within each file, so Parquet min/max statistics skip files on time.
     """
+    _timestamp_stats(df.sparkSession)
     order = ["month", time_col] + [c for c in (sort_cols or []) if c != time_col]
     out = df.withColumn("month", month_key(time_col)).withColumn("batch", F.lit(batch_key))
     (
@@ -193,6 +199,7 @@ def write_generation(spark: SparkSession, root: str, month: int, rows: DataFrame
     within each, so files cover disjoint time ranges.  The manifest row is
     appended only after the data write has committed.
     """
+    _timestamp_stats(spark)
     gen = new_generation_name()
     target = f"{root}/{GENERATIONS}/month={month}/gen={gen}"
     (
