@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.operators import analytics, models, packets as packet_ops, partials, percentiles
-from reqscope.operators.logs import label_sets as label_sets_of, log_entries, log_lines as log_lines_of, log_streams as log_streams_of
+from reqscope.operators.logs import label_sets as label_sets_of, log_lines as log_lines_of, log_streams as log_streams_of
 from reqscope.operators.reports import fold_paths, minute_report as minute_report_of, path_report as path_report_of
 from reqscope.operators.reports import tag_report as tag_report_of
 from reqscope.operators.requests import promoted_tags as promoted_tags_of

@@ -56,3 +56,26 @@ def test_empty_input_posts_nothing(spark, scratch):
     sink = RecordingTransport(f"{scratch}/sink")
     totals = export.deliver_log_streams(log_streams(_rows(spark).limit(0)), sink, "http://logs.test/push", "t")
     assert totals["bodies"] == 0 and not os.path.exists(sink.folder)
+
+
+def test_push_body_law_on_stored_rows(spark, data_root):
+    from reqscope.plans import queries as q
+
+    folder = os.path.join(data_root, "sf0.01")
+    bodies = q.push_bodies(spark, folder).collect()
+    items = [s for b in bodies for s in json.loads(b["body"])["streams"]]
+    assert all(0 < len(json.loads(b["body"])["streams"]) <= 1000 for b in bodies)
+    streams = q.log_streams(spark, folder).select(F.to_json(F.struct("labels", "entries"))).collect()
+    assert sorted(json.dumps(i, sort_keys=True) for i in items) == sorted(
+        json.dumps(json.loads(r[0]), sort_keys=True) for r in streams
+    )
+
+
+def test_log_export_delivers_every_accepted_packet(spark, data_root):
+    from reqscope.operators.logs import log_entries
+    from reqscope.plans import queries as q
+
+    folder = os.path.join(data_root, "sf0.001")
+    delivered = spark_rows(q.log_export(spark, folder))
+    php = q.requests_from_packets(spark, folder).where(F.col("feed") == "php")
+    assert_same(delivered, spark_rows(log_entries(php)))

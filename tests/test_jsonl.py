@@ -1,8 +1,12 @@
 """Bulk-insert JSON lines: export, load, and the odd shapes senders produce."""
 
 import json
+import os
+
+import pytest
 
 from reqscope.operators.requests import conform
+from reqscope.plans.tables import read
 from reqscope.sources.jsonl import LINE_KEYS, jsonl_lines, load_lines
 from tests.compare import assert_same, spark_rows
 from tests.rows import request, requests_df
@@ -53,3 +57,14 @@ def test_odd_lines(spark):
     assert len(rows) == 4
     assert [t["tag_name"] for t in rows[0]["timers"]] == [["group", "op"], [], ["group"]]
     assert [t["tag_name"] for t in rows[1]["timers"]] == [["group", "op"], [], []]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trip_over_stored_rows(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    rows = read(spark, path, "request_rows")
+    loaded, rejected = load_lines(jsonl_lines(rows))
+    assert rejected.count() == 0
+    assert_same(spark_rows(conform(loaded)), spark_rows(rows))
