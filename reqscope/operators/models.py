@@ -14,6 +14,7 @@ from reqscope.functions import day_bucket, minute_bucket
 from reqscope.functions.time import DAY, MINUTE
 
 MAD_TO_SIGMA = 1.4826
+SPREAD_FLOOR = 0.01  # the spread used is at least 1% of the median, so a flat baseline still scores
 
 
 def latency_anomaly_detection(requests: DataFrame, threshold: float = 4.0, min_rows: int = 3, accuracy: int = 1000) -> DataFrame:
@@ -21,8 +22,9 @@ def latency_anomaly_detection(requests: DataFrame, threshold: float = 4.0, min_r
 
     Normal latency per script is learned as the median of its per-minute
     mean request times, with the median absolute deviation as spread (both
-    from mergeable quantile sketches).  A minute with at least ``min_rows``
-    rows is flagged when its robust z-score exceeds ``threshold``.
+    from mergeable quantile sketches), the spread being at least 1% of the
+    median.  A minute with at least ``min_rows`` rows is flagged when its
+    robust z-score exceeds ``threshold``.
     Columns: script_name, minute, rows, mean_req_time, median, mad, score.
     """
     per_minute = (
@@ -33,10 +35,8 @@ def latency_anomaly_detection(requests: DataFrame, threshold: float = 4.0, min_r
     medians = per_minute.groupBy("script_name").agg(F.percentile_approx("mean_req_time", 0.5, accuracy).alias("median"))
     dev = per_minute.join(medians, "script_name").withColumn("dev", F.abs(F.col("mean_req_time") - F.col("median")))
     spread = dev.groupBy("script_name").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
-    scored = dev.join(spread, "script_name").withColumn(
-        "score",
-        F.when(F.col("mad") > 0, F.col("dev") / (MAD_TO_SIGMA * F.col("mad"))),
-    )
+    floor = F.greatest(F.col("mad"), F.col("median") * SPREAD_FLOOR, F.lit(1e-6))
+    scored = dev.join(spread, "script_name").withColumn("score", F.col("dev") / (MAD_TO_SIGMA * floor))
     return scored.where((F.col("rows") >= min_rows) & (F.col("score") > threshold)).select(
         "script_name", "minute", "rows", "mean_req_time", "median", "mad", "score"
     )
