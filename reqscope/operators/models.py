@@ -17,7 +17,7 @@ MAD_TO_SIGMA = 1.4826
 SPREAD_FLOOR = 0.01  # the spread used is at least 1% of the median, so a flat baseline still scores
 
 
-def latency_anomaly_detection(requests: DataFrame, threshold: float = 4.0, min_rows: int = 3, accuracy: int = 1000) -> DataFrame:
+def latency_anomaly_detection(requests: DataFrame, threshold: float = 4.0, min_rows: int = 2, accuracy: int = 1000) -> DataFrame:
     """Minutes whose mean request time is far from the script's usual minute.
 
     Normal latency per script is learned as the median of its per-minute
