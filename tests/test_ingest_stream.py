@@ -96,3 +96,40 @@ def test_declared_tables_answer_sql(spark, tables, scratch):
     n = spark.sql("SELECT sum(req_count) FROM report_by_minute").first()[0]
     assert n == spark.sql("SELECT sum(req_count) FROM requests").first()[0]
     assert spark.sql("SELECT count(*) FROM nginx_report_by_minute").first()[0] > 0
+
+
+class FlakyTransport:
+    """Records bodies, but fails the first post of micro-batch 1 (a made-up outage)."""
+
+    def __init__(self, folder, marker):
+        from reqscope.sinks.delivery import RecordingTransport
+
+        self.sink, self.marker = RecordingTransport(folder), marker
+
+    def post(self, url, content_type, key, body):
+        if "-000000000001-" in key and not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise RuntimeError("log store unavailable")
+        self.sink.post(url, content_type, key, body)
+
+
+def test_log_stream_fails_loudly_and_recovers_on_restart(spark, tables, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from reqscope.operators.logs import log_entries
+    from reqscope.plans.export import recorded_entries
+
+    landing, cp = f"{scratch}/landing", f"{scratch}/cp"
+    _land(spark, tables, landing, 2, [0, 1])
+    transport = FlakyTransport(f"{scratch}/sink", f"{scratch}/failed-once")
+
+    def start():
+        return feeds.log_export_stream(spark, landing, transport, "http://logs.test/push", f"{scratch}/quarantine", cp,
+                                       available_now=True, max_files_per_trigger=1)
+
+    with pytest.raises(StreamingQueryException, match="log store unavailable"):
+        start().awaitTermination()
+    start().awaitTermination()
+    delivered = spark_rows(recorded_entries(spark, f"{scratch}/sink").select("labels", "ts", "line"))
+    php = to_requests(decode_packets(read(spark, tables, "packets").where(F.col("feed") == "php")))
+    assert_same(delivered, spark_rows(log_entries(php)))
