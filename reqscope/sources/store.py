@@ -175,13 +175,16 @@ def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_key:
 
 
 def batch_keys(spark: SparkSession, root: str, month: int) -> list[str]:
-    """Batch keys stored for one month, from the file listing only."""
-    df = _read_or_none(spark, T.StructType([_MONTH, _BATCH]), root)
-    if df is None:
+    """Batch keys stored for one month, from the listing of that month's folder only."""
+    try:
+        files = spark.read.option("basePath", root).schema(T.StructType([_MONTH, _BATCH])).parquet(
+            f"{root}/month={month}"
+        ).inputFiles()
+    except AnalysisException:
         return []
     keys = set()
     marker = f"/month={month}/batch="
-    for path in df.inputFiles():
+    for path in files:
         if marker in path:
             keys.add(path.split(marker, 1)[1].split("/", 1)[0])
     return sorted(keys)
