@@ -25,6 +25,7 @@ from reqscope.operators.reports import merge_minute_partials, merge_tag_partials
 from reqscope.operators.requests import conform, to_requests
 from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUESTS, TAG_REPORT
 from reqscope.sources import store
+from reqscope.sources.jsonl import load_lines
 from reqscope.sources.packets import decode_packets, rejects
 
 
@@ -132,6 +133,24 @@ def nginx_path_feed(spark: SparkSession, packets: DataFrame, root: str, batch_ke
     return stored_minute_report(spark, target)
 
 
+def load_bulk_lines(spark: SparkSession, lines: DataFrame, root: str, batch_key: str) -> DataFrame:
+    """Load bulk-insert JSON lines into the raw table at ``<root>/requests``; return it.
+
+    Rejected lines go to ``<root>/rejected_lines`` with their reason.  Both
+    outputs replace only this batch's partitions, so a rerun changes nothing.
+    """
+    rows, rejected = load_lines(spread(lines))
+    store.append_batch(rows, f"{root}/requests", batch_key)
+    (
+        rejected.withColumn("batch", F.lit(batch_key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{root}/rejected_lines")
+    )
+    return store.read_table(spark, f"{root}/requests", REQUESTS)
+
+
 def route_feeds(packets: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach each packet's feed configuration; split off unknown feeds.
 

@@ -193,10 +193,7 @@ def jsonl_bulk_load(spark: SparkSession, d: str) -> DataFrame:
     """Load bulk-insert lines into a new raw table; return the stored rows."""
     configure(spark)
     root = run_folder(spark, "jsonl_bulk_load")
-    rows, rejected = load_lines(ingest.spread(read(spark, d, "request_lines")))
-    store.append_batch(rows, f"{root}/requests", "lines")
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected_lines")
-    return store.read_table(spark, f"{root}/requests", REQUESTS)
+    return ingest.load_bulk_lines(spark, read(spark, d, "request_lines"), root, "lines")
 
 
 def lines_minute_report(spark: SparkSession, d: str) -> DataFrame:
