@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reqscope.functions import day_bucket, hour_bucket, minute_bucket, normalize_path
 from reqscope.operators.analytics import top_k
+from reqscope.session import ensure_checkpoint_dir
 
 
 def feed_volume_per_minute(messages: DataFrame) -> DataFrame:
@@ -103,13 +104,16 @@ def heavy_hitter_paths_approx(requests: DataFrame, share: float = 0.01, error: f
 
     Each partition counts its paths and forwards only those holding at least
     ``error`` of the partition's requests, so at most 1/error rows per
-    partition cross the shuffle.  An estimate therefore undercounts by at
+    partition cross the shuffle; the merged candidates are checkpointed.  An estimate therefore undercounts by at
     most ``error`` of the total; every path at or above ``share`` is
     reported, none below ``share - error``.
     """
     r = requests.select(normalize_path("script_name").alias("path"), F.col("req_count").cast("bigint").alias("req_count"))
     local = r.mapInArrow(_local_heavy(error), "path string, req_count bigint, total bigint")
-    merged = local.groupBy("path").agg(F.sum("req_count").alias("req_count"), F.sum("total").alias("total"))
+    # The candidates are few (at most 1/error per partition); checkpointing
+    # them lets the total and the threshold filter share one decode pass.
+    ensure_checkpoint_dir(requests.sparkSession)
+    merged = local.groupBy("path").agg(F.sum("req_count").alias("req_count"), F.sum("total").alias("total")).checkpoint()
     total = merged.where(F.col("path").isNull()).select(F.sum("total")).scalar()
     return merged.where(F.col("path").isNotNull() & (F.col("req_count") >= (share - error) * total)).select(
         "path", F.col("req_count").cast("bigint")

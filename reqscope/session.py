@@ -68,3 +68,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/reqscope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder when it is not set yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/reqscope/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
