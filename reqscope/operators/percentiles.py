@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqscope.functions import hour_bucket
+from reqscope.operators.analytics import timer_contributions
 
 PERCENTS = {"p50": 50, "p95": 95, "p99": 99}
 _STEPS_PER_E = 256  # buckets per factor e of value
@@ -84,6 +85,16 @@ def latency_percentiles_exact(requests: DataFrame) -> DataFrame:
     return exact_percentiles(r, ["script_name", "hour"], "req_time")
 
 
+def timer_value_percentiles(requests: DataFrame) -> DataFrame:
+    """Hourly nearest-rank percentiles of timer values per timer tag pair.
+
+    Each timer counts once under each of its (tag name, tag value) pairs, or
+    under ('', '') when it has no tags, as in the hourly timer breakdown.
+    """
+    c = timer_contributions(requests, hour_bucket("timestamp"), "hour")
+    return exact_percentiles(c, ["hour", "tag_name", "tag_value"], "value")
+
+
 def latency_percentiles_approx(requests: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Hourly percentiles from a mergeable quantile sketch (rank error 1/accuracy)."""
     r = requests.select("script_name", hour_bucket("timestamp").alias("hour"), "req_time")
@@ -108,3 +119,23 @@ SELECT script_name, hour, any_value(n) AS rows,
        min(req_time) FILTER (WHERE rn * 100 >= n * 99) AS p99
 FROM r GROUP BY script_name, hour
 """
+
+
+# Reference SQL (DuckDB): timer value percentiles by sorting each group.
+TIMER_VALUE_PERCENTILES_SQL = """
+WITH c AS (
+  SELECT to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS hour, t.value AS value,
+         unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_name ELSE [''] END) AS tag_name,
+         unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_value ELSE [''] END) AS tag_value
+  FROM (SELECT "timestamp", unnest(timers) AS t FROM request_rows)),
+r AS (
+  SELECT hour, tag_name, tag_value, value,
+         row_number() OVER (PARTITION BY hour, tag_name, tag_value ORDER BY value) AS rn,
+         count(*) OVER (PARTITION BY hour, tag_name, tag_value) AS n
+  FROM c WHERE value IS NOT NULL)
+SELECT hour, tag_name, tag_value, any_value(n) AS rows,
+       min(value) FILTER (WHERE rn * 100 >= n * 50) AS p50,
+       min(value) FILTER (WHERE rn * 100 >= n * 95) AS p95,
+       min(value) FILTER (WHERE rn * 100 >= n * 99) AS p99
+FROM r GROUP BY hour, tag_name, tag_value
+"""

@@ -263,6 +263,11 @@ def latency_percentiles_approx(spark: SparkSession, d: str) -> DataFrame:
     return percentiles.latency_percentiles_approx(_requests(spark, d))
 
 
+def timer_value_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    configure(spark)
+    return percentiles.timer_value_percentiles(_requests(spark, d))
+
+
 def distinct_scripts_per_host(spark: SparkSession, d: str) -> DataFrame:
     configure(spark)
     return analytics.distinct_scripts_per_host(_requests(spark, d))

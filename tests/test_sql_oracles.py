@@ -41,6 +41,7 @@ CASES = [
     ("req_time_histogram", q.req_time_histogram, analytics.REQ_TIME_HISTOGRAM_SQL),
     ("https_share_daily", q.https_share_daily, analytics.HTTPS_SHARE_DAILY_SQL),
     ("latency_percentiles_exact", q.latency_percentiles_exact, percentiles.LATENCY_PERCENTILES_EXACT_SQL),
+    ("timer_value_percentiles", q.timer_value_percentiles, percentiles.TIMER_VALUE_PERCENTILES_SQL),
     ("compact_minute_reports", q.compact_minute_reports, partials.COMPACT_MINUTE_REPORTS_SQL),
     ("compact_tag_reports", q.compact_tag_reports, partials.COMPACT_TAG_REPORTS_SQL),
     ("hourly_rollup", q.hourly_rollup, partials.HOURLY_ROLLUP_SQL),
