@@ -172,3 +172,27 @@ FEED_ROUTING_SQL = """
 SELECT p.feed, p.received_at, p.payload, f.target_table, f.flush_seconds, f.stores_raw
 FROM packets p JOIN feeds f ON p.feed = f.feed
 """
+
+
+def ingest_routed(spark: SparkSession, packets: DataFrame, feeds: DataFrame, root: str, batch_key: str) -> dict[str, str]:
+    """Route packets by the feed configuration and ingest each feed by its own job.
+
+    A feed that keeps raw rows gets the full fan-out (raw rows, minute and
+    tag reports); one that does not gets only the folded path report.  Feeds
+    without a target table (the log export) are left to the export job, and
+    packets of unknown feeds go to ``<root>/unknown_feeds``.  Returns the
+    job run per feed.
+    """
+    routed, unknown = route_feeds(packets, feeds)
+    store.append_batch(unknown, f"{root}/unknown_feeds", batch_key, time_col="received_at")
+    config = feeds.where(F.col("target_table") != "").select("feed", "stores_raw").collect()
+    jobs = {}
+    for row in config:
+        target = FeedStore(root, row["feed"])
+        if row["stores_raw"]:
+            ingest_php_batch(routed, target, batch_key)
+            jobs[row["feed"]] = "raw rows and reports"
+        else:
+            ingest_nginx_batch(routed, target, batch_key)
+            jobs[row["feed"]] = "path report"
+    return jobs

@@ -133,3 +133,11 @@ def test_log_stream_fails_loudly_and_recovers_on_restart(spark, tables, scratch)
     delivered = spark_rows(recorded_entries(spark, f"{scratch}/sink").select("labels", "ts", "line"))
     php = to_requests(decode_packets(read(spark, tables, "packets").where(F.col("feed") == "php")))
     assert_same(delivered, spark_rows(log_entries(php)))
+
+
+def test_routing_drives_ingest_by_configuration(spark, tables, scratch):
+    jobs = ingest.ingest_routed(spark, read(spark, tables, "packets"), read(spark, tables, "feeds"), scratch, "landed")
+    assert jobs == {"php": "raw rows and reports", "nginx": "path report"}
+    assert_same(spark_rows(ingest.stored_requests(spark, ingest.FeedStore(scratch, "php"))),
+                spark_rows(_expected_rows(spark, tables, "php")))
+    assert not os.path.exists(ingest.FeedStore(scratch, "nginx").raw)
