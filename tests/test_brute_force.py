@@ -10,9 +10,12 @@ from reqscope.plans import queries as q
 from tests.brute import decoded, floor, fold
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    return path
 
 
 @pytest.fixture(scope="module")
