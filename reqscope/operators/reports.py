@@ -23,6 +23,7 @@ from reqscope.schemas import (
     TAG_REPORT_COLUMNS,
 )
 
+
 def minute_measures() -> list[Column]:
     """Sums and maxima of one minute's request rows."""
     c = F.col
@@ -40,19 +41,23 @@ def minute_measures() -> list[Column]:
         F.max("memory_footprint").alias("memory_footprint_max"),
     ]
 
+
 def minute_report(requests: DataFrame, dims: list[str] = DIMS) -> DataFrame:
     """One row per dimensions and minute with request sums and maxima."""
     bucketed = requests.withColumn("timestamp", minute_bucket("timestamp"))
     return bucketed.groupBy(*dims, "timestamp").agg(*minute_measures()).select(*MINUTE_REPORT_COLUMNS)
 
+
 def fold_paths(requests: DataFrame) -> DataFrame:
     """Replace script_name by its folded form."""
     return requests.withColumn("script_name", normalize_path("script_name"))
 
+
 def path_report(requests: DataFrame) -> DataFrame:
     """The minute report grouped by folded path, to bound path cardinality."""
     return minute_report(fold_paths(requests))
 
+
 def tag_report(requests: DataFrame, tags: list[str] = PROMOTED_TAGS, required: str = "http_host") -> DataFrame:
     """Daily request counts by dimensions and promoted tags.
 
@@ -68,6 +73,7 @@ def tag_report(requests: DataFrame, tags: list[str] = PROMOTED_TAGS, required: s
         .select(*DIMS, *tags, "req_count", "timestamp")
     )
 
+
 def merge_minute_partials(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Fold partial minute-report rows into one row per key.
 
@@ -81,6 +87,7 @@ def merge_minute_partials(partials: DataFrame, keys: list[str] | None = None) ->
     lead = [k for k in keys if k not in MINUTE_REPORT_COLUMNS]
     return merged.select(*lead, *MINUTE_REPORT_COLUMNS)
 
+
 def merge_tag_partials(partials: DataFrame) -> DataFrame:
     """Fold partial tag-report rows into one row per key by adding counts."""
     keys = [*DIMS, *PROMOTED_TAGS, "timestamp"]
@@ -90,9 +97,9 @@ def merge_tag_partials(partials: DataFrame) -> DataFrame:
         .select(*TAG_REPORT_COLUMNS)
     )
 
+
 def hourly_rollup(minute_rows: DataFrame, keys: list[str]) -> DataFrame:
     """Roll minute-report rows up to hours (``keys`` without the timestamp)."""
-
     hourly = minute_rows.withColumn("timestamp", hour_bucket("timestamp"))
     return merge_minute_partials(hourly, [*keys, "timestamp"])
 
