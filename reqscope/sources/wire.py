@@ -113,34 +113,34 @@ def decode_batches(
     """
     chosen = output_fields(fields)
     schema = arrow_schema(chosen, keep_payload)
-    cls = request_class()
-    wanted = {name: (kind, repeated) for name, kind, repeated in chosen}
+    parse = request_class().FromString
+    numbers = {name: number for name, number, _, _ in REQUEST_FIELDS}
     for batch in batches:
         payloads = batch.column("payload").to_pylist()
         n = len(payloads)
-        columns: dict[str, list] = {}
-        for name, (kind, repeated) in wanted.items():
-            columns[name] = [[] for _ in range(n)] if repeated else [_DEFAULTS[kind]] * n
+        columns = {name: ([None] * n if repeated else [_DEFAULTS[kind]] * n) for name, kind, repeated in chosen}
+        slots = {numbers[name]: (columns[name], repeated) for name, _, repeated in chosen}
         errors: list[str | None] = [None] * n
-        message = cls()
         for i, payload in enumerate(payloads):
             try:
-                message.Clear()
-                message.ParseFromString(payload or b"")
+                message = parse(payload or b"")
             except Exception:
-                for name in wanted:
-                    columns[name][i] = None
                 errors[i] = "undecodable"
+                for values in columns.values():
+                    values[i] = None
                 continue
             for descriptor, value in message.ListFields():
-                spec = wanted.get(descriptor.name)
-                if spec is not None:
-                    columns[descriptor.name][i] = list(value) if spec[1] else value
+                slot = slots.get(descriptor.number)
+                if slot is not None:
+                    slot[0][i] = list(value) if slot[1] else value
         arrays = [batch.column("feed"), batch.column("received_at").cast(pa.timestamp("us", tz="UTC"))]
         if keep_payload:
             arrays.append(batch.column("payload"))
         for name, kind, repeated in chosen:
             t = _ARROW_TYPES[kind]
-            arrays.append(pa.array(columns[name], type=pa.list_(t) if repeated else t))
+            values = columns[name]
+            if repeated:
+                values = [[] if v is None and e is None else v for v, e in zip(values, errors)]
+            arrays.append(pa.array(values, type=pa.list_(t) if repeated else t))
         arrays.append(pa.array(errors, type=pa.string()))
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
