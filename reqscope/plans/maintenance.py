@@ -44,22 +44,18 @@ def _months(df: DataFrame) -> list[int]:
 
 
 def compact_report(spark: SparkSession, partials: DataFrame, target_root: str, kind: str = "minute") -> DataFrame:
-    """Merge per-flush report rows into ``target_root`` as new generations; read back.
+    """Merge per-flush report rows into ``target_root`` as a new generation; read back.
 
-    ``kind`` is 'minute' (keys include the feed) or 'tag'.
+    ``kind`` is 'minute' (keys include the feed) or 'tag'.  All months are
+    written by one job and switched together.
     """
     if kind == "minute":
         merged, schema = compact_minute_partials(partials), _with_feed(MINUTE_REPORT)
     else:
         merged, schema = compact_tag_partials(partials), TAG_REPORT
-    merged = merged.persist()
-    try:
-        for month in _months(merged):
-            part = merged.where(month_key("timestamp") == month)
-            files = max(1, store.scan_partitions(part))
-            store.write_generation(spark, target_root, month, part, store.batch_keys(spark, target_root, month), files)
-    finally:
-        merged.unpersist()
+    months = _months(merged)
+    absorbed = {m: store.batch_keys(spark, target_root, m) for m in months}
+    store.write_generations(spark, target_root, merged, absorbed, max(1, store.scan_partitions(partials)))
     return store.read_table(spark, target_root, schema)
 
 
@@ -89,7 +85,7 @@ def _ceil_text(spark: SparkSession, ts: str | None, unit: str) -> str | None:
 
 def _replace_range(spark: SparkSession, root: str, schema: T.StructType, fresh: DataFrame, start: str | None,
                    end: str | None, bucket) -> None:
-    """Replace the stored rows whose bucket lies in [start, end) by ``fresh``, month by month."""
+    """Replace the stored rows whose bucket lies in [start, end) by ``fresh``, in one new generation."""
     inside = F.lit(True)
     if start:
         inside = inside & (bucket("timestamp") >= F.to_timestamp(F.lit(start + "Z"), "yyyy-MM-dd HH:mm:ssX"))
@@ -99,12 +95,13 @@ def _replace_range(spark: SparkSession, root: str, schema: T.StructType, fresh:
     try:
         stored = store.read_table(spark, root, schema)
         months = sorted(set(_months(fresh)) | set(_months(stored.where(inside))))
-        for month in months:
-            kept = store.read_month(spark, root, schema, month).where(~inside)
-            new = fresh.where(month_key("timestamp") == month)
-            rows = kept.unionByName(new.select(*schema.fieldNames()))
-            files = max(1, store.scan_partitions(rows))
-            store.write_generation(spark, root, month, rows, store.batch_keys(spark, root, month), files)
+        if not months:
+            return
+        in_months = month_key("timestamp").isin(months)
+        kept = stored.where(in_months & ~inside)
+        rows = kept.unionByName(fresh.select(*schema.fieldNames()))
+        absorbed = {m: store.batch_keys(spark, root, m) for m in months}
+        store.write_generations(spark, root, rows, absorbed, max(1, store.scan_partitions(rows)))
     finally:
         fresh.unpersist()
 

@@ -194,28 +194,39 @@ def new_generation_name() -> str:
     return "g" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def write_generation(spark: SparkSession, root: str, month: int, rows: DataFrame, absorbed: list[str],
-                     files: int, time_col: str = "timestamp") -> str:
-    """Write a month's new rows to a fresh generation, then switch readers to it.
-
-    Rows are range-partitioned on time into ``files`` files and sorted
-    within each, so files cover disjoint time ranges.  The manifest row is
-    appended only after the data write has committed.
+def write_generations(spark: SparkSession, root: str, rows: DataFrame, absorbed: dict[int, list[str]],
+                      files: int, time_col: str = "timestamp") -> str:
+    """Write new generations of every month in ``rows`` in one job, then switch readers.
+
+    Rows are range-partitioned on (month, time) into ``files`` tasks and
+    sorted within each, so each file covers one month and a disjoint time
+    range.  ``absorbed`` names, per month, the batches the new generation
+    replaces.  The manifest rows are appended only after the data write has
+    committed, in one file, so readers switch all months together.
     """
     _timestamp_stats(spark)
     gen = new_generation_name()
-    target = f"{root}/{GENERATIONS}/month={month}/gen={gen}"
+    out = rows.withColumn("month", month_key(time_col)).withColumn("gen", F.lit(gen))
     (
-        rows.repartitionByRange(max(1, files), time_col)
-        .sortWithinPartitions(time_col)
-        .write.mode("errorifexists")
-        .parquet(target)
+        out.repartitionByRange(max(1, files), "month", time_col)
+        .sortWithinPartitions("month", time_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month", "gen")
+        .parquet(f"{root}/{GENERATIONS}")
     )
-    entries = [(month, gen, None)] + [(month, gen, b) for b in absorbed]
+    months = sorted(set(absorbed) | {r[0] for r in out.select("month").distinct().collect()})
+    entries = [(m, gen, None) for m in months] + [(m, gen, b) for m in months for b in absorbed.get(m, [])]
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return gen
 
 
+def write_generation(spark: SparkSession, root: str, month: int, rows: DataFrame, absorbed: list[str],
+                     files: int, time_col: str = "timestamp") -> str:
+    """Write one month's new rows as a fresh generation, then switch readers to it."""
+    return write_generations(spark, root, rows, {month: absorbed}, files, time_col)
+
+
 def read_month(spark: SparkSession, root: str, schema: T.StructType, month: int) -> DataFrame:
     """Live rows of one month."""
     y, m = divmod(month, 100)
