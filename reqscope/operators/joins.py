@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` provably has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
     The count runs first (cheap for the configuration-sized tables this is
     meant for); a larger side is returned unmarked and joins by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(df, max_rows):
         return F.broadcast(df)
     return df

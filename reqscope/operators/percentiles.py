@@ -11,7 +11,10 @@ passes over the data:
 
 Both windows order pre-aggregated counts, so their partitions are bounded
 by the number of buckets and the number of distinct float values inside a
-0.4% range, however many rows a hot script sends in an hour.
+0.4% range, however many rows a hot script sends in an hour.  The located
+target buckets (three per group) are checkpointed; they are broadcast to the
+second pass when few, and otherwise joined after the values are counted, so
+no shuffle carries a hot group's raw rows to one task.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 
 from reqscope.functions import hour_bucket
 from reqscope.operators.analytics import timer_contributions
+from reqscope.operators.joins import is_small
+from reqscope.session import ensure_checkpoint_dir
 
 PERCENTS = {"p50": 50, "p95": 95, "p99": 99}
 _STEPS_PER_E = 256  # buckets per factor e of value
@@ -66,8 +71,19 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict
         .where((F.col("cum") - F.col("c") < F.col("r")) & (F.col("r") <= F.col("cum")))
         .select(*keys, "b", "q", (F.col("r") - (F.col("cum") - F.col("c"))).alias("r_in"), "rows")
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    located = located.checkpoint()
     wanted = located.select(*keys, "b").distinct()
-    fine = data.join(wanted, [*keys, "b"], "left_semi").groupBy(*keys, "b", "v").agg(F.count("*").alias("c"))
+    if is_small(wanted):
+        # Few target buckets: broadcast them and count only their rows.
+        fine = data.join(F.broadcast(wanted), [*keys, "b"], "left_semi").groupBy(*keys, "b", "v").agg(
+            F.count("*").alias("c")
+        )
+    else:
+        # Many: count distinct values first (partial aggregation collapses a
+        # hot group), so the join sees at most the distinct values of a bucket.
+        counted = data.groupBy(*keys, "b", "v").agg(F.count("*").alias("c"))
+        fine = counted.join(wanted, [*keys, "b"], "left_semi")
     within = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("cum", F.sum("c").over(within))
     picked = located.join(fine, [*keys, "b"]).where(

@@ -32,3 +32,15 @@ def test_matches_sorting(spark, rows):
         assert got[g]["rows"] == len(values)
         for name, pct in (("p50", 50), ("p95", 95), ("p99", 99)):
             assert got[g][name] == _nearest_rank(values, pct), (g, name)
+
+
+def test_many_target_buckets_take_the_counted_path(spark, monkeypatch):
+    from reqscope.operators import percentiles
+
+    monkeypatch.setattr(percentiles, "is_small", lambda df, max_rows=0: False)
+    rows = [(i % 4, float(np.float32((i * 7919) % 1000 / 7.0 - 20))) for i in range(2000)] + [(1, 0.0)] * 500
+    df = spark.createDataFrame(rows, "g int, v float")
+    got = {r["g"]: r for r in percentiles.exact_percentiles(df, ["g"], "v").collect()}
+    for g in range(4):
+        values = [v for k, v in rows if k == g]
+        assert [got[g][n] for n in ("p50", "p95", "p99")] == [_nearest_rank(values, p) for p in (50, 95, 99)]
