@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reqscope.functions import day_bucket, minute_bucket
 from reqscope.functions.time import DAY, MINUTE
+from reqscope.session import ensure_checkpoint_dir
 
 MAD_TO_SIGMA = 1.4826
 SPREAD_FLOOR = 0.01  # the spread used is at least 1% of the median, so a flat baseline still scores
@@ -74,7 +75,8 @@ def script_profile_clustering(requests: DataFrame, k: int = 6, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = script_profiles(requests).na.fill(0.0, PROFILE_FEATURES).persist()
+    ensure_checkpoint_dir(requests.sparkSession)
+    profiles = script_profiles(requests).na.fill(0.0, PROFILE_FEATURES).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
