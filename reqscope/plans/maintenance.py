@@ -55,7 +55,7 @@ def compact_report(spark: SparkSession, partials: DataFrame, target_root: str, k
         merged, schema = compact_tag_partials(partials), TAG_REPORT
     months = _months(merged)
     absorbed = {m: store.batch_keys(spark, target_root, m) for m in months}
-    store.write_generations(spark, target_root, merged, absorbed, max(1, store.scan_partitions(partials)))
+    store.write_generations(spark, target_root, merged, absorbed, max(1, store.scan_partitions(partials)), months=months)
     return store.read_table(spark, target_root, schema)
 
 
@@ -101,7 +101,7 @@ def _replace_range(spark: SparkSession, root: str, schema: T.StructType, fresh:
         kept = stored.where(in_months & ~inside)
         rows = kept.unionByName(fresh.select(*schema.fieldNames()))
         absorbed = {m: store.batch_keys(spark, root, m) for m in months}
-        store.write_generations(spark, root, rows, absorbed, max(1, store.scan_partitions(rows)))
+        store.write_generations(spark, root, rows, absorbed, max(1, store.scan_partitions(rows)), months=months)
     finally:
         fresh.unpersist()
 

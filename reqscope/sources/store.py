@@ -195,14 +195,16 @@ def new_generation_name() -> str:
 
 
 def write_generations(spark: SparkSession, root: str, rows: DataFrame, absorbed: dict[int, list[str]],
-                      files: int, time_col: str = "timestamp") -> str:
+                      files: int, time_col: str = "timestamp", months: list[int] | None = None) -> str:
     """Write new generations of every month in ``rows`` in one job, then switch readers.
 
     Rows are range-partitioned on (month, time) into ``files`` tasks and
     sorted within each, so each file covers one month and a disjoint time
     range.  ``absorbed`` names, per month, the batches the new generation
-    replaces.  The manifest rows are appended only after the data write has
-    committed, in one file, so readers switch all months together.
+    replaces; ``months`` lists the months the generation covers (by default
+    those of ``absorbed`` and of ``rows``).  The manifest rows are appended
+    only after the data write has committed, in one file, so readers switch
+    all months together.
     """
     _timestamp_stats(spark)
     gen = new_generation_name()
@@ -215,7 +217,8 @@ def write_generations(spark: SparkSession, root: str, rows: DataFrame, absorbed:
         .partitionBy("month", "gen")
         .parquet(f"{root}/{GENERATIONS}")
     )
-    months = sorted(set(absorbed) | {r[0] for r in out.select("month").distinct().collect()})
+    if months is None:
+        months = sorted(set(absorbed) | {r[0] for r in out.select("month").distinct().collect()})
     entries = [(m, gen, None) for m in months] + [(m, gen, b) for m in months for b in absorbed.get(m, [])]
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return gen
@@ -224,7 +227,7 @@ def write_generations(spark: SparkSession, root: str, rows: DataFrame, absorbed:
 def write_generation(spark: SparkSession, root: str, month: int, rows: DataFrame, absorbed: list[str],
                      files: int, time_col: str = "timestamp") -> str:
     """Write one month's new rows as a fresh generation, then switch readers to it."""
-    return write_generations(spark, root, rows, {month: absorbed}, files, time_col)
+    return write_generations(spark, root, rows, {month: absorbed}, files, time_col, months=[month])
 
 
 def read_month(spark: SparkSession, root: str, schema: T.StructType, month: int) -> DataFrame:
