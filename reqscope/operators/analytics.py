@@ -224,10 +224,6 @@ def tag_override_audit(requests: DataFrame) -> DataFrame:
     return agg.where((F.col("repeated_rows") > 0) | (F.col("_dim") == 1)).drop("_dim")
 
 
-def _epoch_seconds(ts: str) -> Column:
-    return F.unix_seconds(F.col(ts))
-
-
 def _per_second(requests: DataFrame) -> DataFrame:
     """One row per host and second with its row and request counts, and its UTC day."""
     return requests.groupBy("hostname", "timestamp").agg(
