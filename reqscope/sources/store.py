@@ -50,13 +50,26 @@ _BATCH = T.StructField("batch", T.StringType())
 _GEN = T.StructField("gen", T.StringType())
 
 
-def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, schema: T.StructType, path: str, months: list[int] | None = None) -> DataFrame | None:
+    """Read a partitioned folder, listing only the given month folders when named."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        if months is None:
+            return spark.read.schema(schema).parquet(path)
+        glob = f"{path}/month={{{','.join(str(m) for m in months)}}}"
+        return spark.read.option("basePath", path).schema(schema).parquet(glob)
     except AnalysisException:
         return None
 
 
+def months_between(lo: int, hi: int) -> list[int]:
+    """Month keys from ``lo`` to ``hi`` inclusive, such as [202312, 202401]."""
+    out, y, m = [], *divmod(lo, 100)
+    while y * 100 + m <= hi:
+        out.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
 def month_range(start: str | None, end: str | None) -> tuple[int | None, int | None]:
     """Month keys covering the half-open UTC range [start, end)."""
     def key(ts: str) -> int:
@@ -140,21 +153,24 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, start: str
                end: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """The live rows of a stored table, optionally within [start, end).
 
-    Month partitions outside the range, and batch partitions absorbed into a
-    newer generation, are pruned before any file is opened; the time filter
-    is pushed to the Parquet scan.
+    With both ends of the range given, only the month folders inside it are
+    listed.  Month partitions outside the range, and batch partitions
+    absorbed into a newer generation, are pruned before any file is opened;
+    the time filter is pushed to the Parquet scan.
     """
     columns = schema.fieldNames()
     months = _month_filter(start, end)
+    lo, hi = month_range(start, end)
+    listed = months_between(lo, hi) if lo is not None and hi is not None else None
     live, absorbed = _live(_manifest(spark, root), months)
     parts: list[DataFrame] = []
-    batches = _read_or_none(spark, _with(schema, _MONTH, _BATCH), root)
+    batches = _read_or_none(spark, _with(schema, _MONTH, _BATCH), root, listed)
     if batches is not None:
         keep = months
         for month, keys in absorbed.items():
             keep = keep & ~((F.col("month") == month) & F.col("batch").isin(*keys))
         parts.append(batches.where(keep).select(*columns))
-    generations = _read_or_none(spark, _with(schema, _MONTH, _GEN), f"{root}/{GENERATIONS}") if live else None
+    generations = _read_or_none(spark, _with(schema, _MONTH, _GEN), f"{root}/{GENERATIONS}", listed) if live else None
     if generations is not None:
         chosen = F.lit(False)
         for month, gen in live:

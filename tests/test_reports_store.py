@@ -82,3 +82,12 @@ def test_backfill_replaces_range_and_is_repeatable(spark, scratch):
     assert sorted(r["req_count"] for r in out.collect()) == [5]
     total = _merged(spark, target.minute).agg(F.sum("req_count")).first()[0]
     assert total == 6
+
+
+def test_bounded_range_lists_only_its_months(spark, scratch):
+    root = _raw_store(spark, scratch)
+    df = maintenance.scan_requests_range(spark, root, "2024-02-01 00:00:00", "2024-03-01 00:00:00")
+    assert all("month=202402" in f for f in df.inputFiles())
+    assert store.months_between(202311, 202402) == [202311, 202312, 202401, 202402]
+    empty = maintenance.scan_requests_range(spark, root, "2023-01-01 00:00:00", "2023-02-01 00:00:00")
+    assert empty.count() == 0
