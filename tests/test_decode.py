@@ -30,6 +30,7 @@ def test_wire_cases_decode(spark, hexbytes, expected):
         assert row[k] == v
 
 
+# A truncated string and an invalid UTF-8 byte, made up for the test.
 @pytest.mark.parametrize("hexbytes", ["0a0561", "0a01ff"])
 def test_truncated_and_bad_utf8_are_undecodable(spark, hexbytes):
     (row,) = _decode(spark, [bytes.fromhex(hexbytes)])
@@ -43,6 +44,7 @@ def _with(**changes):
     return encode(**fields)
 
 
+# Deliberately corrupted variants of the worked request, made up for the test.
 BAD = [
     ({"tag_name": [0, 3, 10]}, "bad id"),
     ({"tag_name": [0, 3, 4294967295]}, "bad id"),

@@ -40,6 +40,7 @@ def test_load_undoes_export(spark):
 
 
 def test_odd_lines(spark):
+    # Lines reshaped, cut off or corrupted on purpose; made up for the test.
     good = json.loads(jsonl_lines(_rows(spark)).first()["line"])
     keyed = dict(good, **{"timers.tag_name": {"0": ["group", "op"], "2": ["group"]},
                           "timers.tag_value": {"0": ["db", "select"], "2": ["cache"]}})

@@ -9,6 +9,7 @@ from tests.packets import encode, packets_df
 def test_late_rows_are_dropped_after_the_watermark(spark, scratch):
     landing, out, cp = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp"
 
+    # Packets with invented values, landed out of order on purpose.
     def land(times):
         rows = [("php", t, encode(hostname="h", script_name="/a.php", request_count=1, request_time=0.5)) for t in times]
         packets_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
