@@ -7,6 +7,8 @@ that readers may be reading.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,16 +73,15 @@ def _floor_text(ts: str | None, unit: str) -> str | None:
     return ts[:16] + ":00"
 
 
-def _ceil_text(spark: SparkSession, ts: str | None, unit: str) -> str | None:
+def _ceil_text(ts: str | None, unit: str) -> str | None:
+    """Round 'yyyy-MM-dd HH:mm:ss' up to a whole minute or day (UTC wall clock)."""
     if ts is None:
         return None
     floor = _floor_text(ts, unit)
     if floor == ts:
         return ts
-    step = "1 DAY" if unit == "day" else "1 MINUTE"
-    return spark.sql(
-        f"SELECT date_format(to_timestamp('{floor}') + INTERVAL {step}, 'yyyy-MM-dd HH:mm:ss')"
-    ).first()[0]
+    step = dt.timedelta(days=1) if unit == "day" else dt.timedelta(minutes=1)
+    return (dt.datetime.strptime(floor, "%Y-%m-%d %H:%M:%S") + step).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _replace_range(spark: SparkSession, root: str, schema: T.StructType, fresh: DataFrame, start: str | None,
@@ -115,8 +116,8 @@ def report_backfill(spark: SparkSession, requests: DataFrame, target: FeedStore,
     buckets in the range are replaced; others are left alone.  Returns the
     merged minute report of the range, read back.
     """
-    m_start, m_end = _floor_text(start, "minute"), _ceil_text(spark, end, "minute")
-    d_start, d_end = _floor_text(start, "day"), _ceil_text(spark, end, "day")
+    m_start, m_end = _floor_text(start, "minute"), _ceil_text(end, "minute")
+    d_start, d_end = _floor_text(start, "day"), _ceil_text(end, "day")
 
     def within(lo: str | None, hi: str | None) -> F.Column:
         cond = F.lit(True)
