@@ -65,6 +65,24 @@ def nginx_feed_writer(root: str, name: str = "nginx"):
     return write
 
 
+def routed_feed_writer(feeds: DataFrame, root: str, name: str = "routed"):
+    """The micro-batch function of the routed stream: every configured feed from one read."""
+    config = feeds.collect()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        packets = batch.persist()
+        try:
+            spark = batch.sparkSession
+            ingest.ingest_routed(spark, packets, spark.createDataFrame(config, feeds.schema), root,
+                                 batch_key(name, batch_id))
+        finally:
+            packets.unpersist()
+
+    return write
+
+
 def log_export_writer(transport, url: str, quarantine_root: str, feed: str = "php", name: str = "logs",
                       limit: int = export.DEFAULT_STREAMS_PER_BODY):
     """The micro-batch function of the log stream: push bodies of the batch's entries."""
@@ -93,6 +111,20 @@ def nginx_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint:
     return _start(stream, nginx_feed_writer(root), checkpoint, trigger_seconds, available_now, None)
 
 
+def routed_feed_stream(spark: SparkSession, landing: str, feeds: DataFrame, root: str, checkpoint: str,
+                       trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start one stream that routes landed packets to every configured feed.
+
+    Each micro-batch is read once and cached while the feed jobs run: raw
+    rows and both reports for feeds that keep raw rows, the path report for
+    the others, and a quarantine of unknown feeds.  ``feeds`` is the small
+    configuration table, read once when the stream starts.
+    """
+    stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return _start(stream, routed_feed_writer(feeds, root), checkpoint, trigger_seconds, available_now, None)
+
+
 def log_export_stream(spark: SparkSession, landing: str, transport, url: str, quarantine_root: str, checkpoint: str,
                       trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
                       max_files_per_trigger: int | None = None, feed: str = "php") -> StreamingQuery:

@@ -141,3 +141,14 @@ def test_routing_drives_ingest_by_configuration(spark, tables, scratch):
     assert_same(spark_rows(ingest.stored_requests(spark, ingest.FeedStore(scratch, "php"))),
                 spark_rows(_expected_rows(spark, tables, "php")))
     assert not os.path.exists(ingest.FeedStore(scratch, "nginx").raw)
+
+
+def test_routed_stream_feeds_both_stores(spark, tables, scratch):
+    landing, root, cp = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/cp"
+    _land(spark, tables, landing, 2, [0, 1])
+    feeds.routed_feed_stream(spark, landing, read(spark, tables, "feeds"), root, cp, available_now=True,
+                             max_files_per_trigger=1).awaitTermination()
+    php = ingest.stored_requests(spark, ingest.FeedStore(root, "php"))
+    assert_same(spark_rows(php), spark_rows(_expected_rows(spark, tables, "php")))
+    merged = ingest.stored_minute_report(spark, ingest.FeedStore(root, "nginx"))
+    assert_same(spark_rows(merged), spark_rows(path_report(_expected_rows(spark, tables, "nginx"))))
