@@ -392,9 +392,9 @@ def label_set_cardinality(requests: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, over the stored request rows as ``request_rows``).
 # Time buckets are computed on epoch milliseconds, like the Spark side.
 
-_DAY = "to_timestamp((epoch_ms(\"timestamp\") // 86400000) * 86400)"
-_HOUR = "to_timestamp((epoch_ms(\"timestamp\") // 3600000) * 3600)"
-_MINUTE = "to_timestamp((epoch_ms(\"timestamp\") // 60000) * 60)"
+_DAY = "make_timestamp((epoch_us(\"timestamp\") // 86400000000) * 86400000000)"
+_HOUR = "make_timestamp((epoch_us(\"timestamp\") // 3600000000) * 3600000000)"
+_MINUTE = "make_timestamp((epoch_us(\"timestamp\") // 60000000) * 60000000)"
 
 DAILY_SERVER_SUMMARY_SQL = f"""
 SELECT server_name, {_DAY} AS day, sum(req_count)::BIGINT AS req_count, count(*) AS row_count,
@@ -498,7 +498,8 @@ HAVING count(*) FILTER (WHERE occ >= 2) > 0 OR name IN ('hostname', 'server_name
 """
 
 HOST_SILENCE_GAPS_SQL = """
-SELECT hostname, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds FROM (
+SELECT hostname, timezone('UTC', gap_start) AS gap_start, timezone('UTC', gap_end) AS gap_end,
+       (epoch(gap_end) - epoch(gap_start))::BIGINT AS gap_seconds FROM (
   SELECT hostname, lag("timestamp") OVER (PARTITION BY hostname ORDER BY "timestamp") AS gap_start, "timestamp" AS gap_end
   FROM (SELECT DISTINCT hostname, "timestamp" FROM request_rows))
 WHERE epoch(gap_end) - epoch(gap_start) > 300
@@ -545,7 +546,7 @@ f AS (
                    OR epoch("timestamp") - epoch(lag("timestamp") OVER w) > 300 THEN 1 ELSE 0 END AS new
   FROM s WINDOW w AS (PARTITION BY hostname ORDER BY "timestamp")),
 n AS (SELECT *, sum(new) OVER (PARTITION BY hostname ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session FROM f)
-SELECT hostname, min("timestamp") AS session_start, max("timestamp") AS session_end,
+SELECT hostname, timezone('UTC', min("timestamp")) AS session_start, timezone('UTC', max("timestamp")) AS session_end,
        sum(rows)::BIGINT AS rows, sum(req_count)::BIGINT AS req_count
 FROM n GROUP BY hostname, session
 """

@@ -73,7 +73,7 @@ merged AS (
   SELECT rid, any_value("timestamp") AS "timestamp", p.name AS name,
          min(pos) AS first_pos, arg_max(p.value, pos) AS last_value
   FROM pairs GROUP BY rid, p.name)
-SELECT any_value("timestamp") AS "timestamp",
+SELECT timezone('UTC', any_value("timestamp")) AS "timestamp",
        '{' || string_agg(name || '="' || replace(replace(replace(last_value, '\\', '\\\\'), '"', '\\"'), chr(10), '\\n') || '"', ','
                          ORDER BY first_pos) || '}' AS labels
 FROM merged GROUP BY rid

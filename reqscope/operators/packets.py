@@ -122,11 +122,12 @@ def heavy_hitter_paths_approx(requests: DataFrame, share: float = 0.01, error: f
 
 # Reference SQL (DuckDB, over ``packets``).
 REPEATED_PACKETS_SQL = """
-SELECT feed, received_at, payload, count(*) AS copies FROM packets GROUP BY ALL HAVING count(*) > 1
+SELECT feed, timezone('UTC', received_at) AS received_at, payload, count(*) AS copies
+FROM packets GROUP BY ALL HAVING count(*) > 1
 """
 
 DEDUPE_PACKETS_SQL = """
-SELECT DISTINCT feed, received_at, payload FROM packets
+SELECT DISTINCT feed, timezone('UTC', received_at) AS received_at, payload FROM packets
 """
 
 

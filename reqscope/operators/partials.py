@@ -66,34 +66,35 @@ _PARTIAL_MERGE_SQL = """
     max(mem_peak_usage_max) AS mem_peak_usage_max, max(memory_footprint_max) AS memory_footprint_max"""
 
 COMPACT_MINUTE_REPORTS_SQL = f"""
-SELECT feed, hostname, server_name, script_name, status, schema, {_PARTIAL_MERGE_SQL}, "timestamp"
+SELECT feed, hostname, server_name, script_name, status, schema, {_PARTIAL_MERGE_SQL},
+       timezone('UTC', "timestamp") AS "timestamp"
 FROM (SELECT DISTINCT * FROM report_partials)
 GROUP BY feed, hostname, server_name, script_name, status, schema, "timestamp"
 """
 
 HOURLY_ROLLUP_SQL = f"""
 SELECT feed, hostname, server_name, script_name, status, schema, {_PARTIAL_MERGE_SQL},
-       to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS "timestamp"
+       make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS "timestamp"
 FROM (SELECT DISTINCT * FROM report_partials)
-GROUP BY feed, hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)
+GROUP BY feed, hostname, server_name, script_name, status, schema, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000)
 """
 
 COMPACT_TAG_REPORTS_SQL = """
 SELECT hostname, server_name, script_name, status, schema, os, country, http_host, sum(req_count)::BIGINT AS req_count,
-       "timestamp"
+       timezone('UTC', "timestamp") AS "timestamp"
 FROM (SELECT DISTINCT * FROM tag_partials)
 GROUP BY hostname, server_name, script_name, status, schema, os, country, http_host, "timestamp"
 """
 
 COUNTRY_OS_MATRIX_SQL = """
-SELECT "timestamp" AS day, country, os, sum(req_count)::BIGINT AS req_count
+SELECT timezone('UTC', "timestamp") AS day, country, os, sum(req_count)::BIGINT AS req_count
 FROM (SELECT DISTINCT * FROM tag_partials) GROUP BY ALL
 """
 
 RAW_VS_REPORT_RECONCILIATION_SQL = """
-WITH raw AS (SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute, sum(req_count)::BIGINT AS n
+WITH raw AS (SELECT make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS minute, sum(req_count)::BIGINT AS n
              FROM request_rows GROUP BY 1),
-rep AS (SELECT to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute, sum(req_count)::BIGINT AS n
+rep AS (SELECT make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS minute, sum(req_count)::BIGINT AS n
         FROM (SELECT DISTINCT * FROM report_partials WHERE feed = 'php') GROUP BY 1)
 SELECT coalesce(raw.minute, rep.minute) AS minute, coalesce(raw.n, 0) AS raw_req_count,
        coalesce(rep.n, 0) AS report_req_count, coalesce(raw.n, 0) = coalesce(rep.n, 0) AS matches

@@ -124,10 +124,10 @@ def latency_percentiles_approx(requests: DataFrame, accuracy: int = 1000) -> Dat
 # Reference SQL (DuckDB): nearest-rank percentiles by sorting each group.
 LATENCY_PERCENTILES_EXACT_SQL = """
 WITH r AS (
-  SELECT script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS hour, req_time,
-         row_number() OVER (PARTITION BY script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)
+  SELECT script_name, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, req_time,
+         row_number() OVER (PARTITION BY script_name, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000)
                             ORDER BY req_time) AS rn,
-         count(*) OVER (PARTITION BY script_name, to_timestamp((epoch_ms("timestamp") // 3600000) * 3600)) AS n
+         count(*) OVER (PARTITION BY script_name, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000)) AS n
   FROM request_rows)
 SELECT script_name, hour, any_value(n) AS rows,
        min(req_time) FILTER (WHERE rn * 100 >= n * 50) AS p50,
@@ -140,7 +140,7 @@ FROM r GROUP BY script_name, hour
 # Reference SQL (DuckDB): timer value percentiles by sorting each group.
 TIMER_VALUE_PERCENTILES_SQL = """
 WITH c AS (
-  SELECT to_timestamp((epoch_ms("timestamp") // 3600000) * 3600) AS hour, t.value AS value,
+  SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, t.value AS value,
          unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_name ELSE [''] END) AS tag_name,
          unnest(CASE WHEN len(t.tag_name) > 0 THEN t.tag_value ELSE [''] END) AS tag_value
   FROM (SELECT "timestamp", unnest(timers) AS t FROM request_rows)),

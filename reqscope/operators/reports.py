@@ -121,9 +121,9 @@ _MEASURES_SQL = """
 
 MINUTE_REPORT_SQL = f"""
 SELECT hostname, server_name, script_name, status, schema, {_MEASURES_SQL},
-       to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS "timestamp"
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS "timestamp"
 FROM request_rows
-GROUP BY hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 60000) * 60)
+GROUP BY hostname, server_name, script_name, status, schema, make_timestamp((epoch_us("timestamp") // 60000000) * 60000000)
 """
 
 PATH_REPORT_SQL = f"""
@@ -133,9 +133,9 @@ WITH folded AS (
                          ELSE script_name END AS script_name)
   FROM request_rows)
 SELECT hostname, server_name, script_name, status, schema, {_MEASURES_SQL},
-       to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS "timestamp"
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS "timestamp"
 FROM folded
-GROUP BY hostname, server_name, script_name, status, schema, to_timestamp((epoch_ms("timestamp") // 60000) * 60)
+GROUP BY hostname, server_name, script_name, status, schema, make_timestamp((epoch_us("timestamp") // 60000000) * 60000000)
 """
 
 TAG_REPORT_SQL = """
@@ -147,7 +147,7 @@ WITH promoted AS (
   FROM request_rows)
 SELECT hostname, server_name, script_name, status, schema, os, country, http_host,
        sum(req_count)::BIGINT AS req_count,
-       to_timestamp((epoch_ms("timestamp") // 86400000) * 86400) AS "timestamp"
+       make_timestamp((epoch_us("timestamp") // 86400000000) * 86400000000) AS "timestamp"
 FROM promoted
 WHERE http_host <> ''
 GROUP BY ALL

@@ -102,7 +102,7 @@ def conform(requests: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the stored request rows as ``request_rows``).
 PROMOTED_TAGS_SQL = """
-SELECT hostname, server_name, script_name, status, schema, "timestamp",
+SELECT hostname, server_name, script_name, status, schema, timezone('UTC', "timestamp") AS "timestamp",
        coalesce(list_filter(tags, lambda t: t.name = 'os')[1].value, '') AS os,
        coalesce(list_filter(tags, lambda t: t.name = 'country')[1].value, '') AS country,
        coalesce(list_filter(tags, lambda t: t.name = 'http_host')[1].value, '') AS http_host

@@ -169,7 +169,7 @@ def route_feeds(packets: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFr
 
 # Reference SQL (DuckDB, over ``packets`` and ``feeds``): routed packets.
 FEED_ROUTING_SQL = """
-SELECT p.feed, p.received_at, p.payload, f.target_table, f.flush_seconds, f.stores_raw
+SELECT p.feed, timezone('UTC', p.received_at) AS received_at, p.payload, f.target_table, f.flush_seconds, f.stores_raw
 FROM packets p JOIN feeds f ON p.feed = f.feed
 """
 

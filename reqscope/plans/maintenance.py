@@ -139,11 +139,11 @@ def report_backfill(spark: SparkSession, requests: DataFrame, target: FeedStore,
 # Reference SQL (DuckDB, over ``request_rows``): the rows the range scan and the
 # month compaction must return for their default parameters.
 SCAN_REQUESTS_RANGE_SQL = """
-SELECT * FROM request_rows
+SELECT * REPLACE (timezone('UTC', "timestamp") AS "timestamp") FROM request_rows
 WHERE "timestamp" >= TIMESTAMPTZ '2024-01-31 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-02-01 12:00:00+00'
 """
 
 COMPACT_RAW_MONTH_SQL = """
-SELECT * FROM request_rows
+SELECT * REPLACE (timezone('UTC', "timestamp") AS "timestamp") FROM request_rows
 WHERE "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-02-01 00:00:00+00'
 """
