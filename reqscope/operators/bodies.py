@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BODY_SCHEMA = "body_key string, body string, items int, bytes bigint"
+# Bodies are handed back to Spark at most this many, or this many bytes, at a time.
+FLUSH_BODIES = 64
+FLUSH_BYTES = 16 << 20
 
 
 def _cut(items: Iterator[str], max_items: int | None, max_bytes: int | None, sep_bytes: int):
@@ -65,7 +68,7 @@ def make_bodies(
             texts.append(text)
             counts.append(len(chunk))
             sizes.append(len(text.encode("utf-8")))
-            if len(keys) >= 64:
+            if len(keys) >= FLUSH_BODIES or sum(sizes) >= FLUSH_BYTES:
                 yield pa.RecordBatch.from_pydict(
                     {"body_key": keys, "body": texts, "items": pa.array(counts, pa.int32()), "bytes": pa.array(sizes, pa.int64())}
                 )
