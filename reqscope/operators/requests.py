@@ -9,10 +9,14 @@ from reqscope.functions import default_req_count, resolve_tags, resolve_timers,
 from reqscope.schemas import DIMS, PROMOTED_TAGS, REQUEST_COLUMNS
 
 
-def request_columns() -> list[F.Column]:
-    """Request-row columns computed from accepted message columns, in table order."""
+def request_columns(nested: bool = True) -> list[F.Column]:
+    """Request-row columns computed from accepted message columns, in table order.
+
+    Without ``nested`` the tags and timers are left out (for jobs that only
+    aggregate the scalar measures).
+    """
     c = F.col
-    return [
+    columns = [
         c("hostname"),
         c("server_name"),
         c("script_name"),
@@ -36,6 +40,9 @@ def request_columns() -> list[F.Column]:
         default_req_count(c("request_count")).alias("req_count"),
         second_bucket(c("received_at")).alias("timestamp"),
     ]
+    if not nested:
+        columns = [col for col, name in zip(columns, REQUEST_COLUMNS) if name not in ("tags", "timers")]
+    return columns
 
 
 def to_requests(messages: DataFrame, keep_feed: bool = False) -> DataFrame:
@@ -44,6 +51,16 @@ def to_requests(messages: DataFrame, keep_feed: bool = False) -> DataFrame:
     return messages.where(F.col("error").isNull()).select(*extra, *request_columns())
 
 
+def outcome(messages: DataFrame, nested: bool = True) -> DataFrame:
+    """Per packet: feed, arrival, payload and error, and the request columns.
+
+    The compact form of a decoded batch that ingest jobs cache: it holds the
+    finished request columns (null for rejected packets) instead of the
+    dictionary and id arrays.  ``messages`` is decoded with ``keep_payload``.
+    """
+    return messages.select("feed", "received_at", "payload", "error", *request_columns(nested))
+
+
 def request_tags(messages: DataFrame) -> DataFrame:
     """One row per request tag of each accepted message, 1-based position."""
     c = F.col

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reqscope.operators.bodies import body_id, make_bodies, render_lines, render_streams
 from reqscope.operators.logs import log_streams, stream_json
-from reqscope.operators.requests import to_requests
+from reqscope.operators.requests import outcome
 from reqscope.plans.ingest import spread
-from reqscope.schemas import PACKETS
+from reqscope.schemas import PACKETS, REQUEST_COLUMNS
 from reqscope.sinks.delivery import deliver, insert_url, recorded_requests
 from reqscope.sources import store
 from reqscope.sources.jsonl import jsonl_lines
@@ -50,12 +50,13 @@ def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, ba
                limit: int = DEFAULT_STREAMS_PER_BODY) -> dict:
     """Decode one feed's packets, quarantine rejects, push log streams of the rest."""
     own = packets.select(*PACKETS.fieldNames()).where(F.col("feed") == feed)
-    messages = decode_packets(spread(own), keep_payload=True).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = outcome(decode_packets(spread(own), keep_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_batch(rejects(messages), quarantine_root, batch_key, time_col="received_at")
-        return deliver_log_streams(log_streams(to_requests(messages)), transport, url, batch_key, limit)
+        store.append_batch(rejects(decoded), quarantine_root, batch_key, time_col="received_at")
+        rows = decoded.where(F.col("error").isNull()).select(*REQUEST_COLUMNS)
+        return deliver_log_streams(log_streams(rows), transport, url, batch_key, limit)
     finally:
-        messages.unpersist()
+        decoded.unpersist()
 
 
 def recorded_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reqscope.operators.joins import broadcast_if_small
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, path_report, tag_report
-from reqscope.operators.requests import conform, to_requests
-from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUESTS, TAG_REPORT
+from reqscope.operators.requests import outcome
+from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUEST_COLUMNS, REQUESTS, TAG_REPORT
 from reqscope.sources import store
 from reqscope.sources.jsonl import load_lines
 from reqscope.sources.packets import decode_packets, rejects
@@ -73,15 +73,20 @@ def _feed(packets: DataFrame, feed: str) -> DataFrame:
 
 
 def ingest_php_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> None:
-    """Decode one batch of php packets and write raw rows, reports and rejects."""
+    """Decode one batch of php packets and write raw rows, reports and rejects.
+
+    The decoded batch is cached in its compact form (request columns and
+    rejects, no dictionary arrays) while the raw rows and the quarantine are
+    written; the reports then read the stored rows back.
+    """
     spark = packets.sparkSession
     messages = decode_packets(spread(_feed(packets, target.feed)), keep_payload=True)
-    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = outcome(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_batch(conform(to_requests(messages)), target.raw, batch_key)
-        store.append_batch(rejects(messages), target.quarantine, batch_key, time_col="received_at")
+        store.append_batch(decoded.where(F.col("error").isNull()).select(*REQUEST_COLUMNS), target.raw, batch_key)
+        store.append_batch(rejects(decoded), target.quarantine, batch_key, time_col="received_at")
     finally:
-        messages.unpersist()
+        decoded.unpersist()
     written = store.read_batch(spark, target.raw, REQUESTS, batch_key)
     store.append_batch(minute_report(written), target.minute, batch_key, sort_cols=DIMS)
     store.append_batch(tag_report(written), target.tags, batch_key, sort_cols=DIMS + PROMOTED_TAGS)
@@ -90,15 +95,16 @@ def ingest_php_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> N
 def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> None:
     """Decode one batch of nginx packets and write path report rows and rejects.
 
-    Raw rows are never stored: the decoded batch feeds the report directly.
+    Raw rows are never stored: the decoded batch (scalar measures only) feeds
+    the report directly.
     """
     messages = decode_packets(spread(_feed(packets, target.feed)), keep_payload=True)
-    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = outcome(messages, nested=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_batch(path_report(to_requests(messages)), target.minute, batch_key, sort_cols=DIMS)
-        store.append_batch(rejects(messages), target.quarantine, batch_key, time_col="received_at")
+        store.append_batch(path_report(decoded.where(F.col("error").isNull())), target.minute, batch_key, sort_cols=DIMS)
+        store.append_batch(rejects(decoded), target.quarantine, batch_key, time_col="received_at")
     finally:
-        messages.unpersist()
+        decoded.unpersist()
 
 
 def stored_requests(spark: SparkSession, target: FeedStore, start: str | None = None, end: str | None = None) -> DataFrame:
