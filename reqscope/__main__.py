@@ -20,6 +20,7 @@ def available() -> dict:
 
 
 def main() -> None:
+    """Parse the command line and run one query."""
     runnable = available()
     parser = argparse.ArgumentParser(prog="python -m reqscope", description=__doc__)
     parser.add_argument("query", choices=sorted(runnable))

@@ -27,14 +27,17 @@ def floor_to(ts: Column | str, unit_micros: int) -> Column:
 
 
 def second_bucket(ts: Column | str) -> Column:
+    """Truncate to the whole second."""
     return floor_to(ts, SECOND)
 
 
 def minute_bucket(ts: Column | str) -> Column:
+    """Floor to the minute."""
     return floor_to(ts, MINUTE)
 
 
 def hour_bucket(ts: Column | str) -> Column:
+    """Floor to the hour."""
     return floor_to(ts, HOUR)
 
 

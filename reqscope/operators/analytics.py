@@ -73,6 +73,7 @@ def status_class(status: Column) -> Column:
 
 
 def status_mix_hourly(requests: DataFrame) -> DataFrame:
+    """Hourly request counts per server by status class."""
     r = requests.select(
         "server_name", hour_bucket("timestamp").alias("hour"), status_class(F.col("status")).alias("status_class"), "req_count"
     )
@@ -89,6 +90,7 @@ def slowest_scripts_daily_topk(requests: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_scripts_per_host(requests: DataFrame) -> DataFrame:
+    """Daily number of distinct scripts (exact) and rows per host."""
     r = requests.withColumn("day", day_bucket("timestamp"))
     return r.groupBy("hostname", "day").agg(
         F.countDistinct("script_name").alias("scripts"), F.count("*").alias("rows")
@@ -118,6 +120,7 @@ def timer_contributions(requests: DataFrame, bucket: Column, name: str) -> DataF
 
 
 def timer_breakdown_hourly(requests: DataFrame) -> DataFrame:
+    """Hourly timer contributions, hits and time by timer tag name and value."""
     c = timer_contributions(requests, hour_bucket("timestamp"), "hour")
     return c.groupBy("hour", "tag_name", "tag_value").agg(
         F.count("*").alias("timers"),
@@ -127,6 +130,7 @@ def timer_breakdown_hourly(requests: DataFrame) -> DataFrame:
 
 
 def timer_tag_pairs_topk(requests: DataFrame, k: int = 20) -> DataFrame:
+    """Per day, the k timer tag pairs with the most hits."""
     c = timer_contributions(requests, day_bucket("timestamp"), "day")
     daily = c.groupBy("day", "tag_name", "tag_value").agg(
         F.sum("hit_count").cast("bigint").alias("hits"), F.sum(_double("value")).alias("value_sum")
@@ -166,6 +170,7 @@ def memory_heaviest_requests(requests: DataFrame, k: int = 100) -> DataFrame:
 
 
 def size_by_country(requests: DataFrame) -> DataFrame:
+    """Daily requests and response bytes by the country tag ('' when absent)."""
     r = requests.select(
         tag_lookup(F.col("tags"), "country").alias("country"), day_bucket("timestamp").alias("day"), "req_count", "doc_size"
     )
@@ -286,6 +291,7 @@ def host_activity_sessions(requests: DataFrame, gap_seconds: int = 300) -> DataF
 
 
 def hourly_requests(requests: DataFrame, key: str = "server_name") -> DataFrame:
+    """Requests per ``key`` and hour."""
     r = requests.select(key, hour_bucket("timestamp").alias("hour"), "req_count")
     return r.groupBy(key, "hour").agg(F.sum("req_count").cast("bigint").alias("req_count"))
 
@@ -317,6 +323,7 @@ def apdex_by_script(requests: DataFrame, target_seconds: float = 0.5) -> DataFra
 
 
 def minute_requests(requests: DataFrame, key: str = "server_name") -> DataFrame:
+    """Requests per ``key`` and minute."""
     r = requests.select(key, minute_bucket("timestamp").alias("minute"), "req_count")
     return r.groupBy(key, "minute").agg(F.sum("req_count").cast("bigint").alias("req_count"))
 
@@ -370,11 +377,13 @@ def histogram_bucket(req_time: Column) -> Column:
 
 
 def req_time_histogram(requests: DataFrame) -> DataFrame:
+    """Per-script row counts per request-time bucket (not cumulative)."""
     r = requests.select("script_name", histogram_bucket(F.col("req_time")).alias("le"))
     return r.groupBy("script_name", "le").agg(F.count("*").alias("rows"))
 
 
 def https_share_daily(requests: DataFrame) -> DataFrame:
+    """Daily requests, https requests and their share per server."""
     r = requests.withColumn("day", day_bucket("timestamp"))
     agg = r.groupBy("server_name", "day").agg(
         F.sum("req_count").cast("bigint").alias("req_count"),

@@ -26,10 +26,12 @@ def line_column() -> F.Column:
 
 
 def label_sets(requests: DataFrame) -> DataFrame:
+    """Timestamp and label string of each request row."""
     return requests.select("timestamp", labels_column().alias("labels"))
 
 
 def log_lines(requests: DataFrame) -> DataFrame:
+    """Timestamp and log-entry JSON line of each request row."""
     return requests.select("timestamp", line_column().alias("line"))
 
 

@@ -97,6 +97,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict
 
 
 def latency_percentiles_exact(requests: DataFrame) -> DataFrame:
+    """Exact hourly p50, p95 and p99 request time per script."""
     r = requests.select("script_name", hour_bucket("timestamp").alias("hour"), "req_time")
     return exact_percentiles(r, ["script_name", "hour"], "req_time")
 

@@ -108,6 +108,7 @@ def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) ->
 
 
 def stored_requests(spark: SparkSession, target: FeedStore, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The stored raw rows of a feed, optionally within [start, end)."""
     return store.read_table(spark, target.raw, REQUESTS, start, end)
 
 
@@ -122,6 +123,7 @@ def stored_tag_report(spark: SparkSession, target: FeedStore) -> DataFrame:
 
 
 def stored_quarantine(spark: SparkSession, target: FeedStore) -> DataFrame:
+    """The stored quarantine of a feed."""
     return store.read_table(spark, target.quarantine, REJECTS, time_col="received_at")
 
 

@@ -26,6 +26,7 @@ def read_packets(spark: SparkSession, path: str, streaming: bool = False, max_fi
 
 
 def decode_schema(fields: list[str] | None = None, keep_payload: bool = False) -> T.StructType:
+    """Schema of the decoded messages for the chosen fields."""
     chosen = {n for n, _, _ in wire.output_fields(fields)}
     extra = [PACKETS["payload"]] if keep_payload else []
     return T.StructType(

@@ -207,6 +207,7 @@ def batch_keys(spark: SparkSession, root: str, month: int) -> list[str]:
 
 
 def new_generation_name() -> str:
+    """A sortable, unique generation name: UTC time then a random suffix."""
     return "g" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 

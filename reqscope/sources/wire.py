@@ -88,6 +88,7 @@ def output_fields(fields: list[str] | None = None) -> list[tuple[str, str, bool]
 
 
 def arrow_schema(fields: list[tuple[str, str, bool]], keep_payload: bool = False) -> pa.Schema:
+    """Arrow schema of a decoded batch."""
     cols = [pa.field("feed", pa.string()), pa.field("received_at", pa.timestamp("us", tz="UTC"))]
     if keep_payload:
         cols.append(pa.field("payload", pa.binary()))

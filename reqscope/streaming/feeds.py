@@ -27,6 +27,7 @@ DEFAULT_TRIGGER_SECONDS = 60
 
 
 def batch_key(name: str, batch_id: int) -> str:
+    """The stored batch key of a stream's micro-batch."""
     return f"{name}-{batch_id:012d}"
 
 
