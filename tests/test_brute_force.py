@@ -149,3 +149,90 @@ def test_quarantine_summary(spark, folder, packets):
     got = {(r["feed"], r["reason"], int(_utc(r["day"]).timestamp())): [r["packets"], r["bytes"]]
            for r in q.quarantine_summary(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_request_tags_and_timers(spark, folder, packets):
+    accepted = [p for p in packets if p["reason"] is None]
+    want_tags = collections.Counter(
+        (p["feed"], i + 1, n, v) for p in accepted for i, (n, v) in enumerate(p["tags"])
+    )
+    got_tags = collections.Counter((r["feed"], r["position"], r["name"], r["value"]) for r in q.request_tags(spark, folder).collect())
+    assert got_tags == want_tags
+    want_timers = collections.Counter(
+        (p["feed"], i + 1, t[0], tuple(t[2]), tuple(t[3])) for p in accepted for i, t in enumerate(p["timers"])
+    )
+    got_timers = collections.Counter(
+        (r["feed"], r["position"], r["hit_count"], tuple(r["tag_name"]), tuple(r["tag_value"]))
+        for r in q.request_timers(spark, folder).collect()
+    )
+    assert got_timers == want_timers
+
+
+def _f32(x):
+    import numpy as np
+
+    return None if x is None else float(np.float32(x))
+
+
+def test_log_lines(spark, folder):
+    import json
+
+    want = collections.Counter()
+    for r in _rows(folder):
+        line = {"doc_size": int(r["doc_size"]), "mem_peak_usage": r["mem_peak_usage"], "req_time": _f32(r["req_time"]),
+                "ru_utime": _f32(r["ru_utime"]), "ru_stime": _f32(r["ru_stime"]),
+                "memory_footprint": r["memory_footprint"], "req_count": r["req_count"]}
+        if r["timers"]:
+            line["timers"] = json.dumps({"value": [_f32(t["value"]) for t in r["timers"]],
+                                         "hit_count": [t["hit_count"] for t in r["timers"]],
+                                         "tag_name": [t["tag_name"] for t in r["timers"]],
+                                         "tag_value": [t["tag_value"] for t in r["timers"]]}, sort_keys=True)
+        want[json.dumps(line, sort_keys=True)] += 1
+    got = collections.Counter()
+    for r in q.log_lines(spark, folder).collect():
+        line = json.loads(r["line"])
+        for k in ("req_time", "ru_utime", "ru_stime"):
+            line[k] = _f32(line[k])
+        if "timers" in line:
+            t = json.loads(line["timers"])
+            t["value"] = [_f32(v) for v in t["value"]]
+            line["timers"] = json.dumps(t, sort_keys=True)
+        got[json.dumps(line, sort_keys=True)] += 1
+    assert got == want
+
+
+def test_lines_minute_report(spark, folder):
+    import json
+
+    keys = ["hostname", "server_name", "script_name", "doc_size", "mem_peak_usage", "req_time", "ru_utime", "ru_stime",
+            "status", "memory_footprint", "schema", "tags.name", "tags.value", "timers.value", "timers.hit_count",
+            "timers.tag_name", "timers.tag_value", "req_count", "timestamp"]
+    want = collections.defaultdict(lambda: [0, 0.0])
+    for line in pq.read_table(f"{folder}/request_lines.parquet").column("line").to_pylist():
+        if not line.strip():
+            continue
+        try:
+            o = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(o, dict) or any(k not in o for k in keys) or len(o["tags.name"] or []) != len(o["tags.value"] or []):
+            continue
+        minute = o["timestamp"][:16]
+        k = (o["hostname"], o["server_name"], o["script_name"], o["status"], o["schema"], minute)
+        want[k][0] += o["req_count"]
+        want[k][1] += _f32(o["req_time"])
+    got = {(r["hostname"], r["server_name"], r["script_name"], r["status"], r["schema"], r["timestamp"].strftime("%Y-%m-%d %H:%M")):
+           [r["req_count"], r["req_time_sum"]] for r in q.lines_minute_report(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (n, t) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - t) <= 1e-9 * max(1.0, t)
+
+
+def test_registered_deliveries_deliver_everything(spark, folder):
+    lines = collections.Counter(r["line"] for r in q.bulk_insert_delivery(spark, folder).collect())
+    assert lines == collections.Counter(r["line"] for r in q.jsonl_bulk_export(spark, folder).collect())
+    entries = collections.Counter((r["labels"], r["ts"], r["line"]) for r in q.log_push_delivery(spark, folder).collect())
+    streams = collections.Counter(
+        (r["labels"], r["entries"][0]["ts"], r["entries"][0]["line"]) for r in q.log_streams(spark, folder).collect()
+    )
+    assert entries == streams
