@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
@@ -44,21 +45,36 @@ class DeliveryError(RuntimeError):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """POST bodies to an HTTP endpoint; any non-2xx reply or network error raises."""
+    """POST bodies to an HTTP endpoint.
+
+    A network error or a non-2xx reply is retried up to ``attempts`` times
+    with doubling pauses; after that the post raises, failing the task.
+    """
 
     timeout_seconds: float = 30.0
+    attempts: int = 3
+    backoff_seconds: float = 1.0
+
+    def _once(self, url: str, content_type: str, body: bytes) -> int:
+        request = urllib.request.Request(url, data=body, method="POST", headers={"Content-Type": content_type})
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
+            return reply.status
 
     def post(self, url: str, content_type: str, key: str, body: str) -> None:
-        request = urllib.request.Request(
-            url, data=body.encode("utf-8"), method="POST", headers={"Content-Type": content_type}
-        )
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as reply:
-                status = reply.status
-        except Exception as exc:
-            raise DeliveryError(f"post of body {key} to {url} failed: {exc}") from exc
-        if not 200 <= status < 300:
-            raise DeliveryError(f"post of body {key} to {url} answered {status}")
+        data = body.encode("utf-8")
+        problem = ""
+        for attempt in range(max(1, self.attempts)):
+            if attempt:
+                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            try:
+                status = self._once(url, content_type, data)
+            except Exception as exc:
+                problem = f"failed: {exc}"
+                continue
+            if 200 <= status < 300:
+                return
+            problem = f"answered {status}"
+        raise DeliveryError(f"post of body {key} to {url} {problem}")
 
 
 @dataclass(frozen=True)

@@ -79,3 +79,35 @@ def test_log_export_delivers_every_accepted_packet(spark, data_root):
     delivered = spark_rows(q.log_export(spark, folder))
     php = q.requests_from_packets(spark, folder).where(F.col("feed") == "php")
     assert_same(delivered, spark_rows(log_entries(php)))
+
+
+def test_http_transport_retries_then_fails(monkeypatch):
+    import urllib.request
+
+    from reqscope.sinks.delivery import DeliveryError, HttpTransport
+
+    calls = []
+
+    class Reply:
+        def __init__(self, status):
+            self.status = status
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def flaky(request, timeout):
+        calls.append(request.full_url)
+        if len(calls) == 1:
+            raise OSError("connection reset")
+        return Reply(200 if len(calls) == 2 else 503)
+
+    monkeypatch.setattr(urllib.request, "urlopen", flaky)
+    transport = HttpTransport(attempts=3, backoff_seconds=0)
+    transport.post("http://logs.test/push", "application/json", "k1", "{}")
+    assert len(calls) == 2
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: Reply(500))
+    with pytest.raises(DeliveryError, match="answered 500"):
+        transport.post("http://logs.test/push", "application/json", "k2", "{}")
