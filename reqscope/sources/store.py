@@ -115,7 +115,9 @@ def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "time
     within each file, so Parquet min/max statistics skip files on time.
     """
     _timestamp_stats(df.sparkSession)
-    order = ["month", time_col] + [c for c in (sort_cols or []) if c != time_col]
+    # Partition columns lead, so the writer's required ordering is already met
+    # and each file stays ordered by time.
+    order = ["month", "batch", time_col] + [c for c in (sort_cols or []) if c != time_col]
     out = df.withColumn("month", month_key(time_col)).withColumn("batch", F.lit(batch_key))
     (
         out.sortWithinPartitions(*order)
