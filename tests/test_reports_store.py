@@ -91,3 +91,20 @@ def test_bounded_range_lists_only_its_months(spark, scratch):
     assert store.months_between(202311, 202402) == [202311, 202312, 202401, 202402]
     empty = maintenance.scan_requests_range(spark, root, "2023-01-01 00:00:00", "2023-02-01 00:00:00")
     assert empty.count() == 0
+
+
+def test_stored_files_are_ordered_by_time(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = requests_df(spark, [request(f"2024-01-{d:02d} {h:02d}:00:00") for d in (31, 30, 29) for h in (23, 5, 12)] +
+                       [request("2024-02-01 03:00:00"), request("2024-02-01 01:00:00")]).repartition(2)
+    root = f"{scratch}/raw"
+    store.append_batch(rows, root, "b0")
+    maintenance.compact_raw_month(spark, root, 202401, files=2)
+    files = glob.glob(f"{root}/month=*/batch=*/*.parquet") + glob.glob(f"{root}/_generations/month=*/gen=*/*.parquet")
+    assert files
+    for f in files:
+        ts = pq.read_table(f, columns=["timestamp"]).column(0).to_pylist()
+        assert ts == sorted(ts), f
