@@ -152,3 +152,15 @@ def test_routed_stream_feeds_both_stores(spark, tables, scratch):
     assert_same(spark_rows(php), spark_rows(_expected_rows(spark, tables, "php")))
     merged = ingest.stored_minute_report(spark, ingest.FeedStore(root, "nginx"))
     assert_same(spark_rows(merged), spark_rows(path_report(_expected_rows(spark, tables, "nginx"))))
+
+
+def test_processing_time_trigger(spark, tables, scratch):
+    landing, root, cp = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/cp"
+    _land(spark, tables, landing, 2, [0, 1])
+    query = feeds.nginx_feed_stream(spark, landing, root, cp, trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    merged = ingest.stored_minute_report(spark, ingest.FeedStore(root, "nginx"))
+    assert_same(spark_rows(merged), spark_rows(path_report(_expected_rows(spark, tables, "nginx"))))
