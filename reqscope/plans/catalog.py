@@ -13,6 +13,7 @@ import os
 from pyspark.sql import SparkSession
 
 from reqscope.plans.ingest import FeedStore, stored_minute_report, stored_quarantine, stored_requests, stored_tag_report
+from reqscope.sinks.delivery import local_path
 
 
 def declare_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
@@ -24,9 +25,9 @@ def declare_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str
     The nginx feed has no raw table by design.
     """
     php, nginx = FeedStore(root, "php"), FeedStore(root, "nginx")
-    if "://" not in root:
+    if "://" not in root or root.startswith("file:"):
         for folder in (php.raw, php.minute, php.tags, php.quarantine, nginx.minute, nginx.quarantine):
-            os.makedirs(folder, exist_ok=True)
+            os.makedirs(local_path(folder), exist_ok=True)
     views = {
         "requests": stored_requests(spark, php),
         "report_by_minute": stored_minute_report(spark, php),

@@ -39,6 +39,17 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+def local_path(path: str) -> str:
+    """A plain file-system path for ``path``, which may be a ``file:`` URI."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"the recording transport needs a folder mounted on every executor, not {path}")
+    return path
+
+
 class DeliveryError(RuntimeError):
     """A body could not be delivered."""
 
@@ -84,12 +95,13 @@ class RecordingTransport:
     folder: str
 
     def post(self, url: str, content_type: str, key: str, body: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
+        folder = local_path(self.folder)
+        os.makedirs(folder, exist_ok=True)
         record = json.dumps({"key": key, "url": url, "content_type": content_type, "body": body})
-        fd, tmp = tempfile.mkstemp(dir=self.folder, prefix=".tmp-")
+        fd, tmp = tempfile.mkstemp(dir=folder, prefix=".tmp-")
         with os.fdopen(fd, "w", encoding="utf-8") as out:
             out.write(record)
-        os.replace(tmp, os.path.join(self.folder, f"{key}.json"))
+        os.replace(tmp, os.path.join(folder, f"{key}.json"))
 
 
 def insert_url(sink_url: str, table: str) -> str:
@@ -121,6 +133,7 @@ def deliver(bodies: DataFrame, transport, url: str, content_type: str) -> dict:
 
 def recorded_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests a ``RecordingTransport`` recorded, one row per body."""
-    if not os.path.isdir(folder) or not any(n.endswith(".json") for n in os.listdir(folder)):
+    plain = local_path(folder)
+    if not os.path.isdir(plain) or not any(n.endswith(".json") for n in os.listdir(plain)):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).option("multiLine", "true").json(f"{folder}/*.json")

@@ -111,3 +111,14 @@ def test_http_transport_retries_then_fails(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: Reply(500))
     with pytest.raises(DeliveryError, match="answered 500"):
         transport.post("http://logs.test/push", "application/json", "k2", "{}")
+
+
+def test_recording_transport_accepts_file_uris(spark, scratch):
+    from reqscope.sinks.delivery import local_path
+
+    sink = RecordingTransport(f"file://{scratch}/sink")
+    sink.post("http://logs.test/push", "application/json", "k", '{"streams":[]}')
+    assert os.listdir(f"{scratch}/sink") == ["k.json"]
+    assert local_path("file:/tmp/x") == "/tmp/x"
+    with pytest.raises(ValueError):
+        local_path("hdfs://cluster/x")
