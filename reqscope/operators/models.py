@@ -69,7 +69,9 @@ def script_profiles(requests: DataFrame) -> DataFrame:
 def script_profile_clustering(requests: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Families of endpoints: k-means over standardized script profiles.
 
-    Columns: script_name, cluster, rows and the profile features.
+    Columns: script_name, cluster, rows and the profile features.  With
+    fewer than two scripts every script is in cluster 0; k never exceeds the
+    number of scripts.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -77,6 +79,10 @@ def script_profile_clustering(requests: DataFrame, k: int = 6, seed: int = 7) ->
 
     ensure_checkpoint_dir(requests.sparkSession)
     profiles = script_profiles(requests).na.fill(0.0, PROFILE_FEATURES).checkpoint()
+    scripts = profiles.count()
+    if scripts < 2:
+        return profiles.select("script_name", F.lit(0).alias("cluster"), "rows", *PROFILE_FEATURES)
+    k = min(k, scripts)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
