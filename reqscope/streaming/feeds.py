@@ -24,6 +24,9 @@ from reqscope.schemas import DIMS, MINUTE_REPORT_COLUMNS
 from reqscope.sources.packets import decode_packets, read_packets
 
 DEFAULT_TRIGGER_SECONDS = 60
+# Landed files taken per micro-batch: a restart after downtime catches up in
+# bounded steps instead of one batch holding every file landed meanwhile.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 def batch_key(name: str, batch_id: int) -> str:
@@ -98,7 +101,7 @@ def log_export_writer(transport, url: str, quarantine_root: str, feed: str = "ph
 
 def php_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Start the php ingest stream over ``landing`` into the store at ``root``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, php_feed_writer(root), checkpoint, trigger_seconds, available_now, None)
@@ -106,7 +109,7 @@ def php_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: st
 
 def nginx_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Start the nginx path-report stream over ``landing`` into the store at ``root``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return _start(stream, nginx_feed_writer(root), checkpoint, trigger_seconds, available_now, None)
@@ -114,7 +117,7 @@ def nginx_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint:
 
 def routed_feed_stream(spark: SparkSession, landing: str, feeds: DataFrame, root: str, checkpoint: str,
                        trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Start one stream that routes landed packets to every configured feed.
 
     Each micro-batch is read once and cached while the feed jobs run: raw
@@ -128,7 +131,7 @@ def routed_feed_stream(spark: SparkSession, landing: str, feeds: DataFrame, root
 
 def log_export_stream(spark: SparkSession, landing: str, transport, url: str, quarantine_root: str, checkpoint: str,
                       trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                      max_files_per_trigger: int | None = None, feed: str = "php") -> StreamingQuery:
+                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER, feed: str = "php") -> StreamingQuery:
     """Start the log export stream over ``landing``, posting through ``transport``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
     handler = log_export_writer(transport, url, quarantine_root, feed)
@@ -138,7 +141,7 @@ def log_export_stream(spark: SparkSession, landing: str, transport, url: str, qu
 def watermarked_minute_report(spark: SparkSession, landing: str, output: str, checkpoint: str,
                               lateness: str = "10 minutes", feed: str = "php",
                               trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """A minute report that emits each minute once, after a lateness watermark.
 
     Unlike the partial-row reports, this keeps per-minute state in the state
