@@ -21,7 +21,9 @@ def merge_labels(dims: list[Column], tags: Column) -> Column:
         F.coalesce(tags, F.array().cast("array<struct<name:string,value:string>>")),
     )
     names = F.array_distinct(pairs.getField("name"))
-    return F.transform(names, lambda n: F.element_at(F.filter(pairs, lambda p: p.getField("name") == n), -1))
+    merged = F.transform(names, lambda n: F.element_at(F.filter(pairs, lambda p: p.getField("name") == n), -1))
+    # Most rows repeat no name; only the others need the overlay.
+    return F.when(F.size(names) == F.size(pairs), pairs).otherwise(merged)
 
 
 def escape_label_value(value: Column) -> Column:
