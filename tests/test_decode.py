@@ -53,6 +53,8 @@ BAD = [
     ({"timer_tag_count": [2]}, "short array"),
     ({"timer_tag_count": [2, 0, 5]}, "short array"),
     ({"timer_tag_value": [6, 8, 99]}, "bad id"),
+    ({"tag_name": [0, 3, 10], "tag_value": [1]}, "bad id"),
+    ({"timer_tag_count": [2, 0, 5], "timer_tag_name": [5, 7, 50]}, "bad id"),
 ]
 
 
