@@ -6,14 +6,11 @@ import re
 import zlib
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.session import run_folder
 
-__all__ = ["StorageLevel", "components", "read_table", "shingle_hashes", "stage", "text_batches", "word_list", "WordHashes"]
-
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
@@ -70,35 +67,33 @@ def shingle_hashes(words: list[str], k: int, hashes: WordHashes) -> np.ndarray:
     return mix(out + np.uint64(k))
 
 
-def components(edges: DataFrame, name: str, max_rounds: int = 60) -> DataFrame:
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame, name: str, max_rounds: int = 50) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) long pairs.
 
-    Each round points every node at the smallest node seen among its
-    neighbours (alternating large-star and small-star steps), until nothing
-    changes.  Hubs are aggregated with ``min``, so no neighbour list is ever
-    gathered.  Returns (node, component) with the smallest node as component;
-    nodes without edges do not appear.
+    Every round moves a node's larger neighbours to its smallest one (a large
+    star), and then all its smaller neighbours as well (a small star), until
+    no edge changes.  Minima are aggregated before the shuffle, so no list of
+    neighbours is ever gathered.  Returns (node, component) with the smallest
+    node as component; nodes without edges do not appear.
     """
-    spark = edges.sparkSession
-    edges = stage(
-        edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
-        name,
-    )
+    edges = stage(edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), name)
+    last = _checksum(edges)
     for _ in range(max_rounds):
         both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        # Larger neighbours of every node move to the node's smallest neighbour.
-        large = both.where("dst > src").join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        # Then every node keeps one edge to its smallest neighbour, and the others move there.
-        large = stage(large.where("src != dst").distinct(), name)
+        large = both.where("dst > src").join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
         least = large.groupBy("src").agg(F.min("dst").alias("low"))
-        small = large.join(least, "src").select(
-            F.explode(F.array(F.struct("src", F.col("low").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")))).alias("e")
-        )
-        after = stage(small.select("e.src", "e.dst").where("src != dst").distinct(), name)
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+        moved = large.join(least, "src")
+        small = moved.select("src", F.col("low").alias("dst")).union(moved.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        edges = stage(small.distinct(), name)
+        now = _checksum(edges)
+        if now == last:
             break
-        edges = after
+        last = now
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     roots = edges.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import packing
+from reqscope.llm import near_copies, packing
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -24,3 +24,8 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack(tokens, size=4096).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near-copies each document belongs to, and the one document of it to keep."""
+    return near_copies.near_copies(read_table(spark, tables, "documents"), least=0.8)
