@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import near_copies, packing
+from reqscope.llm import near_copies, packing, passages, toxicity
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -29,3 +29,13 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-copies each document belongs to, and the one document of it to keep."""
     return near_copies.near_copies(read_table(spark, tables, "documents"), least=0.8)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage of over 50 words that an earlier document already has, with that document."""
+    return passages.repeated_passages(read_table(spark, tables, "documents"))
+
+
+def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected toxicity grade of every document, learned from the labelled ones."""
+    return toxicity.rate_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
