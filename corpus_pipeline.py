@@ -1,3 +1,63 @@
-"""Document pipeline for language-model training data."""
+"""Turn a table of documents into packed training sequences.
 
-STAGES = []
+Each stage takes the session, the documents its predecessor kept and the
+folder of tables, and returns a DataFrame.  ``run`` writes every stage's
+result as Parquet below the cluster's shared folder and reads it back for the
+next one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reqscope.llm import language, near_copies, packing, passages, toxicity
+from reqscope.llm.common import read_table, stage
+
+LEAST_SURE = 0.5  # mean probability below which a text has no clear language
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose predicted severity is that of clean text."""
+    return toxicity.rate_toxicity(docs, read_table(spark, sf_dir, "labels")).where("not toxic").select(*docs.columns)
+
+
+def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with letters in a language that the network is sure of."""
+    labelled = language.label_languages(docs, language.learn_languages(docs))
+    return labelled.where(f"lang_pred != 'und' and score >= {LEAST_SURE}").select(*docs.columns)
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest doc_id of each class of near-copies."""
+    copies = near_copies.near_copies(docs.select("doc_id", "text"), least=0.8).where("not kept")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one has."""
+    return passages.without_passages(docs, passages.repeated_passages(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pieces of full training sequences, with their token ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(stage(packing.tokenize(docs, path, end_id=2), "tokens"), size=4096)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("language", keep_clear_language),
+    ("near copies", keep_one_copy),
+    ("repeated passages", cut_repeated_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table below ``sf_dir``."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, function in STAGES:
+        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

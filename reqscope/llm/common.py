@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from reqscope.session import run_folder
 
@@ -26,6 +30,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list], list[list]]], rows: int = 400) -> DataFrame:
+    """``docs`` with columns computed from ``text``, in one pass without a shuffle.
+
+    ``start`` is called once per task and returns a function from a list of up
+    to ``rows`` texts to one list of values for each new field.  A column of
+    ``docs`` with the name of a new one is replaced.
+    """
+    added = StructType.fromDDL(fields)
+    clashing = {name.lower() for name in added.names}
+    docs = docs.select(*(f"`{c}`" for c in docs.columns if c.lower() not in clashing))
+    types = [to_arrow_type(f.dataType) for f in added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                values = compute(part.column("text").to_pylist())
+                columns = [pa.array(v, t) for v, t in zip(values, types)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added.names])
+
+    return docs.mapInArrow(run, StructType(docs.schema.fields + added.fields))
+
+
 _WORD = re.compile(r"[^\W_]+")
 
 

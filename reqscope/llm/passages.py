@@ -118,7 +118,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     data = F.encode("text", "UTF-8")
     starts = F.concat(F.array(F.lit(0)), F.col("_spans.stop"))
     stops = F.concat(F.col("_spans.start"), F.array(F.octet_length("text")))
-    kept = F.zip_with(starts, stops, lambda i, j: F.decode(F.substring(data, i + 1, j - i), F.lit("UTF-8")))
+    kept = F.zip_with(starts, stops, lambda i, j: F.decode(F.substring(data, i + 1, j - i), "UTF-8"))
     return (
         docs.join(spans, "doc_id", "left")
         .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))

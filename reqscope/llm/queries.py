@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import near_copies, packing, passages, toxicity
+from reqscope.llm import language, near_copies, packing, passages, toxicity
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -38,4 +38,14 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
     """Expected toxicity grade of every document, learned from the labelled ones."""
-    return toxicity.rate_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return toxicity.rate_toxicity(docs, read_table(spark, tables, "labels")).drop("text")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them by a hash of doc_id."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.learn_languages(docs.where(~held_out))
+    labelled = language.label_languages(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqscope.llm.common import word_list
+from reqscope.llm.common import annotate, word_list
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -131,26 +131,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``docs`` with severity (the expected grade), grade (the likeliest at least reached) and toxic.
+    """``docs`` with severity (the expected grade), grade (the highest likelier reached than not) and toxic.
 
     A text is toxic if grade 1 or more is likelier than not.  Null and empty
-    texts have no features and are not toxic.
+    texts have severity 0.0 and are not toxic.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         model = shared.value
-        features = Features(model.weights)
-        for batch in batches:
-            texts = batch.column(1)
-            chances = [model.at_least(features.of(t.as_py())) if t.is_valid else np.zeros(len(model.thresholds)) for t in texts]
-            columns = [pa.array([float(c.sum()) for c in chances], pa.float64()), pa.array([int((c >= 0.5).sum()) for c in chances], pa.int32())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "severity", "grade"])
+        features, none = Features(model.weights), np.zeros(len(model.thresholds))
+
+        def score(texts: list[str | None]) -> list[list]:
+            chances = [model.at_least(features.of(t)) if t else none for t in texts]
+            grades = [int((c >= 0.5).sum()) for c in chances]
+            return [[float(c.sum()) for c in chances], grades, [g > 0 for g in grades]]
+
+        return score
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, severity double, grade int")
-    return scored.withColumn("toxic", F.col("grade") > 0)
+    return annotate(docs, "severity double, grade int, toxic boolean", start)
 
 
 def rate_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> DataFrame:
-    """(doc_id, severity, grade, toxic) of every document, learned from up to ``sample_rows`` labels of each kind."""
+    """``docs`` with severity, grade and toxic, learned from up to ``sample_rows`` toxic and as many clean labels.
+
+    ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are
+    not used.
+    """
     return score_severity(docs, fit_severity(*labelled_sample(docs, labels, sample_rows)))
