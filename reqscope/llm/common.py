@@ -30,8 +30,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list], list[list]]], rows: int = 400) -> DataFrame:
-    """``docs`` with columns computed from ``text``, in one pass without a shuffle.
+def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list], list[list]]], rows: int = 400, source: str = "text") -> DataFrame:
+    """``docs`` with columns computed from the column ``source``, in one pass without a shuffle.
 
     ``start`` is called once per task and returns a function from a list of up
     to ``rows`` texts to one list of values for each new field.  A column of
@@ -47,7 +47,7 @@ def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list],
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                values = compute(part.column("text").to_pylist())
+                values = compute(part.column(source).to_pylist())
                 columns = [pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added.names])
 

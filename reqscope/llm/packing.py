@@ -11,6 +11,7 @@ the documents of equal length.
 from __future__ import annotations
 
 import heapq
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reqscope.llm.common import stage
-
 
 class Placement(NamedTuple):
     """Pieces number ``first`` to ``last`` (exclusive) of one length, by rank.
@@ -86,6 +85,7 @@ class WordEncoder:
     MARK = "\x01"
 
     def __init__(self, path: str, limit: int = 400_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -167,7 +167,7 @@ def pack(tokens: DataFrame, size: int = 4096) -> DataFrame:
     # A length that many documents share is ranked in as many slices as there are shuffle partitions.
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("slice", F.expr(f"pmod(xxhash64(doc_id, start), {slices})").cast("int"))
-    counts = stage(pieces.groupBy("piece_length", "slice").count(), "packing-lengths")
+    counts = pieces.groupBy("piece_length", "slice").count()
     before = Window.partitionBy("piece_length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     counts_before = counts.select("piece_length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     within = Window.partitionBy("piece_length", "slice").orderBy("doc_id", "start")

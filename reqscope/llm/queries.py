@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import language, near_copies, packing, passages, toxicity
+from reqscope.llm import language, main_text, near_copies, near_vectors, packing, passages, toxicity
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -49,3 +49,15 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out))
     labelled = language.label_languages(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page, without its menus, adverts and other boilerplate."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, main_text.learn_tag_weights(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_links(spark: SparkSession, tables: str) -> DataFrame:
+    """How many near-equal vectors each embedding has, and which one of each group to keep."""
+    return near_vectors.near_vectors(read_table(spark, tables, "embeddings"), least=0.98)
