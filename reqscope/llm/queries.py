@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import language, main_text, near_copies, near_vectors, packing, passages, toxicity
+from reqscope.llm import chat, fingerprints, language, main_text, near_copies, near_vectors, packing, passages, toxicity
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +61,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables: str) -> DataFrame:
     """How many near-equal vectors each embedding has, and which one of each group to keep."""
     return near_vectors.near_vectors(read_table(spark, tables, "embeddings"), least=0.98)
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of all documents, each compared with a half-replaced text and with the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, tables, "documents"))
+
+
+def chat_format(spark: SparkSession, tables: str) -> DataFrame:
+    """All conversations in chat format, with the cheapest repair of turns that break its rules."""
+    return chat.format_conversations(read_table(spark, tables, "conversations"))
