@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import chat, fingerprints, language, main_text, near_copies, near_vectors, packing, passages, toxicity
+from reqscope.llm import chat, fingerprints, language, main_text, near_copies, near_vectors, packing, passages, pieces, toxicity
 from reqscope.llm.common import read_table, stage
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,3 +72,10 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def chat_format(spark: SparkSession, tables: str) -> DataFrame:
     """All conversations in chat format, with the cheapest repair of turns that break its rules."""
     return chat.format_conversations(read_table(spark, tables, "conversations"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = pieces.encode_texts(read_table(spark, tables, "documents"), path)
+    return pieces.decode_texts(encoded, path).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "text")
