@@ -10,32 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Guard: starts with '/', has a second '/', and a '.' somewhere after it.
-NESTED_FILE_LIKE = "/%/%.%"
-# Pattern: first segment, then anything, then a dot and a non-empty extension
-# that runs to the end of the string.  (?s) lets '.' match line breaks too.
-NESTED_FILE_PATTERN = r"(?s)^/([^/]*)/.*\.([^.]+)$"
-FOLDED_FORM = "/$1/*"
 
 
-def is_nested_file(path: Column | str) -> Column:
-    """True when the path names a file below a first directory."""
+def _parts(path: Column | str) -> tuple[Column, Column, Column]:
+    """The path, the name between its first two slashes, and what follows the second."""
     p = F.col(path) if isinstance(path, str) else path
-    return p.like(NESTED_FILE_LIKE)
+    name = F.split_part(p, F.lit("/"), F.lit(2))
+    return p, name, F.substr(p, F.length(name) + 3)
+
+
+def is_nested_file(path: Column | str) -> Column:
+    """True when a dot follows the second slash of a path that starts with one."""
+    p, _, rest = _parts(path)
+    return p.startswith("/") & F.contains(rest, F.lit("."))
 
 
 def normalize_path(path: Column | str) -> Column:
-    """Fold ``/<dir>/<...>.<ext>`` to ``/<dir>/*``; leave other paths unchanged."""
-    p = F.col(path) if isinstance(path, str) else path
-    folded = F.regexp_replace(p, NESTED_FILE_PATTERN, FOLDED_FORM)
-    return F.when(is_nested_file(p), folded).otherwise(p)
+    """``/<name>/*`` for a file below the directory ``/<name>``; other paths, and those that end with a dot, as they are."""
+    p, name, _ = _parts(path)
+    return F.when(is_nested_file(p) & ~p.endswith("."), F.concat(F.lit("/"), name, F.lit("/*"))).otherwise(p)
 
 
 # Reference SQL (DuckDB): each distinct stored path with its folded form.
 PATH_FOLDING_SQL = """
 SELECT script_name,
-       CASE WHEN script_name LIKE '/%/%.%'
-            THEN regexp_replace(script_name, '(?s)^/([^/]*)/.*\\.([^.]+)$', '/\\1/*')
+       CASE WHEN starts_with(script_name, '/') AND NOT ends_with(script_name, '.')
+                 AND contains(substr(script_name, length(split_part(script_name, '/', 2)) + 3), '.')
+            THEN '/' || split_part(script_name, '/', 2) || '/*'
             ELSE script_name END AS folded
 FROM (SELECT DISTINCT script_name FROM request_rows)
 """

@@ -62,7 +62,7 @@ def error_rate_by_script(requests: DataFrame) -> DataFrame:
         F.sum("req_count").cast("bigint").alias("req_count"),
         F.sum(F.when(_is_server_error(F.col("status")), F.col("req_count")).otherwise(0)).cast("bigint").alias("error_count"),
     )
-    return agg.withColumn("error_share", F.col("error_count") / F.col("req_count"))
+    return agg.withColumn("error_share", F.try_divide("error_count", "req_count"))
 
 
 def status_class(status: Column) -> Column:
@@ -389,7 +389,7 @@ def https_share_daily(requests: DataFrame) -> DataFrame:
         F.sum("req_count").cast("bigint").alias("req_count"),
         F.sum(F.when(F.col("schema") == "https", F.col("req_count")).otherwise(0)).cast("bigint").alias("https_count"),
     )
-    return agg.withColumn("https_share", F.col("https_count") / F.col("req_count"))
+    return agg.withColumn("https_share", F.try_divide("https_count", "req_count"))
 
 
 def label_set_cardinality(requests: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ def value_bucket(v: Column) -> Column:
     neg = -(F.floor(F.log(-d) * _STEPS_PER_E).cast("bigint") + _OFFSET)
     return (
         F.when(F.isnan(d), F.lit(3 * _OFFSET))
+        .when(d == float("inf"), F.lit(2 * _OFFSET))
+        .when(d == float("-inf"), F.lit(-2 * _OFFSET))
         .when(d > 0, pos)
         .when(d < 0, neg)
         .otherwise(F.lit(0))

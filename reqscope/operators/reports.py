@@ -128,8 +128,9 @@ GROUP BY hostname, server_name, script_name, status, schema, make_timestamp((epo
 
 PATH_REPORT_SQL = f"""
 WITH folded AS (
-  SELECT * REPLACE (CASE WHEN script_name LIKE '/%/%.%'
-                         THEN regexp_replace(script_name, '(?s)^/([^/]*)/.*\\.([^.]+)$', '/\\1/*')
+  SELECT * REPLACE (CASE WHEN starts_with(script_name, '/') AND NOT ends_with(script_name, '.')
+                              AND contains(substr(script_name, length(split_part(script_name, '/', 2)) + 3), '.')
+                         THEN '/' || split_part(script_name, '/', 2) || '/*'
                          ELSE script_name END AS script_name)
   FROM request_rows)
 SELECT hostname, server_name, script_name, status, schema, {_MEASURES_SQL},

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reqscope.operators.bodies import body_id, make_bodies, render_lines, render_streams
 from reqscope.operators.logs import log_streams, stream_json
 from reqscope.operators.requests import outcome
-from reqscope.plans.ingest import spread
 from reqscope.schemas import PACKETS, REQUEST_COLUMNS
 from reqscope.sinks.delivery import deliver, insert_url, recorded_requests
 from reqscope.sources import store
@@ -47,10 +46,15 @@ def deliver_lines(requests: DataFrame, transport, sink_url: str, table: str, bat
 
 
 def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, batch_key: str, feed: str = "php",
-               limit: int = DEFAULT_STREAMS_PER_BODY) -> dict:
-    """Decode one feed's packets, quarantine rejects, push log streams of the rest."""
+               limit: int = DEFAULT_STREAMS_PER_BODY, parts: int = 16) -> dict:
+    """Decode one feed's packets, quarantine rejects, push log streams of the rest.
+
+    Packets are dealt to ``parts`` tasks and ordered by their content, so a
+    batch that runs again, on whatever cluster, cuts the same bodies.
+    """
     own = packets.select(*PACKETS.fieldNames()).where(F.col("feed") == feed)
-    decoded = outcome(decode_packets(spread(own), keep_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    own = own.repartition(parts, "received_at", "payload").sortWithinPartitions("received_at", "payload")
+    decoded = outcome(decode_packets(own, keep_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append_batch(rejects(decoded), quarantine_root, batch_key, time_col="received_at")
         rows = decoded.where(F.col("error").isNull()).select(*REQUEST_COLUMNS)

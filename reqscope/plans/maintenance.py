@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from reqscope.functions import day_bucket, minute_bucket, month_key
 from reqscope.operators.partials import compact_minute_partials, compact_tag_partials
-from reqscope.operators.reports import merge_minute_partials, minute_report, tag_report
+from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, tag_report
 from reqscope.plans.ingest import FeedStore
-from reqscope.schemas import MINUTE_REPORT, REQUESTS, TAG_REPORT
+from reqscope.schemas import DIMS, MINUTE_REPORT, REQUESTS, TAG_REPORT
 from reqscope.sources import store
 
 
@@ -33,10 +33,9 @@ def compact_raw_month(spark: SparkSession, raw_root: str, month: int, files: int
     splits Spark plans for the month (about one per 128 MB), so small batch
     files are merged into split-sized ones.
     """
-    rows = store.read_month(spark, raw_root, REQUESTS, month)
-    absorbed = store.batch_keys(spark, raw_root, month)
-    count = files or max(1, store.scan_partitions(rows))
-    store.write_generation(spark, raw_root, month, rows, absorbed, count)
+    snapshot = store.take_snapshot(spark, raw_root, [month])
+    rows = store.read_snapshot(spark, raw_root, REQUESTS, snapshot)
+    store.write_generations(spark, raw_root, rows, snapshot, files or max(1, store.scan_partitions(rows)))
     return store.read_month(spark, raw_root, REQUESTS, month)
 
 
@@ -45,20 +44,33 @@ def _months(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(month_key("timestamp")).distinct().collect())
 
 
-def compact_report(spark: SparkSession, partials: DataFrame, target_root: str, kind: str = "minute") -> DataFrame:
-    """Merge per-flush report rows into ``target_root`` as a new generation; read back.
+def compact_report(spark: SparkSession, partials: DataFrame, target_root: str, kind: str = "minute",
+                   batch_key: str = "compacted") -> DataFrame:
+    """Merge per-flush report rows and store them as batch ``batch_key``; return the stored report.
 
-    ``kind`` is 'minute' (keys include the feed) or 'tag'.  All months are
-    written by one job and switched together.
+    ``kind`` is 'minute' (keys include the feed) or 'tag'.  Rows equal in
+    every column, flush id included, count once.  Earlier batches are kept,
+    and the same batch stored again is replaced.
     """
     if kind == "minute":
-        merged, schema = compact_minute_partials(partials), _with_feed(MINUTE_REPORT)
-    else:
-        merged, schema = compact_tag_partials(partials), TAG_REPORT
-    months = _months(merged)
-    absorbed = {m: store.batch_keys(spark, target_root, m) for m in months}
-    store.write_generations(spark, target_root, merged, absorbed, max(1, store.scan_partitions(partials)), months=months)
-    return store.read_table(spark, target_root, schema)
+        store.append_batch(compact_minute_partials(partials), target_root, batch_key)
+        return merge_minute_partials(store.read_table(spark, target_root, _with_feed(MINUTE_REPORT)), ["feed", *DIMS, "timestamp"])
+    store.append_batch(compact_tag_partials(partials), target_root, batch_key)
+    return merge_tag_partials(store.read_table(spark, target_root, TAG_REPORT))
+
+
+def compact_stored_reports(spark: SparkSession, target: FeedStore) -> None:
+    """Merge a feed's stored minute and tag reports to one row per key, while ingest goes on.
+
+    Rows of different batches all count, even when they are equal.  Batches
+    that land meanwhile are kept for the next compaction.
+    """
+    for root, schema, merge in ((target.minute, MINUTE_REPORT, merge_minute_partials), (target.tags, TAG_REPORT, merge_tag_partials)):
+        months = store.stored_months(spark, root)
+        if months:
+            snapshot = store.take_snapshot(spark, root, months)
+            rows = store.read_snapshot(spark, root, schema, snapshot)
+            store.write_generations(spark, root, merge(rows), snapshot, max(1, store.scan_partitions(rows)))
 
 
 def _with_feed(schema: T.StructType) -> T.StructType:
@@ -94,15 +106,15 @@ def _replace_range(spark: SparkSession, root: str, schema: T.StructType, fresh:
         inside = inside & (bucket("timestamp") < F.to_timestamp(F.lit(end + "Z"), "yyyy-MM-dd HH:mm:ssX"))
     fresh = fresh.persist()
     try:
-        stored = store.read_table(spark, root, schema)
-        months = sorted(set(_months(fresh)) | set(_months(stored.where(inside))))
+        low, high = store.month_range(start, end)
+        stored = [m for m in store.stored_months(spark, root) if (low or m) <= m <= (high or m)]
+        months = sorted(set(_months(fresh)) | set(stored))
         if not months:
             return
-        in_months = month_key("timestamp").isin(months)
-        kept = stored.where(in_months & ~inside)
+        snapshot = store.take_snapshot(spark, root, months)
+        kept = store.read_snapshot(spark, root, schema, snapshot).where(~inside)
         rows = kept.unionByName(fresh.select(*schema.fieldNames()))
-        absorbed = {m: store.batch_keys(spark, root, m) for m in months}
-        store.write_generations(spark, root, rows, absorbed, max(1, store.scan_partitions(rows)), months=months)
+        store.write_generations(spark, root, rows, snapshot, max(1, store.scan_partitions(rows)))
     finally:
         fresh.unpersist()
 
@@ -114,8 +126,11 @@ def report_backfill(spark: SparkSession, requests: DataFrame, target: FeedStore,
     The minute range is widened to whole minutes and the tag range to whole
     days, so a rebuilt bucket always holds all of its rows.  Stored rows of
     buckets in the range are replaced; others are left alone.  Returns the
-    merged minute report of the range, read back.
+    merged report of the rebuilt minutes, read back.  A range that ends where
+    it starts, or before, rebuilds nothing.
     """
+    if start and end and start >= end:
+        return store.read_table(spark, target.minute, MINUTE_REPORT).limit(0)
     m_start, m_end = _floor_text(start, "minute"), _ceil_text(end, "minute")
     d_start, d_end = _floor_text(start, "day"), _ceil_text(end, "day")
 
@@ -132,8 +147,7 @@ def report_backfill(spark: SparkSession, requests: DataFrame, target: FeedStore,
     _replace_range(spark, target.tags, TAG_REPORT, tag_report(requests.where(within(d_start, d_end))),
                    d_start, d_end, day_bucket)
     merged = merge_minute_partials(store.read_table(spark, target.minute, MINUTE_REPORT))
-    exact = within(start, end) if start or end else F.lit(True)
-    return merged.where(exact)
+    return merged.where(within(m_start, m_end))
 
 
 # Reference SQL (DuckDB, over ``request_rows``): the rows the range scan and the

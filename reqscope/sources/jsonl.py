@@ -33,7 +33,7 @@ LINE_SCHEMA = T.StructType(
         T.StructField("hostname", T.StringType()),
         T.StructField("server_name", T.StringType()),
         T.StructField("script_name", T.StringType()),
-        T.StructField("doc_size", T.LongType()),
+        T.StructField("doc_size", T.DoubleType()),
         T.StructField("mem_peak_usage", T.LongType()),
         T.StructField("req_time", T.FloatType()),
         T.StructField("ru_utime", T.FloatType()),
@@ -110,10 +110,13 @@ def _parsed(lines: DataFrame) -> DataFrame:
     filters on its result (accepted or rejected) stay above it; pushed
     below a plain projection, each reference would parse the line again.
     """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    strict = {"allowSingleQuotes": "false"}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **strict}
+    # In brackets, a line with text after its object, or with two objects, is no list of one.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>", strict)) == 1
     once = F.struct(
         F.col("line").alias("line"),
-        F.json_object_keys("line").alias("keys"),
+        F.when(alone, F.json_object_keys("line")).alias("keys"),
         F.from_json("line", LINE_SCHEMA, opts).alias("j"),
     )
     return lines.select(F.inline(F.array(once)))

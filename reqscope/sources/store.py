@@ -3,7 +3,7 @@
 Layout of a table rooted at ``root``::
 
     root/month=<yyyymm>/batch=<key>/part-*.parquet       appended batches
-    root/_generations/month=<yyyymm>/gen=<g>/...         rewritten months
+    root/_generations/gen=<g>/month=<yyyymm>/...         rewritten months
     root/_manifest/part-*.parquet                        (month, gen, batch)
 
 A batch is written with dynamic partition overwrite of its own
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +50,6 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 _MONTH = T.StructField("month", T.IntegerType())
 _BATCH = T.StructField("batch", T.StringType())
-_GEN = T.StructField("gen", T.StringType())
 
 
 def _read_or_none(spark: SparkSession, schema: T.StructType, path: str, months: list[int] | None = None) -> DataFrame | None:
@@ -121,6 +121,8 @@ def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "time
     # and each file stays ordered by time.
     order = ["month", "batch", time_col] + [c for c in (sort_cols or []) if c != time_col]
     out = df.withColumn("month", month_key(time_col)).withColumn("batch", F.lit(batch_key))
+    spark = df.sparkSession
+    before = _batch_files(spark, root, batch_key)
     (
         out.sortWithinPartitions(*order)
         .write.mode("overwrite")
@@ -129,6 +131,27 @@ def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "time
         .partitionBy("month", "batch")
         .parquet(root)
     )
+    # A rerun may have no rows left in a month that the batch had before.
+    after = _batch_files(spark, root, batch_key) if before else {}
+    for month, files in before.items():
+        if after.get(month) == files:
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{root}/month={month}/batch={batch_key}")
+
+
+def _batch_files(spark: SparkSession, root: str, batch_key: str) -> dict[str, set[str]]:
+    """The files of one batch by month, listing only that batch's folders."""
+    try:
+        paths = spark.read.schema(T.StructType([_BATCH])).parquet(f"{root}/month=*/batch={batch_key}").inputFiles()
+    except AnalysisException:
+        return {}
+    found: dict[str, set[str]] = {}
+    for path in paths:
+        found.setdefault(path.rsplit("/month=", 1)[1].split("/", 1)[0], set()).add(path)
+    return found
+
+
+def _generation(root: str, month: int, gen: str) -> str:
+    return f"{root}/{GENERATIONS}/gen={gen}/month={month}"
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -175,12 +198,9 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, start: str
         for month, keys in absorbed.items():
             keep = keep & ~((F.col("month") == month) & F.col("batch").isin(*keys))
         parts.append(batches.where(keep).select(*columns))
-    generations = _read_or_none(spark, _with(schema, _MONTH, _GEN), f"{root}/{GENERATIONS}", listed) if live else None
-    if generations is not None:
-        chosen = F.lit(False)
-        for month, gen in live:
-            chosen = chosen | ((F.col("month") == month) & (F.col("gen") == gen))
-        parts.append(generations.where(chosen).select(*columns))
+    for month, gen in live:
+        part = _read_or_none(spark, schema, _generation(root, month, gen))
+        parts += [] if part is None else [part]
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -190,9 +210,11 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, start: str
 
 
 def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_key: str) -> DataFrame:
-    """The rows one batch wrote, read back through partition pruning."""
-    df = spark.read.schema(_with(schema, _MONTH, _BATCH)).parquet(root)
-    return df.where(F.col("batch") == batch_key).select(*schema.fieldNames())
+    """The rows one batch wrote, read from its own folders."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/month=*/batch={batch_key}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def batch_keys(spark: SparkSession, root: str, month: int) -> list[str]:
@@ -216,43 +238,80 @@ def new_generation_name() -> str:
     return "g" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def write_generations(spark: SparkSession, root: str, rows: DataFrame, absorbed: dict[int, list[str]],
-                      files: int, time_col: str = "timestamp", months: list[int] | None = None) -> str:
-    """Write new generations of every month in ``rows`` in one job, then switch readers.
+class RewriteConflict(RuntimeError):
+    """Another rewrite of the same months finished first; run this one again."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a table held when a rewrite began: per month its generation, the batches in it, and all stored batches."""
+
+    months: tuple[int, ...]
+    generations: dict[int, str]
+    absorbed: dict[int, list[str]]
+    stored: dict[int, list[str]]
+
+
+def stored_months(spark: SparkSession, root: str) -> list[int]:
+    """Months with batches or generations."""
+    found = set()
+    for folder in (root, f"{root}/{GENERATIONS}"):
+        part = _read_or_none(spark, T.StructType([_MONTH]), folder)
+        if part is not None:
+            found |= {int(f.rsplit("/month=", 1)[1].split("/", 1)[0]) for f in part.inputFiles()}
+    return sorted(found)
+
+
+def take_snapshot(spark: SparkSession, root: str, months: list[int]) -> Snapshot:
+    """Fix what a rewrite of ``months`` reads and replaces; batches that land later stay as they are."""
+    live, absorbed = _live(_manifest(spark, root), F.col("month").isin(*months))
+    return Snapshot(tuple(months), dict(live), absorbed, {m: batch_keys(spark, root, m) for m in months})
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: T.StructType, snapshot: Snapshot) -> DataFrame:
+    """Exactly the rows that the snapshot names."""
+    out = spark.createDataFrame([], schema)
+    for month in snapshot.months:
+        keys = sorted(set(snapshot.stored[month]) - set(snapshot.absorbed.get(month, [])))
+        paths = [f"{root}/month={month}/batch={k}" for k in keys]
+        if month in snapshot.generations:
+            part = _read_or_none(spark, schema, _generation(root, month, snapshot.generations[month]))
+            out = out if part is None else out.union(part)
+        if paths:
+            out = out.union(spark.read.schema(schema).parquet(*paths))
+    return out
+
+
+def write_generations(spark: SparkSession, root: str, rows: DataFrame, snapshot: Snapshot, files: int,
+                      time_col: str = "timestamp") -> str:
+    """Write ``rows`` as new generations of the snapshot's months in one job, then switch readers.
 
     Rows are range-partitioned on (month, time) into ``files`` tasks and
     sorted within each, so each file covers one month and a disjoint time
-    range.  ``absorbed`` names, per month, the batches the new generation
-    replaces; ``months`` lists the months the generation covers (by default
-    those of ``absorbed`` and of ``rows``).  The manifest rows are appended
-    only after the data write has committed, in one file, so readers switch
-    all months together.
+    range.  The new generations replace the generations and batches of the
+    snapshot and nothing else.  The manifest rows are appended only after the
+    data write has committed, in one file, so readers switch all months
+    together; if another rewrite of these months came first, they keep its
+    result and ``RewriteConflict`` is raised.
     """
     _timestamp_stats(spark)
     gen = new_generation_name()
-    out = rows.withColumn("month", month_key(time_col)).withColumn("gen", F.lit(gen))
     (
-        out.repartitionByRange(max(1, files), "month", time_col)
+        rows.withColumn("month", month_key(time_col))
+        .repartitionByRange(max(1, files), "month", time_col)
         .sortWithinPartitions("month", time_col)
-        .write.mode("overwrite")
-        .option("compression", COMPRESSION)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "gen")
-        .parquet(f"{root}/{GENERATIONS}")
+        .write.option("compression", COMPRESSION)
+        .partitionBy("month")
+        .parquet(f"{root}/{GENERATIONS}/gen={gen}")
     )
-    if months is None:
-        months = sorted(set(absorbed) | {r[0] for r in out.select("month").distinct().collect()})
-    entries = [(m, gen, None) for m in months] + [(m, gen, b) for m in months for b in absorbed.get(m, [])]
+    now, _ = _live(_manifest(spark, root), F.col("month").isin(*snapshot.months))
+    if dict(now) != snapshot.generations:
+        raise RewriteConflict(f"months {snapshot.months} of {root} were rewritten meanwhile")
+    entries = [(m, gen, b) for m in snapshot.months for b in (None, *snapshot.stored[m])]
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return gen
 
 
-def write_generation(spark: SparkSession, root: str, month: int, rows: DataFrame, absorbed: list[str],
-                     files: int, time_col: str = "timestamp") -> str:
-    """Write one month's new rows as a fresh generation, then switch readers to it."""
-    return write_generations(spark, root, rows, {month: absorbed}, files, time_col, months=[month])
-
-
 def read_month(spark: SparkSession, root: str, schema: T.StructType, month: int) -> DataFrame:
     """Live rows of one month."""
     y, m = divmod(month, 100)

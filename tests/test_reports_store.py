@@ -66,7 +66,9 @@ def test_compaction_keeps_every_row_and_switches_readers(spark, scratch):
     assert_same(spark_rows(after), before)
     assert store.batch_keys(spark, root, 202401) == ["b0", "b1"]
     plan = plan_text(store.read_month(spark, root, REQUESTS, 202401))
-    assert "NOT batch#" in plan and "IN (b0,b1)" in plan and "(gen#" in plan
+    assert "NOT batch#" in plan and "IN (b0,b1)" in plan
+    live = store.read_month(spark, root, REQUESTS, 202401).inputFiles()
+    assert sum("/_generations/gen=g" in f for f in live) == 1
     assert store.read_month(spark, root, REQUESTS, 202402).count() == 1
     store.append_batch(requests_df(spark, [request("2024-01-15 00:00:00")]), root, "late")
     assert store.read_month(spark, root, REQUESTS, 202401).count() == len(before) + 1
@@ -103,7 +105,7 @@ def test_stored_files_are_ordered_by_time(spark, scratch):
     root = f"{scratch}/raw"
     store.append_batch(rows, root, "b0")
     maintenance.compact_raw_month(spark, root, 202401, files=2)
-    files = glob.glob(f"{root}/month=*/batch=*/*.parquet") + glob.glob(f"{root}/_generations/month=*/gen=*/*.parquet")
+    files = glob.glob(f"{root}/month=*/batch=*/*.parquet") + glob.glob(f"{root}/_generations/gen=*/month=*/*.parquet")
     assert files
     for f in files:
         ts = pq.read_table(f, columns=["timestamp"]).column(0).to_pylist()
