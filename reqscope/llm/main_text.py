@@ -42,6 +42,7 @@ _BOILERPLATE = re.compile(
 )
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?until-found)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
+GONE = "removed"  # stands for an element that was left out; it only ends a block
 Token = tuple[str, str]  # (tag name with "/" before an end tag, "") or ("", text)
 
 
@@ -81,7 +82,7 @@ def tokens(page: str) -> list[Token]:
                 at = end.end() if end else len(page)
             elif end:
                 skipping, depth = name, 1
-            found.append(("hr", ""))
+            found.append((GONE, ""))
             continue
         found.append((m[1] + name, ""))
     if not skipping and at < len(page):
@@ -96,7 +97,7 @@ def tag_counts(page: str) -> Counter:
         starts = [i for i, t in enumerate(found) if t[0] == name]
         ends = [i for i, t in enumerate(found) if t[0] == "/" + name]
         if len(starts) == 1 and len(ends) == 1:
-            return Counter((t[0], starts[0] < i < ends[0]) for i, t in enumerate(found) if t[0])
+            return Counter((t[0], starts[0] < i < ends[0]) for i, t in enumerate(found) if t[0] not in ("", GONE))
     return Counter()
 
 
@@ -133,6 +134,8 @@ def best_stretch(found: list[Token], weights: dict[str, float]) -> tuple[int, in
     best, start, stop, total, begin = 0.0, 0, 0, 0.0, 0
     for i, (tag, text) in enumerate(found):
         # An unknown tag costs as much as one that is a little commoner outside.
+        if tag == GONE:
+            continue
         total += weights.get(tag, -1.0 if tag.lstrip("/") not in _INLINE else -0.05) if tag else len(text.split())
         if total <= 0:
             total, begin = 0.0, i + 1
@@ -146,7 +149,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     found = tokens(page or "")
     start, stop = best_stretch(found, weights)
     blocks, block = [], []
-    for tag, text in [*found[start:stop], ("hr", "")]:
+    for tag, text in [*found[start:stop], (GONE, "")]:
         name = tag.lstrip("/")
         if not tag:
             block.append(text)
