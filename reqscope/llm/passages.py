@@ -96,7 +96,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 32) -> DataFrame:
     within one document do not count.
     """
     cut = stage(chunks(docs.where("doc_id is not null")), "passage-chunks")
-    shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+    shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    # Read back from a table, so that the join below can split a line that a third of all documents have.
+    shared = stage(shared.where("first_doc_id < last"), "passage-digests")
     repeats = cut.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "stop", "words", "first_doc_id")
     # Repeated chunks that follow each other are one passage.
     in_order = Window.partitionBy("doc_id").orderBy("start")
