@@ -114,7 +114,7 @@ def _links_of_block(least: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 24, sample_rows: int = 4000) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 8, sample_rows: int = 4000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector.
 
     Vectors link if their labels are equal and their cosine is at least
