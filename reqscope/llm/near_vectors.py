@@ -134,7 +134,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, codes: int = 8, sample
     # Equal vectors are one, with a number of copies.
     groups = stage(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vector-groups")
     found = []
-    for (length,) in groups.select(F.size("embedding")).distinct().orderBy(F.size("embedding")).limit(100).collect():
+    for (length,) in groups.select(F.size("embedding")).distinct().orderBy(F.size("embedding")).collect():
         same = groups.where(F.size("embedding") == length).select(F.col("first").alias("vec_id"), "label", "copies", "embedding")
         sample = unit_rows([r.embedding for r in same.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("embedding").collect()])
         half = (length + 1) // 2
