@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +47,9 @@ def deliver_lines(requests: DataFrame, transport, sink_url: str, table: str, bat
     return deliver(bodies, transport, insert_url(sink_url, table), "text/plain")
 
 
-def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, batch_key: str, feed: str = "php",
-               limit: int = DEFAULT_STREAMS_PER_BODY, parts: int = 16) -> dict:
-    """Decode one feed's packets, quarantine rejects, push log streams of the rest.
+def _export(packets: DataFrame, feed: str, quarantine_root: str, batch_key: str, parts: int,
+            send: Callable[[DataFrame], dict]) -> dict:
+    """Decode one feed's packets, quarantine the rejects and ``send`` the request rows of the rest.
 
     Packets are dealt to ``parts`` tasks and ordered by their content, so a
     batch that runs again, on whatever cluster, cuts the same bodies.
@@ -57,12 +59,25 @@ def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, ba
     decoded = outcome(decode_packets(own, keep_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append_batch(rejects(decoded), quarantine_root, batch_key, time_col="received_at")
-        rows = decoded.where(F.col("error").isNull()).select(*REQUEST_COLUMNS)
-        return deliver_log_streams(log_streams(rows), transport, url, batch_key, limit)
+        return send(decoded.where(F.col("error").isNull()).select(*REQUEST_COLUMNS))
     finally:
         decoded.unpersist()
 
 
+def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, batch_key: str, feed: str = "php",
+               limit: int = DEFAULT_STREAMS_PER_BODY, parts: int = 16) -> dict:
+    """Push the log streams of one feed's packets; rejected packets go to the quarantine."""
+    return _export(packets, feed, quarantine_root, batch_key, parts,
+                   lambda rows: deliver_log_streams(log_streams(rows), transport, url, batch_key, limit))
+
+
+def insert_packets(packets: DataFrame, transport, sink_url: str, table: str, quarantine_root: str, batch_key: str,
+                   feed: str = "php", cap_bytes: int = DEFAULT_BODY_BYTES, parts: int = 16) -> dict:
+    """Post one feed's packets to the table store as JSON lines; rejected packets go to the quarantine."""
+    return _export(packets, feed, quarantine_root, batch_key, parts,
+                   lambda rows: deliver_lines(rows, transport, sink_url, table, batch_key, cap_bytes))
+
+
 def recorded_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries of the push bodies a recording transport received: body_id, labels, ts, line."""
     bodies = recorded_requests(spark, folder).select(

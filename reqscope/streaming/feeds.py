@@ -13,6 +13,9 @@ Empty micro-batches write and post nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -135,6 +138,48 @@ def log_export_stream(spark: SparkSession, landing: str, transport, url: str, qu
     return _start(stream, handler, checkpoint, trigger_seconds, available_now, None)
 
 
+def bulk_insert_writer(transport, sink_url: str, table: str, quarantine_root: str, feed: str, name: str = "insert"):
+    """The micro-batch function of a bulk-insert stream: JSON lines of the batch's requests."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        export.insert_packets(batch, transport, sink_url, table, quarantine_root, batch_key(name, batch_id), feed)
+
+    return write
+
+
+def feed_folder(root: str, feed: str, table: str) -> str:
+    """The folder below ``root`` for one feed and its target table, whatever characters their names hold."""
+    return f"{root}/{quote(feed, safe='')}/{quote(table, safe='')}"
+
+
+def insert_targets(feeds: DataFrame) -> list[tuple[str, str, str, int]]:
+    """(feed, target table, sink URL, flush period in seconds) of every feed that has a target table."""
+    rows = feeds.where("feed is not null and target_table != ''").groupBy("feed", "target_table").agg(
+        F.min("sink_url").alias("sink_url"), F.coalesce(F.min("flush_seconds"), F.lit(DEFAULT_TRIGGER_SECONDS)).alias("seconds")
+    )
+    return [tuple(r) for r in rows.orderBy("feed", "target_table").collect()]
+
+
+def bulk_insert_streams(spark: SparkSession, landing: str, feeds: DataFrame, transport: Callable[[str, str], object],
+                        quarantine: str, checkpoint: str, available_now: bool = False,
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start a stream for every configured feed that posts its requests to its own table.
+
+    Each stream posts on the feed's own flush period, keeps its own
+    checkpoint, and stops when a post fails; a restart repeats whole bodies
+    and loses none.  ``transport`` gives the transport for a feed and table.
+    ``feeds`` is the small configuration table, read once at the start.
+    """
+    started = []
+    for feed, table, sink_url, seconds in insert_targets(feeds):
+        stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        handler = bulk_insert_writer(transport(feed, table), sink_url, table, feed_folder(quarantine, feed, table), feed)
+        started.append(_start(stream, handler, feed_folder(checkpoint, feed, table), seconds, available_now, None))
+    return started
+
+
 def watermarked_minute_report(spark: SparkSession, landing: str, output: str, checkpoint: str,
                               lateness: str = "10 minutes", feed: str = "php",
                               trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,

@@ -135,6 +135,43 @@ def test_log_stream_fails_loudly_and_recovers_on_restart(spark, tables, scratch)
     assert_same(delivered, spark_rows(log_entries(php)))
 
 
+def test_insert_streams_post_each_feed_to_its_table_and_recover(spark, tables, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from reqscope.plans.export import recorded_lines
+    from reqscope.sources.jsonl import jsonl_lines
+
+    landing = f"{scratch}/landing"
+    _land(spark, tables, landing, 2, [0, 1])
+    config = read(spark, tables, "feeds")
+
+    def start():
+        return feeds.bulk_insert_streams(
+            spark, landing, config.union(config),  # repeated settings start no second stream
+            lambda feed, table: FlakyTransport(f"{scratch}/sink-{feed}", f"{scratch}/failed-{feed}"),
+            f"{scratch}/quarantine", f"{scratch}/cp", available_now=True, max_files_per_trigger=1)
+
+    for query in start():
+        with pytest.raises(StreamingQueryException, match="log store unavailable"):
+            query.awaitTermination()
+    for query in start():
+        query.awaitTermination()
+    for feed, table in (("php", "telemetry.requests"), ("nginx", "telemetry.nginx_requests")):
+        posted = recorded_lines(spark, f"{scratch}/sink-{feed}")
+        assert_same(spark_rows(posted.select("line")), spark_rows(jsonl_lines(_expected_rows(spark, tables, feed))))
+        assert {r.statement for r in posted.collect()} == {f"INSERT INTO {table} FORMAT JSONEachRow"}
+    assert not os.path.exists(f"{scratch}/sink-logs")
+
+
+def test_insert_streams_use_each_feeds_own_period(spark):
+    from reqscope.schemas import FEEDS
+
+    rows = [("php", "h", 1, "http://a.test", "db.a", 5, True), ("php ", "h", 2, "http://b.test", "db.b", None, False),
+            ("logs", "h", 3, "http://c.test", "", 7, False)]
+    assert feeds.insert_targets(spark.createDataFrame(rows, FEEDS)) == [
+        ("php", "db.a", "http://a.test", 5), ("php ", "db.b", "http://b.test", 60)]
+
+
 def test_routing_drives_ingest_by_configuration(spark, tables, scratch):
     jobs = ingest.ingest_routed(spark, read(spark, tables, "packets"), read(spark, tables, "feeds"), scratch, "landed")
     assert jobs == {"php": "raw rows and reports", "nginx": "path report"}
