@@ -49,6 +49,9 @@ class PieceModel:
         if all(float(s).is_integer() for s in scores.values()):
             scores = {i: -math.log(2 - s) for i, s in scores.items()}
         self.pieces = {self.texts[i]: (scores[i], i) for i in normal}
+        # The score of each piece, and minus infinity for what only begins one.
+        self.steps = {text[:k]: -math.inf for text in self.pieces for k in range(1, len(text))}
+        self.steps |= {text: score for text, (score, _) in self.pieces.items()}
         self.unknown = min(scores.values()) - 10.0
         self.reach = max(map(len, self.pieces))
         self.known: dict[str, tuple[float, bytes]] = {}
@@ -56,17 +59,21 @@ class PieceModel:
 
     def segment(self, text: str, starts: int, entry: int = 0) -> tuple[list[float], list[int]]:
         """Best score of each end position, and where its last piece begins; pieces begin before ``starts``."""
-        n = len(text)
+        n, steps = len(text), self.steps
         best, back = [-math.inf] * (n + 1), [0] * (n + 1)
         best[entry] = 0.0
         for i in range(entry, starts):
-            if best[i] == -math.inf:
+            so_far = best[i]
+            if so_far == -math.inf:
                 continue
-            for j in range(i + 1, min(n, i + self.reach) + 1):
-                found = self.pieces.get(text[i:j])
-                score = found[0] if found else self.unknown if j == i + 1 else -math.inf
-                if best[i] + score > best[j]:
-                    best[j], back[j] = best[i] + score, i
+            if text[i : i + 1] not in self.pieces and i < n and so_far + self.unknown > best[i + 1]:
+                best[i + 1], back[i + 1] = so_far + self.unknown, i
+            for j in range(i + 1, n + 1):
+                score = steps.get(text[i:j])
+                if score is None:  # no piece begins like this
+                    break
+                if so_far + score > best[j]:
+                    best[j], back[j] = so_far + score, i
         return best, back
 
     def ids(self, text: str, starts: int, entry: int, end: int) -> tuple[float, bytes]:
