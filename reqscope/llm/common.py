@@ -30,6 +30,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def python_values(column: pa.Array) -> list:
+    """The column as Python values; lists of whole numbers by way of numpy, which is many times faster."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)) or column.values.null_count:
+        return column.to_pylist()
+    flat, edges = column.values.to_numpy(), column.offsets.to_pylist()
+    return [flat[i:j].tolist() if valid else None for i, j, valid in zip(edges, edges[1:], column.is_valid().to_pylist())]
+
+
 def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list], list[list]]], rows: int = 400, source: str = "text") -> DataFrame:
     """``docs`` with columns computed from the column ``source``, in one pass without a shuffle.
 
@@ -47,7 +55,7 @@ def annotate(docs: DataFrame, fields: str, start: Callable[[], Callable[[list],
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                values = compute(part.column(source).to_pylist())
+                values = compute(python_values(part.column(source)))
                 columns = [pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added.names])
 

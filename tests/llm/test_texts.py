@@ -90,3 +90,13 @@ def test_vector_links_equal_brute_force(spark):
     assert linked.sum() > 100
     assert [(got[i].n_links, got[i].component_id) for i in range(len(unit))] == list(zip(linked.sum(1).tolist(), roots.tolist()))
     assert all((got[i].n_links, got[i].kept) == (0, True) for i in range(900, 906))
+
+
+def test_columns_become_python_values():
+    import pyarrow as pa
+
+    from reqscope.llm.common import python_values
+
+    for values, kind in (([[1, 2], None, [], [3]], pa.list_(pa.int32())), ([[1, None], [2]], pa.list_(pa.int64())), (["a", None], pa.string())):
+        assert python_values(pa.array(values, kind)) == values
+        assert python_values(pa.array(values, kind).slice(1)) == values[1:]
