@@ -27,7 +27,7 @@ _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def labelled_shingles(words: list[str], hashes: WordHashes) -> np.ndarray:
-    """Hashes of a text's shingles in order; repeats of a shingle get hashes of their own."""
+    """Hashes of a text's shingles in order; later repeats of a shingle get hashes of their own."""
     codes = shingle_hashes(words, SHINGLE_WORDS, hashes)
     order = np.argsort(codes, kind="stable")
     ranked = codes[order]
@@ -36,7 +36,7 @@ def labelled_shingles(words: list[str], hashes: WordHashes) -> np.ndarray:
     if not new.all():
         starts = np.flatnonzero(new)
         seen = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
-        codes[order] = mix(ranked + seen.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        codes[order] = np.where(seen > 0, mix(ranked + seen.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), ranked)
     return codes
 
 

@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reqscope.llm.common import WordHashes, word_list
@@ -43,6 +45,16 @@ def test_alignment_counts_shingles_in_the_same_order():
     assert similarity(a, swapped, 0.8) == 0.0
 
 
+def test_a_doubled_sentence_leaves_a_near_copy(spark):
+    base = words(2, 200)
+    texts = [base, base[:110] + base[100:]]
+    counts = [Counter(zip(*(t[i:] for i in range(5)))) for t in texts]
+    common, every = (counts[0] & counts[1]).total(), (counts[0] | counts[1]).total()
+    assert similarity(*(labelled_shingles(t, WordHashes()) for t in texts), 0.8) == pytest.approx(common / every)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near_copies(docs).collect()} == {0}
+
+
 def test_passages_of_over_fifty_words_are_found_and_cut(spark):
     shared, line = " ".join(words(7, 60)), " ".join(words(8, 15))
     texts = [f"{' '.join(words(20 + i, 80))} {shared if i % 2 else line} {' '.join(words(60 + i, 50))} é" for i in range(20)]
