@@ -23,6 +23,7 @@ from reqscope.llm.common import WordHashes, components, mix, shingle_hashes, sta
 SHINGLE_WORDS = 5
 SKETCHES = 24
 KEPT = 4
+BLOCK = 400  # texts of a crowded bucket that one task compares with as many others
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -144,23 +145,26 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = keys[-2:], ids[-2:]
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to align, a number in proportion to the texts.
-
-    Texts that share a key form a bucket.  Every text meets the bucket's most
-    typical member, the one whose other buckets are largest, and the texts
-    next to it when the bucket is sorted by the sketches that follow.  Groups
-    of thousands of copies thus need no pairs of all with all.
-    """
-    spark = sketched.sparkSession
+def shared_buckets(sketched: DataFrame) -> DataFrame:
+    """(key, doc_id, rest, size) of every text for each of its sketches that other texts have too."""
     rows = sketched.select("doc_id", F.explode(F.arrays_zip("keys", "rests")).alias("k")).select("doc_id", "k.keys", "k.rests")
     rows = rows.withColumnsRenamed({"keys": "key", "rests": "rest"})
     shared = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = stage(rows.join(shared, "key"), "near-buckets")
+    return stage(rows.join(shared, "key"), "near-buckets")
+
+
+def candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts to align first, a number in proportion to the texts.
+
+    Every text meets the bucket's most typical member, the one whose other
+    buckets are largest, and the texts next to it when the bucket is sorted by
+    the sketches that follow.  That joins most near-copies, and all within
+    buckets of two texts; ``links_between_classes`` finds the rest.
+    """
     weights = buckets.groupBy("doc_id").agg(F.sum(F.log("size")).alias("weight"))
     hubs = buckets.join(weights, "doc_id").groupBy("key").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
     to_hub = buckets.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     beside = (
         buckets.select("key", "doc_id", "rest")
         .repartitionByRange(parts, "key", "rest", "doc_id")
@@ -195,6 +199,61 @@ def aligned_pairs(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFr
     return both.select("a", "b", "of_a", "of_b").mapInArrow(align, "a long, b long, similarity double")
 
 
+def _links_of_block(least: float):
+    """Links that join the classes of one block of texts, one for each two classes joined."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        _, classes = np.unique(block["class_id"].to_numpy(), return_inverse=True)
+        # Every pair to compare has a text outside the largest class, so those come first and meet all after them.
+        largest = classes == np.bincount(classes).argmax()
+        order = np.argsort(largest, kind="stable")
+        ids, classes = block["doc_id"].to_numpy()[order], classes[order]
+        texts = [np.frombuffer(x, "<u4") for x in block["shingles"].take(pa.array(order)).to_pylist()]
+        lengths = np.array([len(t) for t in texts])
+        edges = np.append(0, np.cumsum(lengths))
+        distinct, codes = np.unique(np.concatenate(texts), return_inverse=True)
+        own, links = np.zeros(len(distinct), bool), []
+        for i in range(min(np.count_nonzero(~largest), len(texts) - 1)):
+            own[codes[edges[i] : edges[i + 1]]] = True
+            common = np.add.reduceat(own[codes[edges[i + 1] :]], edges[i + 1 : -1] - edges[i + 1], dtype=np.int64)
+            own[codes[edges[i] : edges[i + 1]]] = False
+            # Texts with too few shingles in common cannot align, in whatever order these stand.
+            enough = common >= least / (1 + least) * (lengths[i] + lengths[i + 1 :]) - 1e-9
+            for j in (np.flatnonzero(enough & (classes[i + 1 :] != classes[i])) + i + 1).tolist():
+                if classes[j] != classes[i] and similarity(texts[i], texts[j], least) >= least:
+                    links.append((ids[i], ids[j]))
+                    classes[classes == classes[j]] = classes[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"src": pa.array(a, pa.int64()), "dst": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def links_between_classes(buckets: DataFrame, classes: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """Links (src, dst) that join classes (node, component) whose texts share a sketch.
+
+    All texts of a bucket are compared, unless they are of one class already.
+    A crowded bucket is dealt into parts, and each two parts meet in a task.
+    """
+    known = F.coalesce("component", "doc_id").alias("class_id")
+    members = buckets.where("size > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", known)
+    several = F.min("class_id") < F.max("class_id")
+    apart = members.groupBy("key").agg(several.alias("apart")).where("apart").select("key")
+    dealt = (
+        members.join(apart, "key")
+        .withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 or part != other")
+        .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "class_id")
+    )
+    dealt = stage(dealt, "near-blocks")
+    block = ["key", "low", "high"]
+    apart = dealt.groupBy(block).agg(several.alias("apart")).where("apart").select(block)
+    texts = sketched.select("doc_id", "shingles")
+    return dealt.join(apart, block).join(texts, "doc_id").groupBy(block).applyInArrow(_links_of_block(least), "src long, dst long")
+
+
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id, kept) of every document with a non-null doc_id.
 
@@ -211,8 +270,12 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     distinct = stage(
         sketched.select("doc_id", "keys", "rests").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-distinct"
     )
-    links = aligned_pairs(candidate_pairs(distinct), sketched, least)
+    buckets = shared_buckets(distinct)
+    links = aligned_pairs(candidate_pairs(buckets), sketched, least)
     classes = components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), "near-links")
+    more = stage(links_between_classes(buckets, classes, sketched, least), "near-more")
+    if not more.isEmpty():
+        classes = components(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(more), "near-links")
     # Exact copies follow the class of their first one.
     of_copies = copies.distinct().join(classes, F.col("dst") == F.col("node"), "left").select(
         F.col("src").alias("doc_id"), F.coalesce("component", "dst").alias("class_id")

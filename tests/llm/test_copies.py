@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reqscope.llm import near_copies as copies
 from reqscope.llm.common import WordHashes, word_list
-from reqscope.llm.near_copies import labelled_shingles, near_copies, similarity
+from reqscope.llm.near_copies import labelled_shingles, near_copies, similarity, sketch
 from reqscope.llm.passages import repeated_passages, without_passages
 
 
@@ -55,6 +56,19 @@ def test_a_doubled_sentence_leaves_a_near_copy(spark):
     assert {r.class_id for r in near_copies(docs).collect()} == {0}
 
 
+def test_all_near_copies_of_a_template_that_share_a_sketch_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(copies, "BLOCK", 30)
+    template = words(3, 150)
+    firsts = [changed(template, 1000 + i, 3) for i in range(400)]
+    texts = firsts + [changed(t, 5000 + i, 2) for i, t in enumerate(firsts)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies(docs.repartition(4)).collect()}
+    codes = [labelled_shingles(t, WordHashes()) for t in texts]
+    pairs = [(i, i + 400) for i in range(400) if similarity(codes[i], codes[i + 400], 0.8) and set(sketch(codes[i])) & set(sketch(codes[i + 400]))]
+    assert len(pairs) > 300 and len(set(got.values())) > 100
+    assert [p for p in pairs if got[p[0]] != got[p[1]]] == []
+
+
 def test_passages_of_over_fifty_words_are_found_and_cut(spark):
     shared, line = " ".join(words(7, 60)), " ".join(words(8, 15))
     texts = [f"{' '.join(words(20 + i, 80))} {shared if i % 2 else line} {' '.join(words(60 + i, 50))} é" for i in range(20)]
