@@ -30,9 +30,9 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near-copies."""
+    """The document with the smallest doc_id of each class of near-copies; rows with equal doc_id and text are one."""
     copies = near_copies.near_copies(docs.select("doc_id", "text"), least=0.8).where("not kept")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of full training sequences, with their token ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(stage(packing.tokenize(docs, path, end_id=2), "tokens"), size=4096)
+    return packing.pack(packing.tokenize(docs, path, end_id=2), size=4096)
 
 
 STAGES = [

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reqscope.llm.common import stage
+
 
 class Placement(NamedTuple):
     """Pieces number ``first`` to ``last`` (exclusive) of one length, by rank.
@@ -158,19 +160,22 @@ def pack(tokens: DataFrame, size: int = 4096) -> DataFrame:
     the pieces of a sequence follow each other without a gap, and all
     sequences are full, except at most one for each smaller power of two.
     Documents longer than ``size`` are cut at its multiples first.  An empty
-    table gives an empty result; rows that repeat a doc_id need another key.
+    table gives an empty result.  Every row is a document of its own, also if
+    its doc_id is null or repeated.
     """
     spark = tokens.sparkSession
+    # Staged, so that a row keeps its key however often the table is read.
+    tokens = stage(tokens.withColumn("row", F.monotonically_increasing_id()), "packing-rows")
     pieces = tokens.select(
-        "doc_id", "doc_tokens", F.explode(F.expr(f"sequence(0L, greatest(doc_tokens - 1, 0), {size}L)")).alias("start")
+        "row", "doc_tokens", F.explode(F.expr(f"sequence(0L, greatest(doc_tokens - 1, 0), {size}L)")).alias("start")
     ).withColumn("piece_length", F.least(F.lit(size), F.col("doc_tokens") - F.col("start")).cast("int"))
     # A length that many documents share is ranked in as many slices as there are shuffle partitions.
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("slice", F.expr(f"pmod(xxhash64(doc_id, start), {slices})").cast("int"))
+    pieces = pieces.withColumn("slice", F.expr(f"pmod(xxhash64(row, start), {slices})").cast("int"))
     counts = pieces.groupBy("piece_length", "slice").count()
     before = Window.partitionBy("piece_length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     counts_before = counts.select("piece_length", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    within = Window.partitionBy("piece_length", "slice").orderBy("doc_id", "start")
+    within = Window.partitionBy("piece_length", "slice").orderBy("row", "start")
     ranked = (
         pieces.withColumn("number", F.row_number().over(within) - 1)
         .join(counts_before, ["piece_length", "slice"])
@@ -185,10 +190,10 @@ def pack(tokens: DataFrame, size: int = 4096) -> DataFrame:
     placed = (
         ranked.join(F.broadcast(plan), "piece_length")
         .where("number >= first and number < last")
-        .selectExpr("doc_id", "start + skip as start", "length", "sequence + number - first as sequence_id", "offset")
+        .selectExpr("row", "start + skip as start", "length", "sequence + number - first as sequence_id", "offset")
     )
     return (
-        tokens.join(placed.hint("shuffle_hash"), "doc_id")
+        tokens.join(placed.hint("shuffle_hash"), "row")
         .withColumn("ids", F.expr("substring(ids, int(4 * start + 1), int(4 * length))"))
         .select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     )

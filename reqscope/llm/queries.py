@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqscope.llm import chat, fingerprints, language, main_text, near_copies, near_vectors, packing, passages, pieces, toxicity
-from reqscope.llm.common import read_table, stage
+from reqscope.llm.common import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -21,7 +21,7 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     every machine.  A document with null text packs its end token alone.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER)
-    tokens = stage(packing.tokenize(read_table(spark, tables, "documents"), path, end_id=2), "tokens")
+    tokens = packing.tokenize(read_table(spark, tables, "documents"), path, end_id=2)
     return packing.pack(tokens, size=4096).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -47,5 +47,18 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark):
     assert all(n == 128 or n & (n - 1) == 0 for n in filled.values())
 
 
+def test_rows_with_null_or_repeated_ids_are_packed_once(spark):
+    # Made-up token ids; three rows share an id, two have none.
+    rows = [(i, [10 * n + k for k in range(9)]) for n, i in enumerate([1, 1, 1, None, None, 2])]
+    tokens = spark.createDataFrame([(i, np.array(ids, "<u4").tobytes(), len(ids)) for i, ids in rows], "doc_id long, ids binary, doc_tokens long")
+    packed = pack(tokens.repartition(3), size=8).collect()
+    got = sorted((r.doc_id or 0, k) for r in packed for k in np.frombuffer(r.ids, "<u4").tolist())
+    assert got == sorted((i or 0, k) for i, ids in rows for k in ids)
+    filled = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+
+
 def test_no_documents_need_no_sequences(spark):
     assert pack(spark.createDataFrame([], "doc_id long, ids binary, doc_tokens long")).count() == 0
