@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reqscope.llm import language, near_copies, packing, passages, toxicity
 from reqscope.llm.common import read_table, stage
 
-LEAST_SURE = 0.5  # mean probability below which a text has no clear language
+LEAST_CLEAR = 0.5  # mean probability of the likeliest language at each byte, below which a text is in none
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters in a language that the network is sure of."""
-    labelled = language.label_languages(docs, language.learn_languages(docs))
-    return labelled.where(f"lang_pred != 'und' and score >= {LEAST_SURE}").select(*docs.columns)
+    """Documents with letters, in one or several languages that the network knows; all with letters if it knows none."""
+    model = language.learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label_languages(docs, model)
+    return labelled.where(f"lang_pred != 'und' and clarity >= {LEAST_CLEAR}").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,8 +74,13 @@ class ByteGru:
         return self._chances(self._read(x)).swapaxes(0, 1)
 
     def window_chances(self, x: np.ndarray) -> np.ndarray:
-        """Sum of the probabilities (row, language) over the bytes of each window, without its padding."""
-        return np.einsum("tbl,tb->bl", self._chances(self._read(x)), (x.T != PAD).astype(np.float32))
+        """Sum of the probabilities (row, language) over the bytes of each window, without its padding.
+
+        One more column sums the largest probability at each byte.
+        """
+        chances = self._chances(self._read(x))
+        chances = np.concatenate([chances, chances.max(-1, keepdims=True)], -1)
+        return np.einsum("tbl,tb->bl", chances, (x.T != PAD).astype(np.float32))
 
     def gradients(self, x: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over all bytes that are not padding, and its gradients, back through time."""
@@ -151,11 +156,12 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 def label_languages(docs: DataFrame, model: ByteGru | None) -> DataFrame:
-    """``docs`` with lang_pred and score, from the whole text of each document.
+    """``docs`` with lang_pred, score and clarity, from the whole text of each document.
 
-    The score is the mean probability of the language over the text's bytes.
-    Texts that are null or have no letter are ``und`` with score 0.0, as are
-    all texts without a model.
+    The score is the mean probability of the language over the text's bytes,
+    and the clarity that of the likeliest language at each byte, which stays
+    high where a text changes between languages.  Texts that are null or have
+    no letter are ``und`` with 0.0 for both, as are all texts without a model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -163,22 +169,23 @@ def label_languages(docs: DataFrame, model: ByteGru | None) -> DataFrame:
         model = shared.value
 
         def pooled(texts: list[bytes]) -> np.ndarray:
-            """Mean language probabilities of each text, a thousand windows at a time."""
+            """Mean language probabilities of each text and its clarity, a thousand windows at a time."""
             x = np.concatenate([windows(t) for t in texts])
             owners = np.repeat(np.arange(len(texts)), [-(-len(t) // WINDOW) for t in texts])
-            total = np.zeros((len(texts), len(model.languages)))
+            total = np.zeros((len(texts), len(model.languages) + 1))
             for i in range(0, len(x), 1024):
                 np.add.at(total, owners[i : i + 1024], model.window_chances(x[i : i + 1024]))
-            return total / np.maximum(total.sum(1, keepdims=True), 1e-9)
+            return total / np.maximum(total[:, :-1].sum(1, keepdims=True), 1e-9)
 
         def predict(texts: list[str | None]) -> list[list]:
-            names, scores = ["und"] * len(texts), [0.0] * len(texts)
+            names, scores, clarity = ["und"] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
             lettered = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model else []
             if lettered:
                 for i, row in zip(lettered, pooled([texts[i].encode("utf-8", "replace") for i in lettered])):
-                    names[i], scores[i] = model.languages[row.argmax()], min(1.0, float(row.max()))
-            return [names, scores]
+                    names[i], scores[i] = model.languages[row[:-1].argmax()], min(1.0, float(row[:-1].max()))
+                    clarity[i] = min(1.0, float(row[-1]))
+            return [names, scores, clarity]
 
         return predict
 
-    return annotate(docs, "lang_pred string, score double", start)
+    return annotate(docs, "lang_pred string, score double, clarity double", start)
