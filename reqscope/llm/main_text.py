@@ -32,15 +32,22 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-_ATTRIBUTE = re.compile(r"""([\w:-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-# Names of classes, ids and roles that mark boilerplate, as whole words of the name.
-_BOILERPLATE = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:igation|bar)?|menu|breadcrumbs?|"
+# Start tags that end an open paragraph, and those that end open elements like their own.
+_ENDS_P = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_UNCLOSED = {"p", *_ENDS}  # elements whose end tag may be missing
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# Classes, ids and roles that mark boilerplate: whole names, made up of these words alone.
+_WORDS = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:igation|bar)?|menu|breadcrumbs?|"
     r"sidebar|side-?bar|header|masthead|footer|comments?|commentlist|disqus|replies|respond|cookies?|consent|notice|notification|popup|modal|"
     r"newsletter|subscribe|subscription|share|sharing|social|related|recommended|widget|toolbar|pagination|pager|complementary|contentinfo|search)"
-    r"(?![a-z])"
 )
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])(?!\s*=\s*[\"']?until-found)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_BOILERPLATE = re.compile(rf"{_WORDS}(?:[-_]+{_WORDS})*")
+_HIDDEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 
 GONE = "removed"  # stands for an element that was left out; it only ends a block
 Token = tuple[str, str]  # (tag name with "/" before an end tag, "") or ("", text)
@@ -51,41 +58,74 @@ def _is_boilerplate(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    if _HIDDEN.search(re.sub(r"(?:class|id|href|src|title|alt)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)):
+    values = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+    if values.get("hidden", "until-found").lower() != "until-found" or _HIDDEN.search(values.get("style", "")):
         return True
-    marks = " ".join((a or b or c).lower() for key, a, b, c in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role"))
-    return bool(marks) and bool(_BOILERPLATE.search(marks))
+    marks = " ".join(values.get(key, "") for key in ("class", "id", "role")).lower().split()
+    return any(map(_BOILERPLATE.fullmatch, marks))
+
+
+def _close(inside: list[str], names: set[str], across: set[str] | None = None) -> bool:
+    """End the innermost open element with one of the names, unless one outside of ``across`` is open within it."""
+    for i in range(len(inside) - 1, -1, -1):
+        if inside[i] in names:
+            del inside[i:]
+            return True
+        if across is not None and inside[i] not in across:
+            break
+    return False
+
+
+def _follow(inside: list[str], name: str, ends: bool, empty: bool) -> bool:
+    """Update the open elements of one that is left out; False if the tag stands after it."""
+    if ends:
+        outermost = inside[0]
+        if _close(inside, {name}, _INLINE if name in _INLINE else None):
+            return True
+        # The end of an element around it also ends one without an end tag of its own.
+        return name in _INLINE or name == "p" or outermost not in _UNCLOSED
+    if name in _ENDS_P:
+        _close(inside, {"p"}, _INLINE)
+    while name in _ENDS and _close(inside, _ENDS[name], _INLINE | {"address", "div", "p"}):
+        pass
+    if not inside:
+        return False
+    if not empty:
+        inside.append(name)
+    return True
 
 
 def tokens(page: str) -> list[Token]:
     """Tags and stretches of text in page order, without elements that are never content."""
     found: list[Token] = []
-    at, skipping, depth = 0, "", 0
+    at, inside = 0, []  # the open elements from the one that is left out
     for m in _MARKUP.finditer(page):
         if m.start() < at:
             continue
-        if not skipping and m.start() > at:
+        if not inside and m.start() > at:
             found.append(("", page[at : m.start()]))
         at = m.end()
         if not m[2]:
             continue
         name = m[2].lower()
-        if skipping:
-            if name == skipping and not m[3].endswith("/"):
-                depth += -1 if m[1] else 1
-                if not depth:
-                    skipping = ""
+        empty = name in _VOID or m[3].endswith("/")
+        if not m[1] and not empty and name in _RAW:  # whatever is inside is not markup
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            if not inside:
+                found.append((GONE, ""))
             continue
-        if not m[1] and name not in _VOID and not m[3].endswith("/") and _is_boilerplate(name, m[3]):
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            if name in _RAW:  # whatever is inside is not markup
-                at = end.end() if end else len(page)
-            elif end:
-                skipping, depth = name, 1
+        if inside:
+            if _follow(inside, name, bool(m[1]), empty):
+                continue
+            inside = []
+        if not m[1] and not empty and _is_boilerplate(name, m[3]):
+            if name in _UNCLOSED or re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at):
+                inside = [name]
             found.append((GONE, ""))
             continue
         found.append((m[1] + name, ""))
-    if not skipping and at < len(page):
+    if not inside and at < len(page):
         found.append(("", page[at:]))
     return found
 

@@ -6,7 +6,7 @@ import pytest
 
 from reqscope.llm.chat import format_conversations
 from reqscope.llm.fingerprints import compare_with_edits, window_levels
-from reqscope.llm.main_text import extract_main_text, learn_tag_weights
+from reqscope.llm.main_text import extract_main_text, learn_tag_weights, main_text
 from reqscope.llm.near_vectors import near_vectors
 from reqscope.llm.pieces import PieceModel, decode_texts, encode_texts
 from tests.llm.test_copies import words
@@ -74,6 +74,25 @@ def test_main_text_without_boilerplate(spark):
     assert (got[10], got[11], got[12]) == ("", "", "unclosed")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div style="overflow:hidden"><p>{}</p></div>',
+        '<div class="content has-sidebar"><div class="article-header"><p>{}</p></div></div>',
+        '<p class="ad">Buy now<p>{}</p>',
+        '<p class="ad">Buy <b>now<div>{}</div>',
+        '<div><p class="ad">Buy now</div><p>{}</p>',
+        '<ul><li class="share">Share <ul><li>here<li>there</ul><li>{}</ul>',
+        '<ul><li class="share">Share</ul><p>{}</p>',
+        '<p hidden>Not shown</p><p style="color:red; visibility: hidden">Nor this</p><p class="cookie-banner x">Nor this</p><p>{}</p>',
+        '<div class="ad"><script>"</div>"</script>Buy <p>now</div><p>{}</p>',
+    ],
+)
+def test_only_boilerplate_elements_are_left_out(page):
+    text = "One two three four five six seven eight nine ten"
+    assert main_text(page.format(text), {}) == text
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 16))
