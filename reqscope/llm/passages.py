@@ -3,12 +3,14 @@
 A gear hash rolls over the bytes of each text.  A chunk begins at a word whose
 hash is the smallest among the words around it, so borders depend on nearby
 text alone and an insertion moves only the chunks it touches.  Chunks with
-equal digests in several documents, joined where they follow each other, are
-the repeated passages.
+equal digests in several documents show where passages may repeat; there, every
+run of the least number of words is compared, so borders cost no words.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,31 +87,80 @@ def chunks(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 32) -> DataFrame:
-    """Passages that an earlier document (by doc_id) already has.
+_WORD = re.compile(rb"[^\x00-\x20]+")
+
+
+def runs_around(text: bytes, spans: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(digest, word, start, stop) of each run of ``length`` words that holds one of the spans or lies in it.
+
+    ``word`` is the number of the run's first word, and ``stop`` the byte at which the word after it starts.
+    """
+    found = [(m.start(), m[0]) for m in _WORD.finditer(text)]
+    starts, words = [i for i, _ in found] + [len(text)], [w for _, w in found]
+    done = 0
+    for start, stop in sorted(spans):
+        first, after = bisect_left(starts, start), bisect_left(starts, stop)
+        low, high = sorted((first, after - length))
+        for i in range(max(low, done), min(high, len(words) - length) + 1):
+            yield xxhash.xxh3_64_intdigest(b" ".join(words[i : i + length])) - (1 << 63), i, starts[i], starts[i + length]
+            done = i + 1
+
+
+def _candidate_runs(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """(digest, doc_id, word, start, stop) of the runs around the given chunks (doc_id, start, stop)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 50):
+                rows = []
+                for doc_id, text, own in zip(*(c.to_pylist() for c in batch.slice(at, 50).columns)):
+                    own = [(x["start"], x["stop"]) for x in own]
+                    rows += [(digest, doc_id, *place) for digest, *place in runs_around(text or b"", own, length)]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                columns = list(zip(*rows)) or [()] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=["digest", "doc_id", "word", "start", "stop"]
+                )
+
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text"))
+    return texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(
+        cut, "digest long, doc_id long, word int, start int, stop int"
+    )
+
+
+def _shared_digests(rows: DataFrame) -> DataFrame:
+    """(digest, first_doc_id) of digests that several documents have."""
+    shared = rows.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    # Read back from a table, so that a join can split a line that a third of all documents have.
+    return stage(shared.where("first_doc_id < last").drop("last"), "passage-digests")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """Passages of at least ``min_words`` words that an earlier document (by doc_id) already has.
 
     One row for each: doc_id, start and stop (bytes of the text in UTF-8),
-    words, and first_doc_id, a document that keeps it.  Chunk borders lose up
-    to about a dozen words at either end of a passage, so the default
-    ``min_words`` finds whatever repeats over more than 50 words and leaves
-    shorter lines alone.  Null and blank texts have no passages; repeats
-    within one document do not count.
+    words, and first_doc_id, the first document with that many words of it.
+    Passages that overlap or follow each other are one.  Null and blank texts
+    have no passages; repeats within one document do not count.
     """
-    cut = stage(chunks(docs.where("doc_id is not null")), "passage-chunks")
-    shared = cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    # Read back from a table, so that the join below can split a line that a third of all documents have.
-    shared = stage(shared.where("first_doc_id < last"), "passage-digests")
-    repeats = cut.join(shared, "digest").where("doc_id > first_doc_id").select("doc_id", "start", "stop", "words", "first_doc_id")
-    # Repeated chunks that follow each other are one passage.
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    begins = (F.col("start") != F.coalesce(F.lag("stop").over(in_order), F.lit(-1))).cast("int")
+    docs = docs.where("doc_id is not null")
+    cut = stage(chunks(docs), "passage-chunks")
+    spans = cut.join(_shared_digests(cut), "digest").select("doc_id", "start", "stop")
+    runs = stage(_candidate_runs(docs, spans, min_words), "passage-runs")
+    repeats = runs.join(_shared_digests(runs), "digest").where("doc_id > first_doc_id")
+    in_order = Window.partitionBy("doc_id").orderBy("word")
+    begins = (F.col("word") > F.coalesce(F.lag("word").over(in_order), F.lit(-min_words - 1)) + min_words).cast("int")
     return (
-        repeats.distinct()
-        .withColumn("begins", begins)
+        repeats.withColumn("begins", begins)
         .withColumn("passage", F.sum("begins").over(in_order))
         .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("words") >= min_words)
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            (F.max("word") - F.min("word") + min_words).cast("long").alias("words"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
         .drop("passage")
     )
 

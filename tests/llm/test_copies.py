@@ -80,6 +80,19 @@ def test_passages_of_over_fifty_words_are_found_and_cut(spark):
     assert all(shared not in left[i] and left[i].startswith(texts[i][:300]) and left[i].endswith(texts[i][-200:]) for i in range(3, 20, 2))
 
 
+def test_passages_are_found_from_the_first_word_over_fifty(spark):
+    texts = []
+    for i in range(300):
+        shared = words(10_000 + i, 50 + i % 2)
+        texts += [" ".join(words(20_000 + 2 * i + k, 40) + shared + words(30_000 + 2 * i + k, 40)) for k in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages(docs.repartition(3)).collect()}
+    assert set(found) == {2 * i + 1 for i in range(1, 300, 2)}
+    for doc_id, r in found.items():
+        assert r.first_doc_id == doc_id - 1 and r.words == 51
+        assert texts[doc_id].encode()[r.start : r.stop].decode().split() == words(10_000 + doc_id // 2, 51)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == 0
