@@ -49,21 +49,15 @@ def window_levels(data: np.ndarray) -> np.ndarray:
 
 
 def level_counts(docs: DataFrame) -> np.ndarray:
-    """How often each entropy level occurs among the adjoining windows of all texts."""
+    """How often each entropy level occurs among all windows of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                data = np.frombuffer("".join(t or "" for t in batch.column(0).slice(at, 200).to_pylist()).encode("utf-8", "replace"), np.uint8)
-                rows = np.sort(data[: len(data) // WIDTH * WIDTH].reshape(-1, WIDTH), axis=1)
-                # Runs of equal bytes in a sorted window: the k-th byte of a run adds the k-th step.
-                run = np.ones(len(rows), np.int64)
-                terms = np.zeros(len(rows), np.int64)
-                for i in range(1, WIDTH):
-                    run = np.where(rows[:, i] == rows[:, i - 1], run + 1, 1)
-                    terms += _STEPS[run - 1]
-                total += np.bincount(terms // 500, minlength=LEVELS)
+            for text in batch.column(0):
+                data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+                if len(data) >= WIDTH:
+                    total += np.bincount(window_levels(data), minlength=LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(total)], names=["level", "n"])
 
     counted = docs.select("text").mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n").alias("n")).collect()

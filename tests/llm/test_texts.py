@@ -1,11 +1,13 @@
 import hashlib
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from reqscope.llm.chat import format_conversations
-from reqscope.llm.fingerprints import compare_with_edits, window_levels
+from reqscope.llm.fingerprints import LEVELS, compare_with_edits, level_counts, window_levels
 from reqscope.llm.main_text import extract_main_text, learn_tag_weights, main_text
 from reqscope.llm.near_vectors import near_vectors
 from reqscope.llm.pieces import PieceModel, decode_texts, encode_texts
@@ -32,6 +34,17 @@ def test_window_levels_rank_varied_windows_first():
     assert levels[0] == 0 and levels[-1] == levels.max() and (np.diff(levels) >= 0).all()
 
 
+def test_levels_are_counted_in_every_window_of_each_text(spark):
+    texts = [" ".join(words(i, 30)) for i in range(9)] + ["a" * 40, "short", "", None]
+    expected = Counter()
+    for data in ((t or "").encode() for t in texts):
+        for i in range(len(data) - 31):
+            expected[sum(round(1000 * n * math.log2(n)) for n in Counter(data[i : i + 32]).values()) // 500] += 1
+    for parts in (1, 4):
+        counts = level_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts))
+        assert counts.tolist() == [expected[i] for i in range(LEVELS)]
+
+
 def test_pieces_of_chunks_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["Hello  world.\nNew line", "", None, "日本 \U0001f600 ok", " ".join(words(5, 400)), "a" * 500, " lead and trail  "]
