@@ -7,11 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.llm import chat, fingerprints, language, main_text, near_copies, near_vectors, packing, passages, pieces, toxicity
+from reqscope.llm import chat, divergence, fingerprints, infilling, language, main_text, near_copies, near_vectors, packing, passages, pieces, toxicity, url_filters
 from reqscope.llm.common import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = [
+    url_filters.Rule("allow", "com", "/"),
+    url_filters.Rule("block", "example.com", "/en/"),
+    url_filters.Rule("allow", "www.example.com", "/en/"),
+    url_filters.Rule("block", "net", "/es/"),
+    url_filters.Rule("block", "net", "/fr/"),
+]
 
 
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,3 +86,24 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     encoded = pieces.encode_texts(read_table(spark, tables, "documents"), path)
     return pieces.decode_texts(encoded, path).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "text")
+
+
+def source_wording(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the wording of each source departs from other sources of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def infilled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents rewritten for learning to fill in a middle, as checksums of the new text and of the one restored from it."""
+    docs = infilling.fill_in_middle(read_table(spark, tables, "documents").select("doc_id", "text"))
+    digests = [
+        F.sha2(text.cast("binary"), 256).alias(f"{name}_sha256")
+        for name, text in (("output", F.col("output")), ("restored", infilling.restore_text(F.col("output"), F.col("form"))))
+    ]
+    return docs.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to crawl each page's address: by rules, else by trees trained on the addresses that the rules decide."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    return url_filters.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "risk")
