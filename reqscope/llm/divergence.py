@@ -1,8 +1,8 @@
 """How the wording of each source departs from that of others in its language.
 
 Only terms that occur in enough documents of a language count.  They are found
-by refining byte prefixes: of all prefixes of six bytes, those in too few
-documents are dropped, the others are extended to twelve, and so on, until
+by refining byte prefixes: of all prefixes of eight bytes, those in too few
+documents are dropped, the others are extended to sixteen, and so on, until
 every term that is left is complete.  So the long tail of rare words is never
 counted or moved as a whole, only by its short beginnings.
 """
@@ -10,121 +10,158 @@ counted or moved as a whole, only by its short beginnings.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqscope.llm.common import stage
+from reqscope.llm.common import mix, stage
 
 SCALE = 1_000_000_000
 FILTER_BITS = 1 << 27
 MATRIX_CELLS = 4_000_000
 
 # Letters a to z and all bytes above ASCII belong to terms; everything else parts them.
-TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+TERM_BYTES = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
+LEVEL = pa.schema([("lang", pa.binary()), ("source", pa.binary()), ("term", pa.binary()), ("documents", pa.int64()), ("times", pa.int64())])
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    """Runs of letters and of characters beyond ASCII, with A to Z in lower case."""
-    return text.translate(TERM_BYTES).split()
+def terms_of(texts: pa.Array, longer: int = 0) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Terms of more than ``longer`` bytes, with the position in ``texts`` of the one that each is from.
 
-
-def _slot(lang: bytes, prefix: bytes) -> int:
-    return zlib.crc32(prefix, zlib.crc32(lang + b"\0")) % FILTER_BITS
-
-
-class Beginnings(dict):
-    """Whether each term of a language may still be frequent: its beginning passed the last level."""
-
-    def __init__(self, lang: bytes, length: int, passed: bytes | None, limit: int = 500_000):
-        super().__init__()
-        self.lang, self.length, self.passed, self.limit = lang, length, passed, limit
-
-    def __missing__(self, term: bytes) -> bool:
-        if len(self) >= self.limit:
-            self.clear()
-        open_ = self.passed is None
-        if not open_ and len(term) > self.length:
-            slot = _slot(self.lang, term[: self.length])
-            open_ = bool(self.passed[slot >> 3] >> (slot & 7) & 1)
-        self[term] = open_
-        return open_
-
-
-class Tally:
-    """Documents and occurrences of whole terms per language and source, and documents of beginnings per language."""
-
-    def __init__(self):
-        self.whole: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-        self.begun: dict[bytes, Counter] = defaultdict(Counter)
-
-    def __len__(self) -> int:
-        return sum(len(times) for _, times in self.whole.values()) + sum(map(len, self.begun.values()))
-
-    def add(self, lang: bytes, source: bytes, found: Counter, length: int) -> None:
-        short = {t: n for t, n in found.items() if len(t) <= length}
-        documents, times = self.whole[lang, source]
-        documents.update(short.keys())
-        times.update(short)
-        if len(short) < len(found):
-            self.begun[lang].update({t[:length] for t in found if len(t) > length})
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        parts = [(lang, source, documents, times) for (lang, source), (documents, times) in self.whole.items()]
-        parts += [(lang, None, documents, dict.fromkeys(documents, 0)) for lang, documents in self.begun.items()]
-        for lang, source, documents, times in parts:
-            columns = [[lang] * len(times), [source] * len(times), list(times), [documents[t] for t in times], list(times.values())]
-            kinds = [pa.binary()] * 3 + [pa.int64()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "term", "documents", "times"])
-
-
-def count_level(groups: DataFrame, last: int, length: int, passed: bytes | None, most: int = 500_000) -> DataFrame:
-    """Counts of whole terms of up to ``length`` bytes, and of beginnings of that length of longer ones.
-
-    ``groups`` has lang, source and text as binary.  Terms of up to ``last``
-    bytes, and those whose beginning of that length is not in ``passed``, are
-    left out.  Each row counts the documents and occurrences in a part of the
-    table; rows of beginnings have no source.  A task holds about ``most`` counts.
+    Terms are runs of letters and of characters beyond ASCII, with A to Z in lower case.
+    """
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    values = texts.buffers()[2]
+    data = TERM_BYTES[np.frombuffer(values, np.uint8)[edges[0] : edges[-1]]] if values else np.zeros(0, np.uint8)
+    edges = edges - edges[0]
+    inside = np.append(data != 0, False)
+    # A term ends with its text, even where the next one goes on with a letter.
+    apart = np.zeros(len(inside), bool)
+    apart[edges] = True
+    starts = np.flatnonzero(inside & (apart | np.append(True, ~inside[:-1])))
+    lengths = np.flatnonzero(inside[:-1] & (apart | ~inside)[1:]) + 1 - starts
+    kept = lengths > longer
+    letters = data[inside[:-1]]
+    if longer:
+        letters = letters[np.repeat(kept, lengths)]
+    offsets = np.append(0, np.cumsum(lengths[kept])).astype(np.int32)
+    terms = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return terms.dictionary_encode(), np.searchsorted(edges, starts[kept], "right") - 1
+
+
+def _totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each key once, and the sums of its values."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, *(np.bincount(at, v, len(found)).astype(np.int64) for v in values)
+
+
+def count_terms(langs: pa.Array, sources: pa.Array, texts: pa.Array, last: int, length: int) -> pa.Table:
+    """Documents and occurrences of each term of over ``last`` bytes, by language and source.
+
+    Longer terms than ``length`` are cut to that length and counted by language
+    alone, without a source and without occurrences.
+    """
+    terms, owners = terms_of(texts, last)
+    codes, words = terms.indices.to_numpy().astype(np.int64), terms.dictionary
+    langs, sources = langs.dictionary_encode(), sources.dictionary_encode()
+    lang_of, source_of = (x.indices.to_numpy().astype(np.int64) for x in (langs, sources))
+    begun = pc.binary_length(words).to_numpy() > length
+    cut = pc.binary_slice(words, 0, length).dictionary_encode()
+
+    pairs, times = np.unique(owners * len(words) + codes, return_counts=True)
+    owner, code = np.divmod(pairs, max(1, len(words)))
+    whole = ~begun[code]
+    group = (lang_of[owner] * len(sources.dictionary) + source_of[owner]) * len(words) + code
+    group, documents, times = _totals(group[whole], np.ones(whole.sum()), times[whole])
+    group, code = np.divmod(group, max(1, len(words)))
+    lang, source = np.divmod(group, max(1, len(sources.dictionary)))
+    rows = pa.table([langs.dictionary.take(lang), sources.dictionary.take(source), words.take(code), documents, times], schema=LEVEL)
+
+    short = cut.indices.to_numpy().astype(np.int64)[codes[begun[codes]]]
+    pairs = np.unique(owners[begun[codes]] * len(cut.dictionary) + short)
+    owner, short = np.divmod(pairs, max(1, len(cut.dictionary)))
+    group, documents = _totals(lang_of[owner] * len(cut.dictionary) + short, np.ones(len(short)))
+    lang, short = np.divmod(group, max(1, len(cut.dictionary)))
+    begun_rows = [langs.dictionary.take(lang), pa.nulls(len(lang), pa.binary()), cut.dictionary.take(short), documents, np.zeros(len(lang), np.int64)]
+    return pa.concat_tables([rows, pa.table(begun_rows, schema=LEVEL)])
+
+
+def filter_slots(langs: pa.ChunkedArray, terms: pa.ChunkedArray, length: int) -> np.ndarray:
+    """A slot of the filter for each language and first ``length`` bytes of a term, which has at least as many."""
+    langs, terms = langs.combine_chunks().dictionary_encode(), terms.combine_chunks()
+    if not len(terms):
+        return np.zeros(0, np.int64)
+    seeds = np.array([zlib.crc32(lang) for lang in langs.dictionary.to_pylist()], np.uint64)
+    starts = np.frombuffer(terms.buffers()[1], np.int32)[terms.offset :][: len(terms)]
+    data = np.frombuffer(terms.buffers()[2], np.uint8)
+    out = seeds[langs.indices.to_numpy()]
+    for i in range(length):
+        out = out * np.uint64(0x100000001B3) + data[starts + i]
+    return (mix(out) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def count_level(groups: DataFrame, last: int, length: int, passed: np.ndarray | None, chunk: int = 1 << 24, most: int = 2_000_000) -> DataFrame:
+    """``count_terms`` over all of ``groups`` (lang, source, text as binary), less the terms whose beginning was dropped.
+
+    Terms go on if their first ``last`` bytes are in the filter ``passed``.  A
+    task takes texts of about ``chunk`` bytes at a time, and adds up its counts
+    until there are ``most``.
     """
     shared = groups.sparkSession.sparkContext.broadcast(passed)
 
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        if len(tables) == 1:
+            return tables[0]
+        keys = LEVEL.names[:3]
+        return pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("documents", "sum"), ("times", "sum")]).rename_columns(LEVEL.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fates: dict[bytes, Beginnings] = {}
-        tally = Tally()
+        tables: list[pa.Table] = []
         for batch in batches:
-            for at, (lang, source, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                if lang not in fates:
-                    fates[lang] = Beginnings(lang, last, shared.value)
-                fate = fates[lang]
-                tally.add(lang, source, Counter([t for t in terms_of(text) if fate[t]]), length)
-                if at % 256 == 255 and len(tally) > most:
-                    yield from tally.rows()
-                    tally = Tally()
-        yield from tally.rows()
+            ends = np.cumsum(pc.binary_length(batch.column(2)).to_numpy())
+            start = 0
+            while start < batch.num_rows:
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + chunk, "right")))
+                counts = count_terms(*batch.slice(start, stop - start).columns, last, length)
+                if last:
+                    slots = filter_slots(counts["lang"], counts["term"], last)
+                    counts = counts.filter(pa.array(shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1))
+                tables.append(counts)
+                start = stop
+            if sum(t.num_rows for t in tables) > most:
+                yield from merged(tables).to_batches(100_000)
+                tables = []
+        if tables:
+            yield from merged(tables).to_batches(100_000)
 
     return groups.mapInArrow(run, "lang binary, source binary, term binary, documents long, times long")
 
 
-def _passed(beginnings: DataFrame) -> bytes | None:
+def filter_of(beginnings: DataFrame, length: int) -> np.ndarray | None:
     """A bit for the slot of each beginning, in a filter of fixed size; None if there are no beginnings.
 
     Others may share a slot: they are counted once more, and then dropped by their counts.
     """
-    slot = F.crc32(F.concat("lang", F.lit(b"\0"), "term")) % FILTER_BITS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(lambda batch: pa.Table.from_batches([batch]), batches):
+            yield pa.RecordBatch.from_arrays([pa.array(filter_slots(table["lang"], table["term"], length))], names=["slot"])
+
+    slots = beginnings.select("lang", "term").mapInArrow(run, "slot long")
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    words = beginnings.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     if not words.num_rows:
         return None
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits.astype("<i8").tobytes()
+    return bits.view(np.uint8)
 
 
-def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 6) -> DataFrame:
+def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 8) -> DataFrame:
     """Terms in at least ``least`` documents of their language: (lang, source, term, times, everywhere, leads).
 
     ``times`` counts a term in a source, ``everywhere`` in the language, and
@@ -132,15 +169,15 @@ def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 6) -> Da
     """
     groups = docs.select(*(F.coalesce(F.col(c), F.lit("")).cast("binary").alias(c) for c in ("lang", "source", "text")))
     last, length, passed, kept = 0, first_length, None, []
-    while not kept or passed:
+    while not kept or passed is not None:
         level = count_level(groups, last, length, passed).repartition("lang", "term")
         merged = level.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times"))
-        same = Window.partitionBy("lang", "term", F.col("source").isNull())
+        same = Window.partitionBy("term", "lang", F.col("source").isNull())  # rows are sorted by the start of their term first
         merged = merged.withColumn("_in", F.sum("documents").over(same)).where(F.col("_in") >= least)
         merged = merged.withColumn("everywhere", F.sum("times").over(same)).withColumn("leads", F.min("source").over(same) == F.col("source"))
         level = stage(merged.drop("_in", "documents"), f"terms-of-{length}-bytes")
         kept.append(level.where("source is not null"))
-        passed = _passed(level.where("source is null"))
+        passed = filter_of(level.where("source is null"), length)
         last, length = length, 2 * length
     terms = kept[0]
     for more in kept[1:]:
