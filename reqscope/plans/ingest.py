@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reqscope.operators.joins import broadcast_if_small
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, path_report, tag_report
 from reqscope.operators.requests import outcome
+from reqscope.plans import catalog
 from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUEST_COLUMNS, REQUESTS, TAG_REPORT
 from reqscope.sources import store
 from reqscope.sources.jsonl import load_lines
@@ -31,10 +32,11 @@ from reqscope.sources.packets import decode_packets, rejects
 
 @dataclass(frozen=True)
 class FeedStore:
-    """Folders of one feed's stored tables below a store root."""
+    """Folders of one feed's stored tables below a store root, and the database that shows them to SQL users, if any."""
 
     root: str
     feed: str = "php"
+    database: str | None = None
 
     @property
     def raw(self) -> str:
@@ -90,6 +92,12 @@ def ingest_php_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> N
     written = store.read_batch(spark, target.raw, REQUESTS, batch_key)
     store.append_batch(minute_report(written), target.minute, batch_key, sort_cols=DIMS)
     store.append_batch(tag_report(written), target.tags, batch_key, sort_cols=DIMS + PROMOTED_TAGS)
+    _show(spark, target, batch_key)
+
+
+def _show(spark: SparkSession, target: FeedStore, batch_key: str) -> None:
+    if target.database:
+        catalog.show_batch(spark, target.root, target.database, target.feed, batch_key)
 
 
 def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) -> None:
@@ -105,6 +113,7 @@ def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) ->
         store.append_batch(rejects(decoded), target.quarantine, batch_key, time_col="received_at")
     finally:
         decoded.unpersist()
+    _show(packets.sparkSession, target, batch_key)
 
 
 def stored_requests(spark: SparkSession, target: FeedStore, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from reqscope.functions import day_bucket, minute_bucket, month_key
 from reqscope.operators.partials import compact_minute_partials, compact_tag_partials
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, tag_report
+from reqscope.plans import catalog
 from reqscope.plans.ingest import FeedStore
 from reqscope.schemas import DIMS, MINUTE_REPORT, REQUESTS, TAG_REPORT
 from reqscope.sources import store
@@ -65,12 +66,21 @@ def compact_stored_reports(spark: SparkSession, target: FeedStore) -> None:
     Rows of different batches all count, even when they are equal.  Batches
     that land meanwhile are kept for the next compaction.
     """
-    for root, schema, merge in ((target.minute, MINUTE_REPORT, merge_minute_partials), (target.tags, TAG_REPORT, merge_tag_partials)):
+    reports = ((target.minute, "minute_report", MINUTE_REPORT, merge_minute_partials), (target.tags, "tag_report", TAG_REPORT, merge_tag_partials))
+    for root, part, schema, merge in reports:
         months = store.stored_months(spark, root)
         if months:
             snapshot = store.take_snapshot(spark, root, months)
             rows = store.read_snapshot(spark, root, schema, snapshot)
             store.write_generations(spark, root, merge(rows), snapshot, max(1, store.scan_partitions(rows)))
+            show_rewrite(spark, target, part, months)
+
+
+def show_rewrite(spark: SparkSession, target: FeedStore, part: str, months: list[int]) -> None:
+    """Let the SQL table of a stored table follow a rewrite of ``months``, if the store has a database."""
+    for name, (feed, of, _) in catalog.TABLES.items():
+        if target.database and (feed, of) == (target.feed, part):
+            catalog.show_rewrite(spark, target.root, target.database, name, months)
 
 
 def _with_feed(schema: T.StructType) -> T.StructType:

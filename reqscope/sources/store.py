@@ -233,6 +233,23 @@ def batch_keys(spark: SparkSession, root: str, month: int) -> list[str]:
     return sorted(keys)
 
 
+def batch_months(spark: SparkSession, root: str, batch_key: str) -> list[int]:
+    """Months in which a batch has files, from the listing of its own folders."""
+    return sorted(int(month) for month in _batch_files(spark, root, batch_key))
+
+
+def live_partitions(spark: SparkSession, root: str, months: list[int] | None = None) -> dict[tuple[int, str], str]:
+    """The folders that hold a table's live rows, by month and batch; a rewritten month has its generation as a batch."""
+    months = stored_months(spark, root) if months is None else months
+    if not months:
+        return {}
+    snapshot = take_snapshot(spark, root, months)
+    found = {(m, gen): _generation(root, m, gen) for m, gen in snapshot.generations.items()}
+    for month, keys in snapshot.stored.items():
+        found |= {(month, k): f"{root}/month={month}/batch={k}" for k in set(keys) - set(snapshot.absorbed.get(month, []))}
+    return found
+
+
 def new_generation_name() -> str:
     """A sortable, unique generation name: UTC time then a random suffix."""
     return "g" + time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]

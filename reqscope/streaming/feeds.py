@@ -45,9 +45,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, av
     return writer.start()
 
 
-def php_feed_writer(root: str, name: str = "php"):
+def php_feed_writer(root: str, name: str = "php", database: str | None = None):
     """The micro-batch function of the php stream: raw rows, both reports, rejects."""
-    target = ingest.FeedStore(root, "php")
+    target = ingest.FeedStore(root, "php", database)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -57,9 +57,9 @@ def php_feed_writer(root: str, name: str = "php"):
     return write
 
 
-def nginx_feed_writer(root: str, name: str = "nginx"):
+def nginx_feed_writer(root: str, name: str = "nginx", database: str | None = None):
     """The micro-batch function of the nginx stream: path report rows and rejects only."""
-    target = ingest.FeedStore(root, "nginx")
+    target = ingest.FeedStore(root, "nginx", database)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -101,18 +101,18 @@ def log_export_writer(transport, url: str, quarantine_root: str, feed: str = "ph
 
 def php_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None, database: str | None = None) -> StreamingQuery:
     """Start the php ingest stream over ``landing`` into the store at ``root``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, php_feed_writer(root), checkpoint, trigger_seconds, available_now, None)
+    return _start(stream, php_feed_writer(root, database=database), checkpoint, trigger_seconds, available_now, None)
 
 
 def nginx_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, database: str | None = None) -> StreamingQuery:
     """Start the nginx path-report stream over ``landing`` into the store at ``root``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, nginx_feed_writer(root), checkpoint, trigger_seconds, available_now, None)
+    return _start(stream, nginx_feed_writer(root, database=database), checkpoint, trigger_seconds, available_now, None)
 
 
 def routed_feed_stream(spark: SparkSession, landing: str, feeds: DataFrame, root: str, checkpoint: str,

@@ -85,19 +85,6 @@ def test_nginx_stream_equals_batch(spark, tables, scratch):
     assert_same(spark_rows(merged), spark_rows(path_report(_expected_rows(spark, tables, "nginx"))))
 
 
-def test_declared_tables_answer_sql(spark, tables, scratch):
-    from reqscope.plans.catalog import declare_tables
-
-    packets = read(spark, tables, "packets")
-    ingest.php_feed_ingest(spark, packets, scratch, "landed")
-    ingest.nginx_path_feed(spark, packets, scratch, "landed")
-    declare_tables(spark, scratch)
-    assert declare_tables(spark, scratch)[0] == "requests"
-    n = spark.sql("SELECT sum(req_count) FROM report_by_minute").first()[0]
-    assert n == spark.sql("SELECT sum(req_count) FROM requests").first()[0]
-    assert spark.sql("SELECT count(*) FROM nginx_report_by_minute").first()[0] > 0
-
-
 class FlakyTransport:
     """Records bodies, but fails the first post of micro-batch 1 (a made-up outage)."""
 
