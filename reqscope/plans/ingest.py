@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reqscope.operators.joins import broadcast_if_small
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, path_report, tag_report
 from reqscope.operators.requests import outcome
+from reqscope.operators.sketches import LATENCY_REPORT, latency_by_grain, latency_report
 from reqscope.plans import catalog
 from reqscope.schemas import DIMS, MINUTE_REPORT, PACKETS, PROMOTED_TAGS, REJECTS, REQUEST_COLUMNS, REQUESTS, TAG_REPORT
 from reqscope.sources import store
@@ -50,6 +51,10 @@ class FeedStore:
     def tags(self) -> str:
         return f"{self.root}/{self.feed}_tag_report"
 
+    @property
+    def latency(self) -> str:
+        return f"{self.root}/{self.feed}_latency_report"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/{self.feed}_quarantine"
@@ -131,6 +136,16 @@ def stored_tag_report(spark: SparkSession, target: FeedStore) -> DataFrame:
     return merge_tag_partials(store.read_table(spark, target.tags, TAG_REPORT))
 
 
+def add_latency_report(requests: DataFrame, target: FeedStore, batch_key: str) -> None:
+    """Store one batch's sketches of request times and scripts; the same batch stored again is replaced."""
+    store.append_batch(latency_report(requests), target.latency, batch_key)
+
+
+def stored_latency(spark: SparkSession, target: FeedStore) -> DataFrame:
+    """Percentiles and distinct scripts per server and hour, day and month, from the stored sketches alone."""
+    return latency_by_grain(store.read_table(spark, target.latency, LATENCY_REPORT))
+
+
 def stored_quarantine(spark: SparkSession, target: FeedStore) -> DataFrame:
     """The stored quarantine of a feed."""
     return store.read_table(spark, target.quarantine, REJECTS, time_col="received_at")

@@ -76,6 +76,36 @@ def compact_stored_reports(spark: SparkSession, target: FeedStore) -> None:
             show_rewrite(spark, target, part, months)
 
 
+def expire_requests(spark: SparkSession, target: FeedStore, days: int = 1) -> dt.datetime | None:
+    """Delete raw rows from before midnight UTC of the newest row's day, less ``days``; return that time.
+
+    Reports are left alone.  The months concerned are written anew without the
+    expired rows, and readers switch to the new files in one step.  Then the
+    files that held expired rows are overwritten, so a query that was already
+    reading them fails and has to run again.  Running the job again deletes
+    nothing more, and finishes one that was interrupted.
+    """
+    months = store.stored_months(spark, target.raw)
+    newest = None
+    for month in reversed(months):
+        newest = store.read_month(spark, target.raw, REQUESTS, month).agg(F.max(day_bucket("timestamp")).cast("long")).first()[0]
+        if newest is not None:
+            break
+    if newest is None:
+        return None
+    cutoff = dt.datetime.fromtimestamp(newest, dt.timezone.utc) - dt.timedelta(days=days)
+    expired = F.col("timestamp") < F.lit(cutoff)
+    months = [m for m in months if m <= cutoff.year * 100 + cutoff.month]
+    if months:
+        snapshot = store.take_snapshot(spark, target.raw, months)
+        rows = store.read_snapshot(spark, target.raw, REQUESTS, snapshot)
+        if not rows.where(expired).isEmpty():
+            store.write_generations(spark, target.raw, rows.where(~expired), snapshot, max(1, store.scan_partitions(rows)))
+            show_rewrite(spark, target, "requests", months)
+        store.erase_replaced(spark, target.raw, REQUESTS, months)
+    return cutoff
+
+
 def show_rewrite(spark: SparkSession, target: FeedStore, part: str, months: list[int]) -> None:
     """Let the SQL table of a stored table follow a rewrite of ``months``, if the store has a database."""
     for name, (feed, of, _) in catalog.TABLES.items():

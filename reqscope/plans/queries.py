@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqscope.operators import analytics, models, packets as packet_ops, partials, percentiles
+from reqscope.operators import analytics, causes, models, packets as packet_ops, partials, percentiles
 from reqscope.operators.logs import label_sets as label_sets_of, log_lines as log_lines_of, log_streams as log_streams_of
 from reqscope.operators.reports import fold_paths, minute_report as minute_report_of, path_report as path_report_of
 from reqscope.operators.reports import tag_report as tag_report_of
@@ -481,3 +481,41 @@ def flagship(spark: SparkSession, d: str) -> DataFrame:
     """The minute report of the php feed, straight from landed packets."""
     configure(spark)
     return minute_report_of(_packet_requests(spark, d, "php").select(*DIMS, *[c for c in REQUESTS.fieldNames() if c not in DIMS]))
+
+
+# -- causes of slow requests -----------------------------------------------------
+
+def report_dimension_cost(spark: SparkSession, d: str) -> DataFrame:
+    """How many rows each dimension adds to the minute report of busy traffic."""
+    configure(spark)
+    return causes.report_dimension_cost(read(spark, d, "busy_requests"))
+
+
+def slow_hosts_daily(spark: SparkSession, d: str) -> DataFrame:
+    """Hosts that answer slower than their peers do for the same scripts."""
+    configure(spark)
+    return causes.slow_hosts_daily(_requests(spark, d))
+
+
+def latency_drift_by_script(spark: SparkSession, d: str) -> DataFrame:
+    """Scripts that grow slower little by little, and since when."""
+    configure(spark)
+    return causes.latency_drift(_requests(spark, d))
+
+
+def release_comparison(spark: SparkSession, d: str, base: str = "1.1.0", new: str = "2.0.1") -> DataFrame:
+    """Latency and errors per script in two versions of the application."""
+    configure(spark)
+    return causes.release_comparison(_requests(spark, d), base, new)
+
+
+def slow_request_causes(spark: SparkSession, d: str) -> DataFrame:
+    """Which timers take longer in a script's slowest requests than in its others."""
+    configure(spark)
+    return causes.slow_request_causes(_requests(spark, d))
+
+
+def stored_report_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """How recent each feed's stored minute reports are, and how many batches await compaction."""
+    configure(spark)
+    return causes.report_freshness(read(spark, d, "report_partials"), read(spark, d, "compacted_batches"))

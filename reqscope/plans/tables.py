@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqscope.schemas import FEEDS, PACKETS, REPORT_PARTIALS, REQUEST_LINES, REQUESTS, TAG_PARTIALS
+from reqscope.schemas import COMPACTED_BATCHES, FEEDS, PACKETS, REPORT_PARTIALS, REQUEST_LINES, REQUESTS, TAG_PARTIALS
 
 SCHEMAS = {
     "packets": PACKETS,
@@ -13,6 +13,8 @@ SCHEMAS = {
     "report_partials": REPORT_PARTIALS,
     "tag_partials": TAG_PARTIALS,
     "feeds": FEEDS,
+    "busy_requests": REQUESTS,
+    "compacted_batches": COMPACTED_BATCHES,
 }
 
 

@@ -141,6 +141,14 @@ REPORT_PARTIALS = T.StructType(
 )
 TAG_PARTIALS = T.StructType(list(TAG_REPORT.fields) + [T.StructField("flush_id", T.LongType())])
 
+COMPACTED_BATCHES = T.StructType(
+    [
+        T.StructField("flush_id", T.LongType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("compacted_at", T.TimestampType()),
+    ]
+)
+
 FEEDS = T.StructType(
     [
         T.StructField("feed", T.StringType()),

@@ -329,6 +329,31 @@ def write_generations(spark: SparkSession, root: str, rows: DataFrame, snapshot:
     return gen
 
 
+def erase_replaced(spark: SparkSession, root: str, schema: T.StructType, months: list[int]) -> None:
+    """Overwrite the replaced batches and generations of ``months``, so that their rows are gone from storage.
+
+    One job for all folders: each gets a single row of nulls, which readers
+    never see because a newer generation stands in for the folder.
+    """
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return
+    live, absorbed = _live(manifest, F.col("month").isin(*months))
+    stored = {m: set(batch_keys(spark, root, m)) for m in months}
+    batches = [(m, b) for m, keys in absorbed.items() for b in keys if b in stored[m]]
+    old = [(r["gen"], r["month"]) for r in manifest.where(F.col("month").isin(*months)).select("gen", "month").distinct().collect()]
+    written = {g for g in old if (g[1], g[0]) not in live and _read_or_none(spark, schema, _generation(root, g[1], g[0])) is not None}
+    _blank(spark, root, schema, batches, ("month", "batch"))
+    _blank(spark, f"{root}/{GENERATIONS}", schema, sorted(written), ("gen", "month"))
+
+
+def _blank(spark: SparkSession, folder: str, schema: T.StructType, partitions: list[tuple], names: tuple[str, str]) -> None:
+    if partitions:
+        rows = spark.createDataFrame(partitions, list(names)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema), *names)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+        writer.partitionBy(*names).parquet(folder)
+
+
 def read_month(spark: SparkSession, root: str, schema: T.StructType, month: int) -> DataFrame:
     """Live rows of one month."""
     y, m = divmod(month, 100)
