@@ -19,6 +19,7 @@ from reqscope.sources.packets import decode_packets, rejects
 
 DEFAULT_BODY_BYTES = 8_000_000
 DEFAULT_STREAMS_PER_BODY = 1000
+PART_ROWS = 10_000
 PUSH_BODY_SCHEMA = "struct<streams:array<struct<labels:string,entries:array<struct<ts:string,line:string>>>>>"
 
 
@@ -47,14 +48,15 @@ def deliver_lines(requests: DataFrame, transport, sink_url: str, table: str, bat
     return deliver(bodies, transport, insert_url(sink_url, table), "text/plain")
 
 
-def _export(packets: DataFrame, feed: str, quarantine_root: str, batch_key: str, parts: int,
+def _export(packets: DataFrame, feed: str, quarantine_root: str, batch_key: str, part_rows: int,
             send: Callable[[DataFrame], dict]) -> dict:
     """Decode one feed's packets, quarantine the rejects and ``send`` the request rows of the rest.
 
-    Packets are dealt to ``parts`` tasks and ordered by their content, so a
-    batch that runs again, on whatever cluster, cuts the same bodies.
+    Packets are dealt to tasks of about ``part_rows`` and ordered by their
+    content, so a batch that runs again, on whatever cluster, cuts the same bodies.
     """
     own = packets.select(*PACKETS.fieldNames()).where(F.col("feed") == feed)
+    parts = own.count() // part_rows + 1
     own = own.repartition(parts, "received_at", "payload").sortWithinPartitions("received_at", "payload")
     decoded = outcome(decode_packets(own, keep_payload=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -65,16 +67,16 @@ def _export(packets: DataFrame, feed: str, quarantine_root: str, batch_key: str,
 
 
 def log_export(packets: DataFrame, transport, url: str, quarantine_root: str, batch_key: str, feed: str = "php",
-               limit: int = DEFAULT_STREAMS_PER_BODY, parts: int = 16) -> dict:
+               limit: int = DEFAULT_STREAMS_PER_BODY, part_rows: int = PART_ROWS) -> dict:
     """Push the log streams of one feed's packets; rejected packets go to the quarantine."""
-    return _export(packets, feed, quarantine_root, batch_key, parts,
+    return _export(packets, feed, quarantine_root, batch_key, part_rows,
                    lambda rows: deliver_log_streams(log_streams(rows), transport, url, batch_key, limit))
 
 
 def insert_packets(packets: DataFrame, transport, sink_url: str, table: str, quarantine_root: str, batch_key: str,
-                   feed: str = "php", cap_bytes: int = DEFAULT_BODY_BYTES, parts: int = 16) -> dict:
+                   feed: str = "php", cap_bytes: int = DEFAULT_BODY_BYTES, part_rows: int = PART_ROWS) -> dict:
     """Post one feed's packets to the table store as JSON lines; rejected packets go to the quarantine."""
-    return _export(packets, feed, quarantine_root, batch_key, parts,
+    return _export(packets, feed, quarantine_root, batch_key, part_rows,
                    lambda rows: deliver_lines(rows, transport, sink_url, table, batch_key, cap_bytes))
 
 

@@ -17,9 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqscope.functions import hour_bucket
 from reqscope.operators.joins import broadcast_if_small
 from reqscope.operators.reports import merge_minute_partials, merge_tag_partials, minute_report, path_report, tag_report
 from reqscope.operators.requests import outcome
@@ -31,6 +33,10 @@ from reqscope.sources.jsonl import load_lines
 from reqscope.sources.packets import decode_packets, rejects
 
 
+# Packets that were stored, by hour of arrival (Unix seconds) and batch.
+SEEN = "received_at timestamp, digest string, hour long, batch string"
+
+
 @dataclass(frozen=True)
 class FeedStore:
     """Folders of one feed's stored tables below a store root, and the database that shows them to SQL users, if any."""
@@ -51,6 +57,10 @@ class FeedStore:
     def tags(self) -> str:
         return f"{self.root}/{self.feed}_tag_report"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/{self.feed}_seen_packets"
+
     @property
     def latency(self) -> str:
         return f"{self.root}/{self.feed}_latency_report"
@@ -121,6 +131,31 @@ def ingest_nginx_batch(packets: DataFrame, target: FeedStore, batch_key: str) ->
     _show(packets.sparkSession, target, batch_key)
 
 
+def drop_repeats(packets: DataFrame, target: FeedStore, batch_key: str) -> DataFrame:
+    """The feed's packets that no other batch has stored, each once; remembers them as those of this batch.
+
+    Copies of a packet have the same arrival time, so digests are kept by hour
+    of arrival, and a batch is compared with the hours it has itself, however
+    long ago they were.  No packet is too old to be stored or to be recognised.
+    The same batch run again finds the same packets new.  The result is cached;
+    the caller frees it.
+    """
+    spark = packets.sparkSession
+    own = _feed(packets, target.feed).withColumn("digest", F.sha2("payload", 256)).dropDuplicates(["received_at", "digest"])
+    own = own.withColumn("hour", hour_bucket("received_at").cast("long"))
+    hours = [r.hour for r in own.select("hour").distinct().collect()]
+    try:
+        seen = spark.read.schema(SEEN).parquet(target.seen).where(F.col("hour").isin(hours) & (F.col("batch") != batch_key))
+        own = own.join(seen.select("hour", "received_at", "digest"), ["hour", "received_at", "digest"], "left_anti")
+    except AnalysisException:
+        pass  # the first batch: nothing is remembered yet
+    own = own.persist(StorageLevel.MEMORY_AND_DISK)
+    digests = own.select("received_at", "digest", "hour", F.lit(batch_key).alias("batch"))
+    writer = digests.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hour", "batch").parquet(target.seen)
+    return own
+
+
 def stored_requests(spark: SparkSession, target: FeedStore, start: str | None = None, end: str | None = None) -> DataFrame:
     """The stored raw rows of a feed, optionally within [start, end)."""
     return store.read_table(spark, target.raw, REQUESTS, start, end)

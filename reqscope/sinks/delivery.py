@@ -6,17 +6,13 @@ silently.  A retried task rebuilds and reposts the same bodies under the
 same keys, so a retry can repeat whole bodies but never splits one.
 
 Two transports are provided: ``HttpTransport`` for a real endpoint, and
-``RecordingTransport``, which writes every request it would send into a
-folder visible to all executors, one file per body key (a repeat overwrites
-the same file).  The recorder is what local runs and tests use in place of
-a server.
+``RecordingTransport``, which lets Spark write the requests it would send to a
+folder in any file system that Spark reaches.  A batch delivered again
+replaces its record.  The recorder is what runs without an endpoint use.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import tempfile
 import time
 import urllib.parse
 import urllib.request
@@ -24,7 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,17 +36,6 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def local_path(path: str) -> str:
-    """A plain file-system path for ``path``, which may be a ``file:`` URI."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"the recording transport needs a folder mounted on every executor, not {path}")
-    return path
-
-
 class DeliveryError(RuntimeError):
     """A body could not be delivered."""
 
@@ -90,18 +76,21 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RecordingTransport:
-    """Record each request as ``<folder>/<key>.json``; the folder must be shared."""
+    """Record the requests of each batch as JSON lines in ``<folder>/batch=<key>``."""
 
     folder: str
 
-    def post(self, url: str, content_type: str, key: str, body: str) -> None:
-        folder = local_path(self.folder)
-        os.makedirs(folder, exist_ok=True)
-        record = json.dumps({"key": key, "url": url, "content_type": content_type, "body": body})
-        fd, tmp = tempfile.mkstemp(dir=folder, prefix=".tmp-")
-        with os.fdopen(fd, "w", encoding="utf-8") as out:
-            out.write(record)
-        os.replace(tmp, os.path.join(folder, f"{key}.json"))
+    def record(self, bodies: DataFrame, url: str, content_type: str) -> dict:
+        """Write all of ``bodies`` in one job and return totals."""
+        batch = F.regexp_extract("body_key", r"^(.*)-p\d+-\d+$", 1)
+        requests = bodies.select(
+            F.col("body_key").alias("key"), F.lit(url).alias("url"), F.lit(content_type).alias("content_type"), "body", "items", "bytes", batch.alias("batch")
+        )
+        sent = Observation()
+        totals = [F.count("*").alias("bodies"), F.sum("items").alias("items"), F.sum("bytes").alias("bytes")]
+        writer = requests.observe(sent, *totals).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").json(self.folder)
+        return {name: value or 0 for name, value in sent.get.items()}
 
 
 def insert_url(sink_url: str, table: str) -> str:
@@ -116,6 +105,8 @@ def deliver(bodies: DataFrame, transport, url: str, content_type: str) -> dict:
 
     Runs as one Spark job; a failed post fails it.
     """
+    if isinstance(transport, RecordingTransport):
+        return transport.record(bodies, url, content_type)
 
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -133,7 +124,7 @@ def deliver(bodies: DataFrame, transport, url: str, content_type: str) -> dict:
 
 def recorded_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests a ``RecordingTransport`` recorded, one row per body."""
-    plain = local_path(folder)
-    if not os.path.isdir(plain) or not any(n.endswith(".json") for n in os.listdir(plain)):
+    try:
+        return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(folder)
+    except AnalysisException:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).option("multiLine", "true").json(f"{folder}/*.json")

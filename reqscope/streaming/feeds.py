@@ -45,14 +45,25 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, av
     return writer.start()
 
 
-def php_feed_writer(root: str, name: str = "php", database: str | None = None):
-    """The micro-batch function of the php stream: raw rows, both reports, rejects."""
+def php_feed_writer(root: str, name: str = "php", database: str | None = None, repeats: bool = True):
+    """The micro-batch function of the php stream: raw rows, both reports, rejects.
+
+    Without ``repeats``, a packet that landed before, in whatever batch, is left out.
+    """
     target = ingest.FeedStore(root, "php", database)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        ingest.ingest_php_batch(batch, target, batch_key(name, batch_id))
+        key = batch_key(name, batch_id)
+        if repeats:
+            ingest.ingest_php_batch(batch, target, key)
+            return
+        packets = ingest.drop_repeats(batch, target, key)
+        try:
+            ingest.ingest_php_batch(packets, target, key)
+        finally:
+            packets.unpersist()
 
     return write
 
@@ -101,10 +112,11 @@ def log_export_writer(transport, url: str, quarantine_root: str, feed: str = "ph
 
 def php_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS, available_now: bool = False,
-                    max_files_per_trigger: int | None = None, database: str | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None, database: str | None = None,
+                    repeats: bool = True) -> StreamingQuery:
     """Start the php ingest stream over ``landing`` into the store at ``root``."""
     stream = read_packets(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, php_feed_writer(root, database=database), checkpoint, trigger_seconds, available_now, None)
+    return _start(stream, php_feed_writer(root, database=database, repeats=repeats), checkpoint, trigger_seconds, available_now, None)
 
 
 def nginx_feed_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reqscope.operators.logs import log_streams
 from reqscope.plans import export
-from reqscope.sinks.delivery import RecordingTransport
+from reqscope.sinks.delivery import RecordingTransport, recorded_requests
 from reqscope.sources.jsonl import jsonl_lines
 from tests.compare import assert_same, spark_rows
 from tests.rows import request, requests_df
@@ -42,8 +42,7 @@ def test_line_delivery_respects_the_cap_and_loses_nothing(spark, scratch):
     assert totals["items"] == rows.count() == delivered.count()
     assert_same(spark_rows(delivered.select("line")), spark_rows(jsonl_lines(rows)))
     assert {r["statement"] for r in delivered.collect()} == {"INSERT INTO db.requests FORMAT JSONEachRow"}
-    for name in os.listdir(sink.folder):
-        body = json.load(open(os.path.join(sink.folder, name)))["body"]
+    for (body,) in recorded_requests(spark, sink.folder).select("body").collect():
         assert len(body.encode()) <= 2000 or body.count("\n") == 1
 
 
@@ -55,7 +54,7 @@ def test_failed_post_fails_the_job(spark):
 def test_empty_input_posts_nothing(spark, scratch):
     sink = RecordingTransport(f"{scratch}/sink")
     totals = export.deliver_log_streams(log_streams(_rows(spark).limit(0)), sink, "http://logs.test/push", "t")
-    assert totals["bodies"] == 0 and not os.path.exists(sink.folder)
+    assert totals["bodies"] == 0 and recorded_requests(spark, sink.folder).count() == 0
 
 
 def test_push_body_law_on_stored_rows(spark, data_root):
@@ -113,12 +112,10 @@ def test_http_transport_retries_then_fails(monkeypatch):
         transport.post("http://logs.test/push", "application/json", "k2", "{}")
 
 
-def test_recording_transport_accepts_file_uris(spark, scratch):
-    from reqscope.sinks.delivery import local_path
-
+def test_a_batch_delivered_again_replaces_its_record(spark, scratch):
     sink = RecordingTransport(f"file://{scratch}/sink")
-    sink.post("http://logs.test/push", "application/json", "k", '{"streams":[]}')
-    assert os.listdir(f"{scratch}/sink") == ["k.json"]
-    assert local_path("file:/tmp/x") == "/tmp/x"
-    with pytest.raises(ValueError):
-        local_path("hdfs://cluster/x")
+    for key, n in (("a", 57), ("b", 5), ("a", 8)):
+        totals = export.deliver_lines(_rows(spark, n), sink, "http://store.test/", "db.requests", key, cap_bytes=2000)
+        assert totals["items"] == n and totals["bodies"] > 0
+    assert export.recorded_lines(spark, sink.folder).count() == 13
+    assert {r.key[0] for r in recorded_requests(spark, sink.folder).collect()} == {"a", "b"}

@@ -89,15 +89,15 @@ class FlakyTransport:
     """Records bodies, but fails the first post of micro-batch 1 (a made-up outage)."""
 
     def __init__(self, folder, marker):
-        from reqscope.sinks.delivery import RecordingTransport
-
-        self.sink, self.marker = RecordingTransport(folder), marker
+        self.folder, self.marker = folder, marker
 
     def post(self, url, content_type, key, body):
         if "-000000000001-" in key and not os.path.exists(self.marker):
             open(self.marker, "w").close()
             raise RuntimeError("log store unavailable")
-        self.sink.post(url, content_type, key, body)
+        os.makedirs(self.folder, exist_ok=True)
+        with open(f"{self.folder}/{key}.json", "w") as record:
+            json.dump({"key": key, "url": url, "content_type": content_type, "body": body}, record)
 
 
 def test_log_stream_fails_loudly_and_recovers_on_restart(spark, tables, scratch):
