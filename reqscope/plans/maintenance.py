@@ -27,6 +27,14 @@ def scan_requests_range(spark: SparkSession, raw_root: str, start: str, end: str
     return store.read_table(spark, raw_root, REQUESTS, start, end)
 
 
+def host_requests(spark: SparkSession, raw_root: str, hostname: str) -> DataFrame:
+    """All stored raw rows of one host, from all months.
+
+    Batches stored with ``lookup="hostname"`` are skipped where their filters rule the host out.
+    """
+    return store.read_table(spark, raw_root, REQUESTS).where(F.col("hostname") == hostname)
+
+
 def compact_raw_month(spark: SparkSession, raw_root: str, month: int, files: int | None = None) -> DataFrame:
     """Rewrite one closed month into fewer time-ordered files; return the month read back.
 

@@ -110,11 +110,15 @@ def _timestamp_stats(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "timestamp", sort_cols: list[str] | None = None) -> None:
+def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "timestamp", sort_cols: list[str] | None = None,
+                 lookup: str | None = None) -> None:
     """Write ``df`` as batch ``batch_key``, replacing any earlier copy of it.
 
     Rows are partitioned by the UTC month of ``time_col`` and ordered by it
-    within each file, so Parquet min/max statistics skip files on time.
+    within each file, so Parquet min/max statistics skip files on time.  With
+    ``lookup``, rows that are equal in that column also share files, a very
+    frequent value being spread over several, and Bloom filters let a search
+    for one value skip the others.
     """
     _timestamp_stats(df.sparkSession)
     # Partition columns lead, so the writer's required ordering is already met
@@ -123,9 +127,14 @@ def append_batch(df: DataFrame, root: str, batch_key: str, time_col: str = "time
     out = df.withColumn("month", month_key(time_col)).withColumn("batch", F.lit(batch_key))
     spark = df.sparkSession
     before = _batch_files(spark, root, batch_key)
+    filters = {}
+    if lookup:
+        out = out.hint("rebalance", "month", lookup)
+        filters = {f"parquet.bloom.filter.enabled#{lookup}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
     (
         out.sortWithinPartitions(*order)
         .write.mode("overwrite")
+        .options(**filters)
         .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch")

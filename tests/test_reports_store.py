@@ -110,3 +110,20 @@ def test_stored_files_are_ordered_by_time(spark, scratch):
     for f in files:
         ts = pq.read_table(f, columns=["timestamp"]).column(0).to_pylist()
         assert ts == sorted(ts), f
+
+
+def test_looking_up_a_host_skips_files_of_others(spark, scratch):
+    hosts = [f"web{i}" for i in range(40)] + ["WEB7", "web7 "]
+    rows = [request(f"2024-0{1 + i % 2}-10 10:00:{i % 60:02d}", host=h) for i in range(50) for h in [*hosts, *["web1"] * 40]]
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "500b")
+    try:
+        store.append_batch(requests_df(spark, rows), scratch, "a", lookup="hostname")
+    finally:
+        spark.conf.unset(size)
+    found = maintenance.host_requests(spark, scratch, "web7")
+    assert [r.hostname for r in found.collect()] == ["web7"] * 50
+    assert maintenance.host_requests(spark, scratch, "web1").count() == 50 * 41
+    plan = found._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    assert 50 <= scan.metrics().apply("numOutputRows").value() < len(rows) / 3
