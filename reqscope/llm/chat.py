@@ -86,7 +86,10 @@ def render(role: str, action: str, gaps: tuple[str, ...], text: str) -> str:
     """One turn in the chat format: its header and text, or a line more of the turn it merges into.
 
     A turn ends where the next header begins, so turns can be rendered apart.
+    In texts ``<|`` becomes ``<||``, so no text can pass for a header; the way
+    back is to take one bar from each ``<||``.
     """
+    text = text.replace("<|", "<||")
     empty = "".join(f"<|{gap}|>\n" for gap in gaps)
     return f"{empty}{'' if action == 'merge' else f'<|{role}|>' + chr(10)}{text}\n"
 

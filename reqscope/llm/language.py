@@ -7,9 +7,8 @@ those of all its bytes.  Training is backpropagation through time in numpy.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -152,7 +151,7 @@ def learn_languages(samples: DataFrame, texts_per_language: int = 150, windows_p
     return ByteGru(languages).train(x, np.array([k for k, _ in data]))
 
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def label_languages(docs: DataFrame, model: ByteGru | None) -> DataFrame:

@@ -49,18 +49,28 @@ _WORDS = (
 _BOILERPLATE = re.compile(rf"{_WORDS}(?:[-_]+{_WORDS})*")
 _HIDDEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 
+_IDEOGRAPH = re.compile("[\u2e80-\ud7ff\U00020000-\U0003ffff]")  # scripts without blanks between words
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_FORM_END = re.compile(r"</form\b", re.I)
+_CONTENT = re.compile(r"<(?:article|main|h1)\b", re.I)
+_PARAGRAPH = re.compile(r"<p\b", re.I)
+
 GONE = "removed"  # stands for an element that was left out; it only ends a block
+UNKNOWN_TAG = -0.2
 Token = tuple[str, str]  # (tag name with "/" before an end tag, "") or ("", text)
 
 
-def _is_boilerplate(name: str, attributes: str) -> bool:
-    if name in _NEVER:
+def _is_boilerplate(name: str, attributes: str, titled: bool) -> bool:
+    """Whether to leave an element out; ``titled`` ones are headings, or headers and forms that hold content."""
+    if name in _NEVER and not titled:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
     values = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
     if values.get("hidden", "until-found").lower() != "until-found" or _HIDDEN.search(values.get("style", "")):
         return True
+    if titled:
+        return False
     marks = " ".join(values.get(key, "") for key in ("class", "id", "role")).lower().split()
     return any(map(_BOILERPLATE.fullmatch, marks))
 
@@ -95,10 +105,18 @@ def _follow(inside: list[str], name: str, ends: bool, empty: bool) -> bool:
     return True
 
 
+def _holds_content(page: str, at: int) -> bool:
+    """Whether the form that begins at ``at`` has an article, a main heading or three paragraphs in it."""
+    end = _FORM_END.search(page, at)
+    inner = page[at : end.start() if end else len(page)]
+    return bool(_CONTENT.search(inner)) or len(_PARAGRAPH.findall(inner)) >= 3
+
+
 def tokens(page: str) -> list[Token]:
     """Tags and stretches of text in page order, without elements that are never content."""
     found: list[Token] = []
     at, inside = 0, []  # the open elements from the one that is left out
+    within = 0  # articles and main elements that are open
     for m in _MARKUP.finditer(page):
         if m.start() < at:
             continue
@@ -119,11 +137,15 @@ def tokens(page: str) -> list[Token]:
             if _follow(inside, name, bool(m[1]), empty):
                 continue
             inside = []
-        if not m[1] and not empty and _is_boilerplate(name, m[3]):
+        # The header of an article holds its title, and some pages are one form from top to bottom.
+        titled = name in _HEADINGS or name == "header" and within > 0 or name == "form" and not m[1] and _holds_content(page, at)
+        if not m[1] and not empty and _is_boilerplate(name, m[3], titled):
             if name in _UNCLOSED or re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at):
                 inside = [name]
             found.append((GONE, ""))
             continue
+        if name in ("article", "main"):
+            within = max(0, within + (-1 if m[1] else 1))
         found.append((m[1] + name, ""))
     if not inside and at < len(page):
         found.append(("", page[at:]))
@@ -165,18 +187,23 @@ def learn_tag_weights(pages: DataFrame, sample_rows: int = 2000, words: float =
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"),
         F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside"),
     )
-    rows = counted.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000).collect()
+    rows = counted.collect()
     return {r.tag: min(-0.05, words * math.log((r.inside + 0.5) / (r.outside + 0.5))) for r in rows}
 
 
+def text_score(text: str) -> float:
+    """The number of words; where hardly any blanks part them, a fifth of the characters."""
+    return max(len(text.split()), 0 if text.isascii() or not _IDEOGRAPH.search(text) else len(text.strip()) / 5)
+
+
 def best_stretch(found: list[Token], weights: dict[str, float]) -> tuple[int, int]:
     """First and last token (exclusive) of the stretch with the largest sum of scores."""
     best, start, stop, total, begin = 0.0, 0, 0, 0.0, 0
     for i, (tag, text) in enumerate(found):
-        # An unknown tag costs as much as one that is a little commoner outside.
         if tag == GONE:
             continue
-        total += weights.get(tag, -1.0 if tag.lstrip("/") not in _INLINE else -0.05) if tag else len(text.split())
+        # A tag that no labelled page has says little, so even short items of a list or table outweigh theirs.
+        total += weights.get(tag, UNKNOWN_TAG if tag.lstrip("/") not in _INLINE else -0.05) if tag else text_score(text)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
