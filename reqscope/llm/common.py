@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     folder = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    staged = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _STAGED[staged] = folder
+    return staged
+
+
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def free(*staged: DataFrame) -> None:
+    """Delete tables that ``stage`` wrote, once all that was computed from them is written itself."""
+    for table in staged:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def python_values(column: pa.Array) -> list:
@@ -103,6 +117,28 @@ def shingle_hashes(words: list[str], k: int, hashes: WordHashes) -> np.ndarray:
     return mix(out + np.uint64(k))
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, name: str, bits: int = 1 << 27) -> DataFrame:
+    """The rows whose long column ``name`` occurs in ``keys``, for wide rows of which few stay.
+
+    A filter of fixed size, one bit for each hash of a key, drops most of the
+    others before the join deals the rest out, so they never cross the network.
+    """
+    slot = F.pmod(F.xxhash64(name), F.lit(bits))
+    of_key = keys.select(slot.alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = of_key.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(bits // 64, "<i8")
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+
+    @F.pandas_udf("boolean")
+    def may_occur(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.where(F.col(name).isNotNull()).where(may_occur(slot)).join(keys.select(name).distinct(), name, "left_semi")
+
+
 def _checksum(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 

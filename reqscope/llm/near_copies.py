@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqscope.llm.common import WordHashes, components, mix, shingle_hashes, stage, word_list
+from reqscope.llm.common import WordHashes, components, free, mix, semi_join, shingle_hashes, stage, word_list
 
 SHINGLE_WORDS = 5
 SKETCHES = 24
@@ -176,11 +176,9 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def aligned_pairs(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+def aligned_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b, similarity) whose texts align by at least ``least``."""
     pairs = stage(pairs, "near-pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stage(sketched.select("doc_id", "shingles").join(used, "doc_id", "left_semi"), "near-shingles")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
@@ -229,7 +227,7 @@ def _links_of_block(least: float):
     return compare
 
 
-def links_between_classes(buckets: DataFrame, classes: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+def links_between_classes(buckets: DataFrame, classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links (src, dst) that join classes (node, component) whose texts share a sketch.
 
     All texts of a bucket are compared, unless they are of one class already.
@@ -250,7 +248,6 @@ def links_between_classes(buckets: DataFrame, classes: DataFrame, sketched: Data
     dealt = stage(dealt, "near-blocks")
     block = ["key", "low", "high"]
     apart = dealt.groupBy(block).agg(several.alias("apart")).where("apart").select(block)
-    texts = sketched.select("doc_id", "shingles")
     return dealt.join(apart, block).join(texts, "doc_id").groupBy(block).applyInArrow(_links_of_block(least), "src long, dst long")
 
 
@@ -271,11 +268,14 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         sketched.select("doc_id", "keys", "rests").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-distinct"
     )
     buckets = shared_buckets(distinct)
-    links = aligned_pairs(candidate_pairs(buckets), sketched, least)
+    # Only texts that share a sketch are ever compared, so only their shingles move.
+    texts = stage(semi_join(sketched.select("doc_id", "shingles"), buckets, "doc_id"), "near-texts")
+    links = aligned_pairs(candidate_pairs(buckets), texts, least)
     classes = components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), "near-links")
-    more = stage(links_between_classes(buckets, classes, sketched, least), "near-more")
+    more = stage(links_between_classes(buckets, classes, texts, least), "near-more")
     if not more.isEmpty():
         classes = components(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(more), "near-links")
+    free(distinct, buckets, texts, more)
     # Exact copies follow the class of their first one.
     of_copies = copies.distinct().join(classes, F.col("dst") == F.col("node"), "left").select(
         F.col("src").alias("doc_id"), F.coalesce("component", "dst").alias("class_id")

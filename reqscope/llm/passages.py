@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reqscope.llm.common import mix, stage
+from reqscope.llm.common import free, mix, stage
 
 REACH = 3  # words on either side that a chunk's first word is compared with
 _ROLL = 16  # bytes that the gear hash depends on
@@ -61,8 +61,18 @@ def chunk_texts(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start += len(text) + _ROLL
 
 
+_MOST = 1023
+
+
+def _packed(words: np.ndarray) -> list[int]:
+    """The words of each chunk, of the one before and of the one after it, ten bits each; ``_MOST`` means that many or more."""
+    words = np.minimum(words, _MOST)
+    around = np.concatenate([[0], words, [0]])
+    return (words << 20 | around[:-2] << 10 | around[2:]).tolist()
+
+
 def chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, start, stop, words) of each chunk; start and stop count bytes of UTF-8."""
+    """(digest, doc_id, start, stop, sizes) of each chunk; start and stop count bytes of UTF-8, sizes are packed words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,17 +86,45 @@ def chunks(docs: DataFrame) -> DataFrame:
                     columns[1] += [doc_id] * len(words)
                     columns[2] += edges[:-1]
                     columns[3] += edges[1:]
-                    columns[4] += words.tolist()
+                    columns[4] += _packed(words)
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], names=["digest", "doc_id", "start", "stop", "words"]
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=["digest", "doc_id", "start", "stop", "sizes"]
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text")).mapInArrow(
-        cut, "digest long, doc_id long, start int, stop int, words int"
+        cut, "digest long, doc_id long, start int, stop int, sizes int"
     )
 
 
+# A border depends on at most this many words to either side: those it is compared with, and what the hash takes in.
+_MARGIN = 10
+
+
+def promising(spans: list[tuple[int, int, int]], length: int) -> list[tuple[int, int]]:
+    """The shared chunks (start, stop, sizes) that can lie in a repeated passage of ``length`` words.
+
+    Chunks well inside a passage are shared.  So a passage takes in neighbouring
+    shared chunks, no more than one other chunk at either end, and the few words
+    beyond it that its border depends on.
+    """
+    kept, row, words = [], [], 0
+    spans = sorted(spans)
+    for i, (start, stop, sizes) in enumerate(spans):
+        own, before, after = sizes >> 20, sizes >> 10 & _MOST, sizes & _MOST
+        if not row:
+            words = before + 2 * _MARGIN
+            unsure = before == _MOST
+        row.append((start, stop))
+        words += own
+        unsure = unsure or own == _MOST
+        if i + 1 == len(spans) or spans[i + 1][0] != stop:
+            if unsure or after == _MOST or words + after >= length:
+                kept += row
+            row = []
+    return kept
+
+
 _WORD = re.compile(rb"[^\x00-\x20]+")
 
 
@@ -107,22 +145,23 @@ def runs_around(text: bytes, spans: list[tuple[int, int]], length: int) -> Itera
 
 
 def _candidate_runs(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """(digest, doc_id, word, start, stop) of the runs around the given chunks (doc_id, start, stop)."""
+    """(digest, doc_id, word, start, stop) of the runs around the given chunks (doc_id, start, stop, sizes)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 50):
                 rows = []
                 for doc_id, text, own in zip(*(c.to_pylist() for c in batch.slice(at, 50).columns)):
-                    own = [(x["start"], x["stop"]) for x in own]
-                    rows += [(digest, doc_id, *place) for digest, *place in runs_around(text or b"", own, length)]
+                    own = promising([(x["start"], x["stop"], x["sizes"]) for x in own], length)
+                    if own:
+                        rows += [(digest, doc_id, *place) for digest, *place in runs_around(text or b"", own, length)]
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, types)], names=["digest", "doc_id", "word", "start", "stop"]
                 )
 
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "sizes")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text"))
     return texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(
         cut, "digest long, doc_id long, word int, start int, stop int"
@@ -146,8 +185,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     """
     docs = docs.where("doc_id is not null")
     cut = stage(chunks(docs), "passage-chunks")
-    spans = cut.join(_shared_digests(cut), "digest").select("doc_id", "start", "stop")
+    shared = _shared_digests(cut)
+    spans = cut.join(shared, "digest").select("doc_id", "start", "stop", "sizes")
     runs = stage(_candidate_runs(docs, spans, min_words), "passage-runs")
+    free(cut, shared)
     repeats = runs.join(_shared_digests(runs), "digest").where("doc_id > first_doc_id")
     in_order = Window.partitionBy("doc_id").orderBy("word")
     begins = (F.col("word") > F.coalesce(F.lag("word").over(in_order), F.lit(-min_words - 1)) + min_words).cast("int")

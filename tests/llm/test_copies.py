@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqscope.llm import near_copies as copies
-from reqscope.llm.common import WordHashes, word_list
+from reqscope.llm.common import WordHashes, semi_join, word_list
 from reqscope.llm.near_copies import labelled_shingles, near_copies, similarity, sketch
-from reqscope.llm.passages import repeated_passages, without_passages
+from reqscope.llm.passages import promising, repeated_passages, without_passages
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -97,3 +97,20 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == 0
     assert without_passages(docs, repeated_passages(docs)).count() == 0
+
+
+def test_lone_shared_chunks_are_no_passage():
+    size = lambda own, before, after: own << 20 | before << 10 | after
+    apart = [(0, 30, size(6, 5, 5)), (90, 120, size(6, 5, 5))]
+    assert promising(apart, 51) == []
+    together = [(0, 30, size(20, 0, 12)), (30, 60, size(12, 20, 0))]
+    assert promising([*together, (99, 120, size(6, 5, 5))], 51) == [(0, 30), (30, 60)]
+    assert promising([(0, 30, size(6, 1023, 0))], 2000) == [(0, 30)]  # more words than the packed sizes can tell
+
+
+def test_rows_with_listed_keys_stay(spark):
+    rows = spark.range(1000).selectExpr("id as doc_id", "string(id) as text").union(spark.sql("select null, 'no id'"))
+    keys = spark.range(5).selectExpr("id * 7 as doc_id", "1 as more").union(spark.sql("select null, 2")).union(spark.sql("select 7, 3"))
+    for bits in (64, 1 << 20):
+        assert sorted(r.doc_id for r in semi_join(rows, keys, "doc_id", bits).collect()) == [0, 7, 14, 21, 28]
+    assert semi_join(rows, keys.limit(0), "doc_id").count() == 0
