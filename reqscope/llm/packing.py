@@ -11,7 +11,9 @@ the documents of equal length.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -77,16 +79,25 @@ def plan_packing(histogram: dict[int, int], size: int) -> list[Placement]:
     return plan
 
 
+# How a lower-casing tokenizer cuts its texts: endings after an apostrophe, runs of letters, digits, other signs.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same cuts in texts of ASCII and composed Latin letters alone, which lower-casing leaves composed.
+_PLAIN = re.compile(r"[ \t\r\n!-~À-ÖØ-öø-į]*")
+_UNITS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-į]+|[0-9]|[^\sa-zß-öø-į0-9]+")
+
+
 class WordEncoder:
-    """Token ids of whole texts, remembered for each stretch between blanks.
+    """Token ids of whole texts, remembered for each word.
 
-    Holds for tokenizers that drop white space and never join across it.  Up
-    to ``limit`` stretches are remembered; unseen ones are encoded together.
+    Holds for tokenizers that drop white space and never join across it.  A
+    word is a stretch between blanks.  Where the tokenizer lower-cases and cuts
+    by ``SPLIT``, Latin texts have fewer and shorter words: their letter runs.
+    Up to ``limit`` words are remembered; unseen ones are encoded together.
     """
 
     MARK = "\x01"
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -95,6 +106,9 @@ class WordEncoder:
         self.mark = self._ids([self.MARK])[0]
         if len(self.mark) != 1 or any(len(x) for x in self._ids([" \n "])):
             raise ValueError(f"{path} keeps white space; its texts cannot be encoded word by word")
+        settings = json.loads(self.tokenizer.to_str())
+        steps = [settings["pre_tokenizer"] or {}, *(settings["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self.cuts_runs = any(x.get("pattern") == {"Regex": SPLIT} for x in steps) and self._ids(["A"])[0].tolist() == self._ids(["a"])[0].tolist()
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -112,9 +126,16 @@ class WordEncoder:
                 self.known[word] = data[start:end]
                 start = end + 4
 
+    def words(self, text: str) -> list[str]:
+        """Words whose ids, one after the other, are those of the text."""
+        # A special token, such as <|name|>, is found before the text is cut.
+        if self.cuts_runs and "<|" not in text and _PLAIN.fullmatch(text):
+            return _UNITS.findall(text.lower())
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; a missing text has none."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = [self.words(t or "") for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()

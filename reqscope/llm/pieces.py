@@ -35,7 +35,7 @@ class PieceModel:
     common pieces; other scores are taken as they are.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)

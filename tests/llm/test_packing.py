@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reqscope.llm.packing import pack, plan_packing, tokenize
+from reqscope.llm.packing import WordEncoder, pack, plan_packing, tokenize
 
 
 @settings(max_examples=60, deadline=None)
@@ -47,6 +47,21 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark):
     assert all(n == 128 or n & (n - 1) == 0 for n in filled.values())
 
 
+def test_remembered_words_give_the_tokenizers_ids():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), limit=50)
+    # Made-up texts with cut endings, composed and combining letters, letters that change length, and end marks.
+    parts = ["'s", "'", "'LL", "dont", "Été", "e\u0301", "<\u0338", "İ", "ß", "Σ", "×", "½", "42", "_", "!?", " ", "\n", "\t", "\xa0", "\x01", "<|endoftext|>", "日本", "Mañana"]
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=12).map("".join), max_size=4))
+    def check(texts):
+        ids = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert list(encoder.encode(texts)) == ids
+
+    assert encoder.cuts_runs
+    check()
+
+
 def test_rows_with_null_or_repeated_ids_are_packed_once(spark):
     # Made-up token ids; three rows share an id, two have none.
     rows = [(i, [10 * n + k for k in range(9)]) for n, i in enumerate([1, 1, 1, None, None, 2])]
