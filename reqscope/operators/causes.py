@@ -117,3 +117,59 @@ def report_freshness(partials: DataFrame, compacted: DataFrame) -> DataFrame:
     return stored.join(done, ["month", "flush_id"], "left").groupBy("feed", "month").agg(
         F.max("newest").alias("newest_minute"), open_batch.alias("open_batches")
     )
+
+
+def latency_change_drivers(requests: DataFrame) -> DataFrame:
+    """What each script adds to the change of its server's mean request time since the day before.
+
+    The change splits into slower answers and a larger share of the traffic,
+    each weighted with the mean of both days, so all effects of a server and
+    day add up to the change of its mean.
+    """
+    day = day_bucket("timestamp")
+    daily = requests.groupBy("server_name", day.alias("day"), "script_name").agg(
+        F.count("*").alias("n"), F.sum(F.col("req_time").cast("double")).alias("t")
+    )
+    # Each day's figures count for the day itself and, as the past, for the next one.
+    now = F.struct("day", F.col("n").alias("rows"), "t", F.lit(0).cast("long").alias("prev_rows"), F.lit(0.0).alias("prev_t"))
+    past = F.struct((F.col("day") + F.expr("interval 24 hours")).alias("day"), F.lit(0).cast("long").alias("rows"), F.lit(0.0).alias("t"),
+                    F.col("n").alias("prev_rows"), F.col("t").alias("prev_t"))
+    both = daily.select("server_name", "script_name", F.inline(F.array(now, past))).groupBy("server_name", "day", "script_name").agg(
+        *(F.sum(c).alias(c) for c in ("rows", "t", "prev_rows", "prev_t"))
+    )
+    server = Window.partitionBy("server_name", "day")
+    shares = both.withColumn("all", F.sum("rows").over(server)).withColumn("prev_all", F.sum("prev_rows").over(server)).where("all > 0 and prev_all > 0")
+    s, before = F.col("rows") / F.col("all"), F.col("prev_rows") / F.col("prev_all")
+    m, mean_before = F.try_divide("t", "rows"), F.try_divide("prev_t", "prev_rows")
+    stays = (F.col("rows") > 0) & (F.col("prev_rows") > 0)
+    speed = F.when(stays, (m - mean_before) * (s + before) / 2).otherwise(0.0)
+    mix = F.when(stays, (s - before) * (m + mean_before) / 2).when(F.col("rows") > 0, s * m).otherwise(-before * mean_before)
+    return shares.select("server_name", "day", "script_name", "rows", "prev_rows", speed.alias("speed_effect"), mix.alias("mix_effect"))
+
+
+def error_common_factors(requests: DataFrame, percent: int = 1) -> DataFrame:
+    """Attributes, and pairs of them, found in at least ``percent`` of all 5xx answers, and how much likelier errors are with them.
+
+    A pair is only as frequent as its rarer attribute, so pairs are built from
+    frequent attributes alone.  There are at most 100 / ``percent`` of these for
+    each attribute that an erroneous request has on average; their list goes to all tasks.
+    """
+    named = [F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in ("hostname", "schema", "script_name", "server_name")]
+    known = F.filter("tags", lambda t: t["name"].isNotNull() & t["value"].isNotNull())
+    names = F.array_distinct(F.transform(known, lambda t: t["name"]))
+    first = F.transform(names, lambda n: F.struct(F.concat(F.lit("tag."), n).alias("name"), F.filter(known, lambda t: t["name"] == n)[0]["value"].alias("value")))
+    rows = requests.select(_is_error(F.col("status")).alias("error"), F.array_sort(F.concat(F.array(*named), F.coalesce(first, F.array()))).alias("has"))
+    total, errors = rows.agg(F.count("*"), F.count_if("error")).first()
+    enough = lambda n: n * 100 >= errors * percent
+    label = lambda a: F.concat(F.length(a["name"]).cast("string"), F.lit(" "), a["name"], a["value"])
+    frequent = rows.where("error").select(F.explode("has").alias("a")).groupBy("a").count().where(enough(F.col("count")))
+    frequent = [r[0] for r in frequent.select(label(F.col("a"))).collect()]
+    rows = rows.select("error", F.filter("has", lambda a: label(a).isin(frequent)).alias("has"))
+    nothing = F.lit(None).cast("struct<name:string,value:string>")
+    alone = F.transform("has", lambda a: F.struct(a.alias("a"), nothing.alias("b")))
+    pairs = F.flatten(F.transform("has", lambda a, i: F.transform(F.slice("has", i + 2, F.size("has")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counted = rows.select("error", F.inline(F.concat(alone, pairs))).groupBy("a", "b").agg(F.count("*").alias("rows"), F.count_if("error").alias("error_rows"))
+    return counted.where(enough(F.col("error_rows"))).select(
+        F.col("a.name").alias("name_1"), F.col("a.value").alias("value_1"), F.col("b.name").alias("name_2"), F.col("b.value").alias("value_2"),
+        "rows", "error_rows", (F.col("error_rows") / F.col("rows") / F.lit(errors / total if errors else 1.0)).alias("lift"),
+    )

@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqscope.functions import day_bucket, hour_bucket, minute_bucket, normalize_path
+from reqscope.functions.time import HOUR, MINUTE
 from reqscope.operators.analytics import top_k
 from reqscope.session import ensure_checkpoint_dir
 
@@ -40,6 +41,35 @@ def dedupe_packets(packets: DataFrame) -> DataFrame:
     return packets.select("feed", "received_at", "payload").dropDuplicates()
 
 
+def peak_concurrency(messages: DataFrame) -> DataFrame:
+    """Per host and hour, the most requests that ran at the same time, and since when.
+
+    ``messages`` are accepted packets, each a request that ended when it
+    arrived.  Starts and ends are summed per moment, then per minute, so no
+    window holds more than a minute of one host.
+    """
+    end, taken = F.unix_micros("received_at"), F.col("request_time").cast("double") * 1_000_000
+    # A time that is not a number counts as greater than all others.
+    timed = messages.where((taken >= 1) & (taken < end + 1)).select("hostname", (end - F.floor(taken)).alias("start"), end.alias("end"))
+    hours = timed.withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor((F.col("end") - 1) / HOUR))))
+    begins = F.struct(F.greatest("start", F.col("hour") * HOUR).alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    key = ["hostname", "hour"]
+    changes = hours.select(*key, F.inline(F.array(begins, ends))).where(F.col("at") < (F.col("hour") + 1) * HOUR)
+    moments = changes.groupBy(*key, F.floor(F.col("at") / MINUTE).alias("minute"), "at").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy(*key, "minute").agg(F.sum("change").alias("change")).select(
+        *key, "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("running")
+    )
+    so_far = Window.partitionBy(*key, "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.withColumn("here", F.sum("change").over(so_far)).join(minutes, [*key, "minute"])
+    # The greatest number wins, and the first moment among equals.
+    best = F.max(F.struct((F.col("running") + F.col("here")).alias("peak"), (-F.col("at")).alias("at"))).alias("best")
+    return running.groupBy(*key).agg(best).select(
+        "hostname", F.timestamp_micros(F.col("hour") * HOUR).alias("hour"), "best.peak", F.timestamp_micros(-F.col("best.at")).alias("peak_at")
+    )
+
+
 def busiest_paths_hourly_topk(requests: DataFrame, k: int = 20) -> DataFrame:
     """Per hour, the k folded paths with the most requests."""
     r = requests.select(hour_bucket("timestamp").alias("hour"), normalize_path("script_name").alias("path"), "req_count")

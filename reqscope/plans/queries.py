@@ -29,7 +29,7 @@ from reqscope.session import configure, run_folder
 from reqscope.sinks.delivery import RecordingTransport
 from reqscope.sources import store
 from reqscope.sources.jsonl import jsonl_lines, load_lines
-from reqscope.sources.packets import decode_packets, packet_rejects as packet_rejects_of
+from reqscope.sources.packets import accepted, decode_packets, packet_rejects as packet_rejects_of
 
 
 def _requests(spark: SparkSession, d: str) -> DataFrame:
@@ -519,3 +519,22 @@ def stored_report_freshness(spark: SparkSession, d: str) -> DataFrame:
     """How recent each feed's stored minute reports are, and how many batches await compaction."""
     configure(spark)
     return causes.report_freshness(read(spark, d, "report_partials"), read(spark, d, "compacted_batches"))
+
+
+def latency_change_drivers(spark: SparkSession, d: str) -> DataFrame:
+    """Why a server's mean request time changed from one day to the next."""
+    configure(spark)
+    return causes.latency_change_drivers(_requests(spark, d))
+
+
+def error_common_factors(spark: SparkSession, d: str) -> DataFrame:
+    """What failing requests have in common."""
+    configure(spark)
+    return causes.error_common_factors(_requests(spark, d))
+
+
+def peak_concurrency_by_host(spark: SparkSession, d: str) -> DataFrame:
+    """How many requests each application host ran at once at its hourly peak."""
+    configure(spark)
+    php = packet_ops.dedupe_packets(read(spark, d, "packets").where(F.col("feed") == "php"))
+    return packet_ops.peak_concurrency(accepted(decode_packets(php)))
