@@ -9,6 +9,7 @@ pairs each error with each packet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,6 +109,9 @@ def web_error_stream(spark: SparkSession, landing: str, root: str, checkpoint: s
 
 def matched_errors(spark: SparkSession, root: str) -> DataFrame:
     """One row per web-server error, with php_packets and php_errors near it; both are 0 if there are none."""
-    stored = spark.read.schema(MATCHES).parquet(f"{root}/matches")
+    try:
+        stored = spark.read.schema(MATCHES).parquet(f"{root}/matches")
+    except AnalysisException:  # nothing has landed yet
+        stored = spark.createDataFrame([], MATCHES)
     merged = stored.groupBy("origin", *ERROR, "packets").agg(F.sum("php_packets").alias("php_packets"), F.sum("php_errors").alias("php_errors"))
     return merged.withColumn("copy", F.explode(F.expr("sequence(1, packets)"))).select(*ERROR, "php_packets", "php_errors")
