@@ -186,9 +186,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     docs = docs.where("doc_id is not null")
     cut = stage(chunks(docs), "passage-chunks")
     shared = _shared_digests(cut)
-    spans = cut.join(shared, "digest").select("doc_id", "start", "stop", "sizes")
-    runs = stage(_candidate_runs(docs, spans, min_words), "passage-runs")
+    # Staged, so that the many chunks are gone before texts are moved and runs written.
+    spans = stage(cut.join(shared, "digest").select("doc_id", "start", "stop", "sizes"), "passage-spans")
     free(cut, shared)
+    runs = stage(_candidate_runs(docs, spans, min_words), "passage-runs")
+    free(spans)
     repeats = runs.join(_shared_digests(runs), "digest").where("doc_id > first_doc_id")
     in_order = Window.partitionBy("doc_id").orderBy("word")
     begins = (F.col("word") > F.coalesce(F.lag("word").over(in_order), F.lit(-min_words - 1)) + min_words).cast("int")

@@ -1,13 +1,16 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reqscope.llm import near_copies as copies
-from reqscope.llm.common import WordHashes, semi_join, word_list
+from reqscope.llm import passages
+from reqscope.llm.common import DROP_SHUFFLES, WordHashes, semi_join, stage, word_list
 from reqscope.llm.near_copies import labelled_shingles, near_copies, similarity, sketch
 from reqscope.llm.passages import promising, repeated_passages, without_passages
+from reqscope.session import shared_root
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -93,6 +96,30 @@ def test_passages_are_found_from_the_first_word_over_fifty(spark):
         assert texts[doc_id].encode()[r.start : r.stop].decode().split() == words(10_000 + doc_id // 2, 51)
 
 
+def test_chunks_are_gone_before_runs_are_written(spark, monkeypatch):
+    root, left = Path(shared_root(spark).removeprefix("file:")) / "reqscope", {}
+    chunks = lambda: set(root.glob("passage-chunks-*"))
+    before, real = chunks(), passages.stage
+
+    def noted(df, name):
+        left[name] = chunks() - before
+        return real(df, name)
+
+    monkeypatch.setattr(passages, "stage", noted)
+    docs = spark.createDataFrame([(i, " ".join(words(7, 60))) for i in range(3)], "doc_id long, text string")
+    assert repeated_passages(docs).count() == 2
+    assert left["passage-spans"] and not left["passage-runs"]
+
+
+def test_staged_tables_leave_no_shuffle_files(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {p for disk in disks for p in Path(disk).rglob("shuffle_*.data")}
+    before, setting = shuffled(), spark.conf.get(DROP_SHUFFLES)
+    staged = stage(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
+    assert shuffled() <= before and spark.conf.get(DROP_SHUFFLES) == setting
+    assert {r["count"] for r in staged.collect()} == {142, 143}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == 0
