@@ -104,12 +104,12 @@ def filter_slots(langs: pa.ChunkedArray, terms: pa.ChunkedArray, length: int) ->
     return (mix(out) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def count_level(groups: DataFrame, last: int, length: int, passed: np.ndarray | None, chunk: int = 1 << 24, most: int = 2_000_000) -> DataFrame:
+def count_level(groups: DataFrame, last: int, length: int, passed: np.ndarray | None, chunk: int = 1 << 21, most: int = 1_000_000) -> DataFrame:
     """``count_terms`` over all of ``groups`` (lang, source, text as binary), less the terms whose beginning was dropped.
 
     Terms go on if their first ``last`` bytes are in the filter ``passed``.  A
     task takes texts of about ``chunk`` bytes at a time, and adds up its counts
-    until there are ``most``.
+    until there are ``most``, however many texts come in one batch.
     """
     shared = groups.sparkSession.sparkContext.broadcast(passed)
 
@@ -132,9 +132,10 @@ def count_level(groups: DataFrame, last: int, length: int, passed: np.ndarray |
                     counts = counts.filter(pa.array(shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1))
                 tables.append(counts)
                 start = stop
-            if sum(t.num_rows for t in tables) > most:
-                yield from merged(tables).to_batches(100_000)
-                tables = []
+                if sum(t.num_rows for t in tables) > most:
+                    yield from merged(tables).to_batches(100_000)
+                    tables = []
+                pa.default_memory_pool().release_unused()  # a worker outlives its task, and keeps what it has
         if tables:
             yield from merged(tables).to_batches(100_000)
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reqscope.llm import divergence
 from reqscope.llm.divergence import source_divergence
@@ -66,6 +67,15 @@ def test_matrix_of_a_block_of_terms():
     assert (total == expected[1:3]).all()
 
 
+def test_counts_are_handed_on_within_a_batch(spark):
+    texts = [("en", "a", f"often word{'abcdefghij'[i % 10]}") for i in range(60)]
+    groups = spark.createDataFrame(texts, "lang string, source string, text string").coalesce(1)
+    groups = groups.select(*(F.col(c).cast("binary").alias(c) for c in groups.columns))
+    rows = divergence.count_level(groups, 0, 8, None, chunk=50, most=20).collect()
+    often = [r for r in rows if bytes(r.term) == b"often"]
+    assert len(often) > 1 and sum(r.documents for r in often) == sum(r.times for r in often) == 60
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "lang string, source string, text string")
     assert source_divergence(docs).columns == ["lang", "source", "part", "item", "value", "rank"]
